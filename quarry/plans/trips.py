@@ -232,3 +232,24 @@ from (
 TRIP_ARCHIVE_WRITE_SQL = """
 select distinct on (trip_id) *, cast(date_trunc('month', tpep_pickup_datetime) as date) as pickup_month from trips
 """
+
+FARE_INFERENCE_METRICS_SQL = """
+with s as (""" + FARE_TRAINING_SET_SQL + """),
+l as (select cast(tpep_pickup_datetime as date) as day, pickup_zip,
+        cast(mean_fare_window_1h_pickup_zip as double) as p, fare_amount as y from s
+      where mean_fare_window_1h_pickup_zip is not null and fare_amount is not null and pickup_zip is not null),
+m as (select day, pickup_zip, avg(y) as my from l group by all)
+select l.day, l.pickup_zip, count(*) as n, avg((p - y) * (p - y)) as mse, sqrt(avg((p - y) * (p - y))) as rmse,
+  avg(abs(p - y)) as mae,
+  case when sum((y - my) * (y - my)) = 0 then null
+       else 1 - sum((p - y) * (p - y)) / sum((y - my) * (y - my)) end as r2
+from l join m using (day, pickup_zip) group by all
+"""
+
+FARE_METRIC_VIOLATION_SQL = """
+with m as (""" + FARE_INFERENCE_METRICS_SQL + """),
+r as (select *, row_number() over (partition by pickup_zip order by day desc) as rk from m)
+select pickup_zip, max(day) as latest_day, cast(sum(case when rmse > 4.0 then 1 else 0 end) as int) as n_exceeding,
+  sum(case when rmse > 4.0 then 1 else 0 end) >= 2 and bool_or(rk = 1 and rmse > 4.0) as is_violated
+from r where rk <= 5 group by pickup_zip
+"""
