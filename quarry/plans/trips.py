@@ -11,6 +11,7 @@ from quarry.functions.dates import ceil_time, is_weekend, rollback_weekend
 from quarry.operators.features import asof_join, window_ends
 from quarry.session import list_subdirs, scratch_path
 from quarry.sources.tables import read_table, write_clustered
+from quarry.streaming.features import run_feature_stream, trip_stream
 
 PICKUP_FEATURES = ["mean_fare_window_1h_pickup_zip", "count_trips_window_1h_pickup_zip"]
 DROPOFF_FEATURES = ["count_trips_window_30m_dropoff_zip", "dropoff_is_weekend"]
@@ -69,6 +70,13 @@ def merge_feature_table(features: DataFrame, path: str, keys: list[str]) -> Data
     return spark.read.parquet(f"{path}/v={nxt}")
 
 
+def pickup_features_stream(spark: SparkSession, root: str, files_per_batch: int | None = None) -> DataFrame:
+    """Pickup features from trips read as a stream (see :mod:`quarry.streaming.features`)."""
+    stream = trip_stream(spark, root, files_per_batch=files_per_batch)
+    return run_feature_stream(spark, stream, scratch_path(spark, "pickup-features-stream"),
+                              scratch_path(spark, "ckpt-pickup-features"))
+
+
 def dropoff_zip_features(spark: SparkSession, root: str) -> DataFrame:
     table = scratch_path(spark, "dropoff-features")
     return merge_feature_table(dropoff_features(trips(spark, root)), table, ["zip", "tpep_dropoff_datetime"])
