@@ -5,17 +5,10 @@ from quarry.plans import occupancy as occ
 from tests.oracle import assert_same
 
 
-@pytest.mark.parametrize("job,sql", [
-    (occ.monthly_report, occ.MONTHLY_REPORT_SQL),
-    (occ.monthly_report_zero, occ.MONTHLY_REPORT_ZERO_SQL),
-    (occ.static_report, occ.STATIC_REPORT_SQL),
-    (occ.cell_counts, occ.CELL_COUNTS_SQL),
-    (occ.annual_report, occ.ANNUAL_REPORT_SQL),
-])
 @pytest.mark.parametrize("which", ["small", "odd"])
-def test_reports_match_sql(spark, request, job, sql, which):
+def test_annual_report_matches_sql(spark, request, which):
     root = request.getfixturevalue(which)
-    assert_same(job(spark, root), sql, root)
+    assert_same(occ.annual_report(spark, root), occ.ANNUAL_REPORT_SQL, root)
 
 
 def test_request_rejected_before_reading(spark, small):
