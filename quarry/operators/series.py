@@ -72,32 +72,33 @@ def holt(y: np.ndarray, alpha: float, beta: float, horizon: int) -> np.ndarray:
     return np.array([level + h * trend for h in range(1, horizon + 1)])
 
 
+def _css_grid(z: np.ndarray, phi: np.ndarray, theta: np.ndarray) -> np.ndarray:
+    """Conditional sum of squares of ARMA(1,1) for many (phi, theta) pairs at once."""
+    e_prev = np.zeros_like(phi)
+    s = np.zeros_like(phi)
+    for t in range(1, len(z)):
+        e = z[t] - phi * z[t - 1] - theta * e_prev
+        s += e * e
+        e_prev = e
+    return s
+
+
 def arma11_css(w: np.ndarray) -> tuple[float, float, float]:
     """(phi, theta, sigma2) of ARMA(1,1) with mean removed, by conditional sum of squares
-    over a coarse grid refined twice around the best point."""
-    mu = w.mean()
-    z = w - mu
-
-    def css(phi, theta):
-        e_prev, s = 0.0, 0.0
-        for t in range(1, len(z)):
-            e = z[t] - phi * z[t - 1] - theta * e_prev
-            s += e * e
-            e_prev = e
-        return s
-
-    best = (0.0, 0.0)
-    best_s = css(*best)
-    step = 0.1
-    centre = (0.0, 0.0)
+    over a grid refined twice around the best point (all grid points evaluated together)."""
+    z = w - w.mean()
+    centre, step = (0.0, 0.0), 0.1
+    best, best_s = (0.0, 0.0), float(_css_grid(z, np.zeros(1), np.zeros(1))[0])
     for _ in range(3):
-        grid = np.arange(-9, 10) * step
-        for p in centre[0] + grid:
-            for q in centre[1] + grid:
-                if abs(p) < 0.99 and abs(q) < 0.99:
-                    s = css(p, q)
-                    if s < best_s:
-                        best, best_s = (float(p), float(q)), s
+        g = np.arange(-9, 10) * step
+        pp, qq = np.meshgrid(centre[0] + g, centre[1] + g, indexing="ij")
+        pp, qq = pp.ravel(), qq.ravel()
+        ok = (np.abs(pp) < 0.99) & (np.abs(qq) < 0.99)
+        pp, qq = pp[ok], qq[ok]
+        ss = _css_grid(z, pp, qq)
+        i = int(np.argmin(ss))
+        if ss[i] < best_s:
+            best, best_s = (float(pp[i]), float(qq[i])), float(ss[i])
         centre, step = best, step / 10
     return best[0], best[1], best_s / max(len(z) - 1, 1)
 
