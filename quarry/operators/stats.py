@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.operators.keys import ordered_index
+from quarry.session import checkpoint_root
 
 
 def long_values(df: DataFrame, columns: list[str], side_col: str | None = None) -> DataFrame:
@@ -101,22 +102,35 @@ def chi2_sf(x: float, dof: int) -> float:
     return _gammainc_upper_regularized(dof / 2.0, x / 2.0)
 
 
-def ks_test(values: DataFrame, side_a: str, side_b: str) -> DataFrame:
+def ks_test(values: DataFrame, side_a: str, side_b: str, partitions: int | None = None) -> DataFrame:
     """Two-sample KS statistic per column from per-value counts.
 
-    Counts per (column, value) first, so the running sums run over distinct values only; the
-    window then holds one column's distinct values in order.
+    Counts per (column, value) first; the running sums are then prefix sums over range
+    partitions of (column, value): each partition sums its own rows in order, and the totals
+    of the earlier partitions of the same column (a table of columns x partitions) give its
+    offset. No task holds more than one range partition, whatever a column's cardinality.
     """
+    spark = values.sparkSession
+    checkpoint_root(spark)
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     counts = values.groupBy("column", "value").agg(
         F.sum((F.col("side") == side_a).cast("long")).alias("ca"),
         F.sum((F.col("side") == side_b).cast("long")).alias("cb"))
-    w = Window.partitionBy("column").orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
-    tot = Window.partitionBy("column")
-    cum = counts.select("column", F.sum("ca").over(w).alias("sa"), F.sum("cb").over(w).alias("sb"),
-                        F.sum("ca").over(tot).alias("na"), F.sum("cb").over(tot).alias("nb"))
-    return cum.groupBy("column").agg(
-        F.max(F.abs(F.col("sa") / F.col("na") - F.col("sb") / F.col("nb"))).alias("ks_stat"),
-        F.first("na").alias("n_a"), F.first("nb").alias("n_b"))
+    ranged = (counts.repartitionByRange(max(1, n), "column", "value")
+              .withColumn("_pid", F.spark_partition_id()).checkpoint())
+    w = Window.partitionBy("column", "_pid").orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
+    local = ranged.select("column", "_pid", F.sum("ca").over(w).alias("la"), F.sum("cb").over(w).alias("lb"))
+    totals = ranged.groupBy("column", "_pid").agg(F.sum("ca").alias("ta"), F.sum("cb").alias("tb"))
+    earlier = Window.partitionBy("column").orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    whole = Window.partitionBy("column")
+    offsets = totals.select("column", "_pid",
+                            F.coalesce(F.sum("ta").over(earlier), F.lit(0)).alias("oa"),
+                            F.coalesce(F.sum("tb").over(earlier), F.lit(0)).alias("ob"),
+                            F.sum("ta").over(whole).alias("na"), F.sum("tb").over(whole).alias("nb"))
+    cum = local.join(F.broadcast(offsets), ["column", "_pid"])
+    gap = F.abs((F.col("la") + F.col("oa")) / F.col("na") - (F.col("lb") + F.col("ob")) / F.col("nb"))
+    return cum.groupBy("column").agg(F.max(gap).alias("ks_stat"), F.first("na").alias("n_a"),
+                                     F.first("nb").alias("n_b"))
 
 
 def js_distance(values: DataFrame, side_a: str, side_b: str, bins: int = 20) -> DataFrame:

@@ -168,3 +168,13 @@ def test_enrich_gives_empty_on_null_and_error(spark):
     df = spark.createDataFrame([(1, "a"), (2, "bad"), (3, None), (4, "a")], "id int, k string")
     got = {r.id: r.name for r in enrich_by_key(df, "k", fetch, "name", calls_per_second=0).collect()}
     assert got == {1: "A", 2: "", 3: "", 4: "A"}
+
+
+def test_ks_matches_brute_force(spark):
+    rng = np.random.default_rng(3)
+    a, b = rng.normal(0, 1, 300).round(1), rng.normal(0.3, 1.2, 200).round(1)
+    df = spark.createDataFrame([("a", float(x)) for x in a] + [("b", float(x)) for x in b], "side string, x double")
+    got = stats.ks_test(stats.long_values(df, ["x"], "side"), "a", "b", partitions=5).first()
+    grid = np.union1d(a, b)
+    expected = max(abs((a <= g).mean() - (b <= g).mean()) for g in grid)
+    assert got.ks_stat == pytest.approx(expected) and (got.n_a, got.n_b) == (300, 200)
