@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.text import name_key
+from quarry.operators.calendar import calendar_dimension
 from quarry.operators.keys import append_new_members, ordered_index
 from quarry.sources.tables import read_table
 
@@ -100,3 +103,30 @@ select cast((select count(*) from old) + row_number() over (order by customer_na
        customer_name, cast(first_year as int)
 from f where first_year = 2024
 """
+
+
+def ledger_calendar(spark: SparkSession, root: str, as_of: dt.date = dt.date(2024, 12, 31)) -> DataFrame:
+    """Calendar days over the ledger's posting range with the number of distinct lines and the
+    posted amount per day (0 on days without postings)."""
+    led = read_table(spark, root, "ledger").dropDuplicates(["line_id"])
+    r = led.agg(F.min("posting_date").alias("lo"), F.max("posting_date").alias("hi")).first()
+    if r["lo"] is None:
+        return spark.createDataFrame([], "day date, year_month string, is_workday boolean, lines bigint, "
+                                         "amount decimal(28,2)")
+    cal = calendar_dimension(spark, r["lo"], r["hi"], as_of)
+    per_day = led.groupBy(F.col("posting_date").alias("day")).agg(F.count(F.lit(1)).alias("lines"),
+                                                                  F.sum("amount").alias("amount"))
+    return (cal.join(per_day, "day", "left")
+            .select("day", "year_month", "is_workday", F.coalesce("lines", F.lit(0)).alias("lines"),
+                    F.coalesce("amount", F.lit(0)).cast("decimal(28,2)").alias("amount")))
+
+
+LEDGER_CALENDAR_SQL = """
+with l as (select distinct on (line_id) * from ledger),
+d as (select unnest(generate_series((select min(posting_date) from l), (select max(posting_date) from l),
+                                    interval 1 day))::date as day),
+p as (select posting_date as day, count(*) as lines, sum(amount) as amount from l group by 1)
+select d.day, strftime(d.day, '%Y-%m') as year_month, dayofweek(d.day) not in (0, 6) as is_workday,
+       coalesce(p.lines, 0) as lines, cast(coalesce(p.amount, 0) as decimal(28,2)) as amount
+from d left join p using (day)
+"""
