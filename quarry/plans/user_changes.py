@@ -70,7 +70,9 @@ def cdc_gold_propagate(spark: SparkSession, root: str, files_per_batch: int | No
     gold = scratch_path(spark, "gold-users")
     ingest.propagate_stream(spark, feed, gold, scratch_path(spark, "ckpt-gold-users"), KEY, VALUES,
                             transform={"address": strip_quotes})
-    out = ingest.read_state_plain(spark, gold)
+    out = ingest.read_table_if_exists(spark, gold)
+    if out is None:
+        return spark.createDataFrame([], "id bigint, name string, address string, email string")
     return out.select(KEY, *VALUES)
 
 

@@ -71,3 +71,17 @@ def test_json_ingest_restart_adds_nothing(spark, small):
     n_bad = ingest.read_batches(spark, quarantine).count()
     assert got.count() + n_bad == expected.count()
     assert got.select("file_path", "line_no").distinct().count() == got.count()
+
+
+def test_gold_from_feed_over_several_batches(spark, small):
+    d = tempfile.mkdtemp(prefix="stream-test-")
+    changes = read_table(spark, small, "user_changes")
+    src = _split(changes, d, "user_changes", "file_name")
+    feed, state, gold = (os.path.join(d, x) for x in ("feed", "state", "gold"))
+    stream = U.change_stream(spark, src, glob="user_changes-*.parquet", files_per_batch=1)
+    ingest.merge_stream(spark, stream, state, feed, os.path.join(d, "ck1"), U.KEY, U.ORDER, U.VALUES)
+    ingest.propagate_stream(spark, feed, gold, os.path.join(d, "ck2"), U.KEY, U.VALUES,
+                            transform={"address": U.strip_quotes})
+    got = sorted(tuple(r) for r in ingest.read_table_if_exists(spark, gold).select(U.KEY, *U.VALUES).collect())
+    want = current_state(changes.distinct(), U.KEY, U.ORDER, U.VALUES).withColumn("address", U.strip_quotes(F.col("address")))
+    assert got == sorted(tuple(r) for r in want.select(U.KEY, *U.VALUES).collect())
