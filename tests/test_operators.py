@@ -178,3 +178,18 @@ def test_ks_matches_brute_force(spark):
     grid = np.union1d(a, b)
     expected = max(abs((a <= g).mean() - (b <= g).mean()) for g in grid)
     assert got.ks_stat == pytest.approx(expected) and (got.n_a, got.n_b) == (300, 200)
+
+
+def test_asof_exact_first_equals_general(spark):
+    rng = np.random.default_rng(5)
+    base = dt.datetime(2024, 1, 1)
+    right_rows = sorted({(int(z), base + dt.timedelta(minutes=15 * int(m))) for z, m in
+                         zip(rng.integers(1, 4, 60), rng.integers(0, 400, 60))})
+    right = spark.createDataFrame([(z, t, float(i) if i % 7 else None) for i, (z, t) in enumerate(right_rows)],
+                                  "zip int, ts timestamp_ntz, f double")
+    left = spark.createDataFrame([(i, int(z) if i % 11 else None, base + dt.timedelta(minutes=15 * int(m)))
+                                  for i, (z, m) in enumerate(zip(rng.integers(1, 4, 200), rng.integers(0, 420, 200)))],
+                                 "id int, zip int, t timestamp_ntz")
+    general = {r.id: r.f for r in asof_join(left, right, "zip", "t", "zip", "ts", ["f"]).collect()}
+    fast = {r.id: r.f for r in asof_join(left, right, "zip", "t", "zip", "ts", ["f"], right_unique=True).collect()}
+    assert fast == general and len(fast) == 200
