@@ -113,7 +113,7 @@ def project_history_snapshot(spark: SparkSession, root: str,
     for day in run_dates:
         wrote = snapshot_on_month_end(current, history, day) or wrote
     if not wrote:
-        return current.limit(0).select(F.lit(None).cast("date").alias("snapshot_date"), *PROJECT_COLUMNS)
+        return current.where(F.lit(False)).select(F.lit(None).cast("date").alias("snapshot_date"), *PROJECT_COLUMNS)
     return spark.read.parquet(history).select("snapshot_date", *PROJECT_COLUMNS)
 
 
