@@ -20,18 +20,17 @@ def duckdb_rows(sql: str, root: str) -> tuple[list[str], list[tuple]]:
 
 
 def _norm(v):
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        return round(v, 6)
+    if isinstance(v, float) and math.isnan(v):
+        return "nan"
     if isinstance(v, decimal.Decimal):
-        return round(float(v), 6)
+        return float(v)
     return v
 
 
 def _key(row):
-    return tuple((x is None, str(type(x).__name__) if x is not None else "", x if x is not None else 0)
-                 for x in row)
+    """Sort key; floats are rounded here only, so tiny float differences do not reorder rows."""
+    return tuple((x is None, str(type(x).__name__) if x is not None else "",
+                  (round(x, 6) if isinstance(x, float) else x) if x is not None else 0) for x in row)
 
 
 def assert_same(df, sql: str, root: str, rel_tol: float = 1e-6) -> None:
