@@ -453,3 +453,60 @@ def listing_stream_scoring(spark: SparkSession, root: str, files_per_batch: int
          .trigger(availableNow=True).start(sink))
     q.awaitTermination()
     return spark.read.parquet(sink).select("listing_id", "snapshot_date", "prediction")
+
+
+_PRICE = "try_cast(regexp_replace(price, '[$, ]', '', 'g') as double)"
+
+LISTING_VALUE_COUNTS_SQL = """
+select room_type, count(*) as n from listings group by room_type order by n desc, room_type
+"""
+
+LISTING_PRICE_HISTOGRAM_SQL = """
+with p as (select """ + _PRICE + """ as price from listings),
+r as (select min(price) as lo, max(price) as hi from p where price is not null),
+b as (select least(floor((price - lo) / ((hi - lo) / 20)) + 1, 20) as bin from p, r where price is not null),
+g as (select i as bin from range(1, 21) t(i))
+select cast(g.bin as int) as bin, lo + (g.bin - 1) * (hi - lo) / 20 as lower, lo + g.bin * (hi - lo) / 20 as upper,
+       cast(count(b.bin) as bigint) as n
+from g cross join r left join b on b.bin = g.bin group by g.bin, lo, hi
+"""
+
+LISTING_BASELINE_SQL = """
+with c as (select """ + _PRICE + """ as price, listing_id from listings
+           where """ + _PRICE + """ > 0 and minimum_nights <= 365),
+tr as (select avg(price) as m, quantile_cont(price, 0.5) as med from c where listing_id % 5 <> 0),
+te as (select price from c where listing_id % 5 = 0)
+select 'mean' as baseline, m as value, sqrt(avg((m - price) * (m - price))) as rmse, avg(abs(m - price)) as mae
+from tr, te group by m
+union all
+select 'median', med, sqrt(avg((med - price) * (med - price))), avg(abs(med - price)) from tr, te group by med
+"""
+
+LISTING_REGRESSION_METRICS_SQL = """
+with p as (select listing_id, snapshot_date, room_type, """ + _PRICE + """ as price from listings),
+j as (select a.price as pred, b.price as y, b.room_type from p a join p b using (listing_id)
+      where a.snapshot_date = date '2024-03-15' and b.snapshot_date = date '2024-09-15'
+        and a.price is not null and b.price is not null),
+m as (select room_type, avg(y) as my from j group by 1)
+select room_type, count(*) as n, sqrt(avg((pred - y) * (pred - y))) as rmse, avg((pred - y) * (pred - y)) as mse,
+  avg(abs(pred - y)) as mae,
+  case when sum((y - my) * (y - my)) = 0 then null else 1 - sum((pred - y) * (pred - y)) / sum((y - my) * (y - my)) end as r2,
+  max(abs(pred - y)) as max_error, sum((pred - y + 1) * (pred - y + 1)) as custom
+from j join m using (room_type) group by room_type
+"""
+
+LISTING_DRIFT_SUMMARY_SQL = """
+with p as (select case when snapshot_date = date '2024-03-15' then 'a' else 'b' end as side,
+                  """ + _PRICE + """ as price, accommodates, bedrooms, minimum_nights, number_of_reviews,
+                  review_scores_rating
+           from listings where snapshot_date in (date '2024-03-15', date '2024-09-15')),
+v as (unpivot p on price, accommodates, bedrooms, minimum_nights, number_of_reviews, review_scores_rating
+      into name "column" value x),
+s as (select "column", side, cast(count(x) as double) as "count", avg(x) as mean, stddev_samp(x) as std,
+             min(x) as "min", quantile_cont(x, 0.25) as "25%", quantile_cont(x, 0.5) as "50%",
+             quantile_cont(x, 0.75) as "75%", max(x) as "max" from v where x is not null group by all),
+l as (unpivot s on "count", mean, std, "min", "25%", "50%", "75%", "max" into name statistic value val)
+select a."column", a.statistic, a.val as value_a, b.val as value_b,
+       100 * abs((a.val - b.val) / (a.val + 1e-100)) as pct_change
+from l a join l b on a."column" = b."column" and a.statistic = b.statistic and a.side = 'a' and b.side = 'b'
+"""
