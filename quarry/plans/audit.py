@@ -171,18 +171,29 @@ def alerts(all_runs: DataFrame, scores: DataFrame) -> DataFrame:
     return j.select("tenant", "rule", "run_id", "previous_run_id", new.alias("new_failure"))
 
 
-def audit_alerts(spark: SparkSession, root: str) -> DataFrame:
+def audit_alerts(spark: SparkSession, root: str, catalog: list[RuleInfo] | None = None,
+                 outbox: str | None = None) -> DataFrame:
+    """Failing rules of each tenant's latest completed run, flagged when new; the rows whose
+    rule has alerting enabled in the catalog are appended to an alert outbox table."""
     all_runs, valid = _inputs(spark, root)
-    return alerts(all_runs, rule_scores(all_runs, valid))
-
-
-def send_alerts(alert_rows: DataFrame, catalog: DataFrame, send) -> int:
-    """Hand the alert-enabled rows to ``send`` (one call with the collected alerts, which are
-    bounded by tenants x rules); returns how many were sent."""
-    rows = alert_rows.join(F.broadcast(catalog.where(F.col("alert")).select("rule")), "rule", "left_semi").collect()
-    if rows:
-        send(rows)
-    return len(rows)
+    rows = alerts(all_runs, rule_scores(all_runs, valid))
+    stored = scratch_path(spark, "audit-alerts")
+    rows.write.mode("overwrite").parquet(stored)
+    result = spark.read.parquet(stored)
+    send_alerts(result, catalog_frame(spark, catalog or default_catalog()), outbox or scratch_path(spark, "alert-outbox"))
+    return result
+
+
+def send_alerts(alert_rows: DataFrame, catalog: DataFrame, outbox: str, notify=None) -> int:
+    """Append the alert-enabled rows to ``outbox`` (a table a notifier drains); ``notify``, when
+    given, receives the number of alerts sent. The rows are never collected."""
+    enabled = catalog.where(F.col("alert")).select("rule")
+    rows = alert_rows.join(F.broadcast(enabled), "rule", "left_semi")
+    rows.write.mode("append").parquet(outbox)
+    n = alert_rows.sparkSession.read.parquet(outbox).count()
+    if notify is not None and n:
+        notify(n)
+    return n
 
 
 def stats(all_runs: DataFrame, valid: DataFrame) -> DataFrame:

@@ -17,7 +17,9 @@ from quarry.operators.reports import (
     drop_empty_columns,
     drop_month_keep_rows,
     period_report,
+    write_report_csv,
 )
+from quarry.session import scratch_path
 from quarry.sources.tables import read_table
 
 CELL_KEY = ("yyyymm", "tourist_point", "category", "residence")
@@ -30,11 +32,20 @@ def occupancy(spark: SparkSession, root: str) -> DataFrame:
 
 
 def monthly_report(spark: SparkSession, root: str, start: int = 202201, end: int | None = 202312,
-                   region: str = WILDCARD, residence: str = "Resident") -> DataFrame:
-    """Monthly sums and unweighted means per region and residence; an all-NULL sum is NULL."""
+                   region: str = WILDCARD, residence: str = "Resident", export_to: str | None = None) -> DataFrame:
+    """Monthly sums and unweighted means per region and residence; an all-NULL sum is NULL.
+
+    The request is validated before any data is read. The report is materialised once and
+    exported as ';'-separated ISO-8859-1 text with decimal commas and empty cells for NULL
+    (to ``export_to``, or a fresh folder under the checkpoint root)."""
     spec = ReportSpec(fields={"region": region, "residence": residence}, sums=SUM_MEASURES,
                       means=MEAN_MEASURES, start=start, end=end, null_sum="null", dedup_key=CELL_KEY)
-    return period_report(occupancy(spark, root), spec)
+    report = period_report(occupancy(spark, root), spec)
+    stored = scratch_path(spark, "occupancy-report")
+    report.write.mode("overwrite").parquet(stored)
+    result = spark.read.parquet(stored)
+    write_report_csv(export_columns(result), export_to or scratch_path(spark, "occupancy-report-csv"))
+    return result
 
 
 def monthly_report_zero(spark: SparkSession, root: str, start: int = 202301, end: int | None = None,

@@ -67,8 +67,11 @@ def access_list(df: DataFrame) -> DataFrame:
     return inherited.distinct()
 
 
-def project_access_list(spark: SparkSession, root: str) -> DataFrame:
-    return access_list(projects(spark, root))
+def project_access_list(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """The access table, written (to ``target`` or a fresh folder) for row filters to read."""
+    path = target or scratch_path(spark, "project-access")
+    access_list(projects(spark, root)).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 def visible_ledger_lines(ledger: DataFrame, projects_df: DataFrame, principal: str,

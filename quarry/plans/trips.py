@@ -139,6 +139,17 @@ def enforce(checks: DataFrame, required: list[tuple[str, str]] | None = None) ->
         raise QualityGateError("failed checks: " + ", ".join(f"{c}({col})" for c, col in failed))
 
 
+def gated_load(spark: SparkSession, root: str, target: str, expected_latest: dt.date,
+               required: list[tuple[str, str]] | None = None) -> DataFrame:
+    """Check the feed, stop with an error naming the failed required checks, else write the
+    trips to ``target``. Returns the check results."""
+    raw = read_table(spark, root, "trips")
+    checks = quality_checks(raw, expected_latest)
+    enforce(checks, required)
+    raw.write.mode("overwrite").parquet(target)
+    return checks
+
+
 def trip_quality_gate(spark: SparkSession, root: str, expected_latest: dt.date = dt.date(2024, 3, 31)) -> DataFrame:
     return quality_checks(read_table(spark, root, "trips"), expected_latest)
 

@@ -31,3 +31,16 @@ def test_sum_policies_on_all_null_group(spark):
         df, ReportSpec(fields={"region": "Todos"}, sums=("nights",), null_sum="zero")).collect()}
     assert null_rows == {"a": None, "b": 3}
     assert zero_rows == {"a": 0, "b": 3}
+
+
+def test_report_export_format(spark, small, tmp_path):
+    out = str(tmp_path / "export")
+    occ.monthly_report(spark, small, export_to=out)
+    import glob
+    text = "".join(open(f, encoding="ISO-8859-1").read() for f in sorted(glob.glob(out + "/*.csv")))
+    lines = [line for line in text.splitlines() if line]
+    assert lines[0].split(";")[:4] == ["year", "month", "region", "residence"]
+    body = [line.split(";") for line in lines[1:] if not line.startswith("year;")]
+    assert all(len(r) == 13 for r in body)
+    assert any("," in r[10] for r in body)  # decimal comma in the mean stay column
+    assert all("." not in r[10] for r in body)
