@@ -165,3 +165,59 @@ def latest_completed(all_runs: DataFrame, rank: int = 1) -> DataFrame:
     below = done.join(top, "tenant").where(order < F.col("_o"))
     second = below.groupBy("tenant").agg(F.max(order).alias("_o2"))
     return second.select("tenant", F.col("_o2.run_id").alias("run_id"), F.col("_o2.check_time").alias("check_time"))
+
+
+@dataclass(frozen=True)
+class ResourceRule:
+    """A rule stated as data over one inventory kind.
+
+    ``predicate`` is a SQL expression over the parsed payload ``_v`` (VARIANT) and the run's
+    ``check_time``. ``check`` says how matching rows are judged:
+    ``forbidden`` fails when any row matches (offenders listed by ``id_path``), ``required``
+    fails when no row matches, ``count_above`` fails when more than ``limit`` distinct ids match,
+    ``count_at_least_passes`` fails when fewer than ``limit`` match.
+    """
+    rule: str
+    kind: str
+    check: str
+    predicate: str = "true"
+    id_path: str | None = None
+    limit: int = 0
+
+
+def evaluate_rules(all_runs: DataFrame, valid: DataFrame, rules: list[ResourceRule]) -> DataFrame:
+    """(tenant, run_id, rule, score, details) for every run and rule, one grouped pass per kind."""
+    out = None
+    for kind in sorted({r.kind for r in rules}):
+        rows = valid.where(F.col("kind") == kind)
+        kind_rules = [r for r in rules if r.kind == kind]
+        aggs = []
+        for i, r in enumerate(kind_rules):
+            hit = F.coalesce(F.expr(r.predicate), F.lit(False))
+            ident = (F.try_variant_get("_v", f"$.{r.id_path}", "string") if r.id_path
+                     else F.lit("1"))
+            aggs.append(F.count_distinct(F.when(hit, ident)).alias(f"n{i}"))
+            aggs.append(F.sort_array(F.collect_set(F.when(hit, ident))).alias(f"o{i}") if r.id_path
+                        else F.lit(None).cast("array<string>").alias(f"o{i}"))
+        agg = rows.groupBy(*RUN_KEY).agg(*aggs)
+        j = all_runs.select(*RUN_KEY).join(agg, RUN_KEY, "left")
+        structs = []
+        for i, r in enumerate(kind_rules):
+            n = F.coalesce(F.col(f"n{i}"), F.lit(0))
+            if r.check == "forbidden":
+                score = (n > 0)
+            elif r.check == "required":
+                score = (n == 0)
+            elif r.check == "count_above":
+                score = (n > r.limit)
+            elif r.check == "count_at_least_passes":
+                score = (n < r.limit)
+            else:
+                raise ValueError(r.check)
+            offenders = F.coalesce(F.col(f"o{i}"), F.array().cast("array<string>"))
+            structs.append(F.struct(F.lit(r.rule).alias("rule"), score.cast("int").alias("score"),
+                                    F.create_map(F.lit("count"), n.cast("string"), F.lit("offenders"),
+                                                 F.array_join(offenders, ",")).alias("details")))
+        part = j.select(*RUN_KEY, F.inline(F.array(*structs)))
+        out = part if out is None else out.unionByName(part)
+    return out

@@ -30,6 +30,33 @@ SETTING_POLICIES = [
     A.SettingPolicy("maxTokenLifetimeDays", "positive_int"),
 ]
 
+# Further rules stated as data: kind, how matches are judged, the predicate on the payload.
+RESOURCE_RULES = [
+    A.ResourceRule("cluster_autotermination_off", "cluster", "forbidden",
+                   "try_variant_get(_v, '$.autotermination_minutes', 'int') = 0", "cluster_id"),
+    A.ResourceRule("cluster_init_scripts", "cluster", "forbidden",
+                   "size(try_variant_get(_v, '$.init_scripts', 'array<variant>')) > 0", "cluster_id"),
+    A.ResourceRule("cluster_no_log_delivery", "cluster", "forbidden",
+                   "variant_get(_v, '$.cluster_log_conf', 'variant') is null "
+                   "or is_variant_null(variant_get(_v, '$.cluster_log_conf', 'variant'))", "cluster_id"),
+    A.ResourceRule("cluster_no_tags", "cluster", "forbidden",
+                   "coalesce(size(map_keys(try_variant_get(_v, '$.custom_tags', 'map<string,string>'))), 0) = 0",
+                   "cluster_id"),
+    A.ResourceRule("cluster_weak_access_mode", "cluster", "forbidden",
+                   "try_variant_get(_v, '$.data_security_mode', 'string') in ('NONE', 'LEGACY_PASSTHROUGH')",
+                   "cluster_id"),
+    A.ResourceRule("sharing_token_never_expires", "metastore", "forbidden",
+                   "try_variant_get(_v, '$.delta_sharing_recipient_token_lifetime_in_seconds', 'bigint') = 0",
+                   "metastore_id"),
+    A.ResourceRule("secret_scopes_in_use", "secret_scope", "count_at_least_passes", "true", "name", 1),
+    A.ResourceRule("failed_job_runs", "job_run", "forbidden",
+                   "try_variant_get(_v, '$.state', 'string') = 'FAILED'", "run_id"),
+    A.ResourceRule("tokens_long_lived", "token", "forbidden",
+                   "try_variant_get(_v, '$.expiry_time', 'bigint') - try_variant_get(_v, '$.creation_time', 'bigint')"
+                   " > 90 * 86400000", "token_id"),
+    A.ResourceRule("job_creators", "job", "count_above", "true", "creator_user_name", 10),
+]
+
 # Controls a tenant can only declare (no inventory shows them).
 ATTESTED_CONTROLS = ["sso_enforced", "scim_provisioning", "backup_tested", "incident_plan", "key_rotation"]
 
@@ -57,6 +84,7 @@ def default_catalog() -> list[RuleInfo]:
             ("unprotected_clusters", "high", "Protect clusters with network and catalog controls")]
     base += [(p.name, "medium", f"Set {p.name} as the policy requires") for p in SETTING_POLICIES]
     base += [(c, "low", f"Declare {c}") for c in ATTESTED_CONTROLS]
+    base += [(r.rule, "medium", f"Resolve {r.rule.replace('_', ' ')}") for r in RESOURCE_RULES]
     return [RuleInfo(r, s, t) for r, s, t in base]
 
 
@@ -254,7 +282,8 @@ def run_audit(spark: SparkSession, root: str, findings_path: str, audit_run_id:
     scores = rule_scores(all_runs, valid)
     dep = unprotected_clusters(all_runs, valid, scores).withColumn("details", F.create_map().cast("map<string,string>"))
     att = audit_attested_controls(spark, root).withColumn("details", F.create_map().cast("map<string,string>"))
-    everything = scores.unionByName(dep).unionByName(att)
+    extra = A.evaluate_rules(all_runs, valid, RESOURCE_RULES)
+    everything = scores.unionByName(dep).unionByName(att).unionByName(extra)
     cat = catalog_frame(spark, catalog or default_catalog()).where(F.col("enabled"))
     platforms = tenant_platforms if tenant_platforms is not None else \
         all_runs.select("tenant").distinct().withColumn("platform", F.lit("all"))
@@ -267,6 +296,11 @@ def run_audit(spark: SparkSession, root: str, findings_path: str, audit_run_id:
     return spark.read.parquet(findings_path).where(F.col("audit_run_id") == audit_run_id)
 
 
+def audit_resource_rules(spark: SparkSession, root: str) -> DataFrame:
+    """Findings of the data-stated resource rules for every tenant and run."""
+    return A.evaluate_rules(*_inputs(spark, root), RESOURCE_RULES)
+
+
 def audit_run(spark: SparkSession, root: str) -> DataFrame:
     return run_audit(spark, root, scratch_path(spark, "audit-findings"), 1, dt.datetime(2025, 1, 1))
 
@@ -334,3 +368,13 @@ union all
 select r.tenant, r.run_id, 'ip_access_lists', cast(case when i.tenant is null then 1 else 0 end as int)
 from r left join i using (tenant, run_id)
 """
+
+
+AUDIT_RESOURCE_RULES_AUTOTERMINATION_SQL = """
+with o as (select distinct * from inventory where json_valid(payload) and json_type(payload) = 'OBJECT'),
+r as (select distinct tenant, run_id from inventory),
+c as (select tenant, run_id, count(distinct json_extract_string(payload, '$.cluster_id')) as n from o
+      where kind = 'cluster' and try_cast(json_extract(payload, '$.autotermination_minutes') as int) = 0 group by all)
+select r.tenant, r.run_id, cast(coalesce(c.n, 0) > 0 as int) as score, coalesce(c.n, 0) as n
+from r left join c using (tenant, run_id)
+"""

@@ -193,3 +193,14 @@ def test_asof_exact_first_equals_general(spark):
     general = {r.id: r.f for r in asof_join(left, right, "zip", "t", "zip", "ts", ["f"]).collect()}
     fast = {r.id: r.f for r in asof_join(left, right, "zip", "t", "zip", "ts", ["f"], right_unique=True).collect()}
     assert fast == general and len(fast) == 200
+
+
+def test_resource_rules_match_sql(spark, small):
+    from quarry.plans import audit
+    from tests.oracle import duckdb_rows
+    got = audit.audit_resource_rules(spark, small).where(F.col("rule") == "cluster_autotermination_off")
+    got = sorted((r.tenant, r.run_id, r.score, int(r.details["count"])) for r in got.collect())
+    _, want = duckdb_rows(audit.AUDIT_RESOURCE_RULES_AUTOTERMINATION_SQL, small)
+    assert got == sorted((t, r, s, n) for t, r, s, n in want)
+    rules = {r.rule for r in audit.audit_resource_rules(spark, small).select("rule").distinct().collect()}
+    assert rules == {r.rule for r in audit.RESOURCE_RULES}
