@@ -6,6 +6,8 @@ independent of the session time zone.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -88,3 +90,11 @@ def parse_date(c, kind: str = "pattern", pattern: str = "yyyy-MM-dd") -> Column:
     if kind == "serial":
         return F.date_add(F.lit("1899-12-30").cast("date"), col.try_cast("int"))
     raise ValueError(f"unknown date kind {kind!r}")
+
+
+def ntz(value) -> Column:
+    """A zone-less timestamp literal: the wall-clock value as written, whatever the session
+    time zone (a plain datetime literal would be read in the session zone)."""
+    if isinstance(value, dt.datetime):
+        return F.to_timestamp_ntz(F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")))
+    return F.lit(value)

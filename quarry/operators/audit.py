@@ -50,7 +50,8 @@ def runs(inventory: DataFrame) -> DataFrame:
 
 
 def epoch_millis_date(c: Column) -> Column:
-    return F.to_date(F.timestamp_millis(c).cast("timestamp_ntz"))
+    """UTC calendar date of epoch milliseconds, independent of the session time zone."""
+    return F.date_from_unix_date(F.floor(c / F.lit(86_400_000)).cast("int"))
 
 
 def offender_rule(all_runs: DataFrame, rows: DataFrame, offending: Column, id_col: str) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from quarry.operators import audit as A
 from quarry.session import scratch_path
 from quarry.sources.tables import read_table
+from quarry.functions.dates import ntz
 
 SUPPORTED_RUNTIMES = ["15.4.x-scala2.12", "14.3.x-scala2.12", "13.3.x-scala2.12"]
 
@@ -290,7 +291,7 @@ def run_audit(spark: SparkSession, root: str, findings_path: str, audit_run_id:
     applies = everything.join(F.broadcast(cat.select("rule", "platforms")), "rule").join(platforms, "tenant") \
         .where(F.array_contains("platforms", F.lit("all")) | F.array_contains("platforms", F.col("platform")))
     out = applies.select(F.lit(audit_run_id).cast("bigint").alias("audit_run_id"),
-                         F.lit(run_time).cast("timestamp_ntz").alias("audit_time"),
+                         ntz(run_time).alias("audit_time"),
                          "tenant", "run_id", "rule", F.col("score").cast("int"), "details")
     out.write.mode("append").parquet(findings_path)
     return spark.read.parquet(findings_path).where(F.col("audit_run_id") == audit_run_id)

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.functions.dates import ceil_time, is_weekend, rollback_weekend
+from quarry.functions.dates import ceil_time, is_weekend, ntz, rollback_weekend
 from quarry.operators.features import asof_join, window_ends
 from quarry.session import list_subdirs, scratch_path
 from quarry.sources.tables import read_table, write_clustered
@@ -26,9 +26,9 @@ def trips(spark: SparkSession, root: str) -> DataFrame:
 
 def _time_filter(df: DataFrame, col: str, start, end) -> DataFrame:
     if start is not None:
-        df = df.where(F.col(col) >= F.lit(start))
+        df = df.where(F.col(col) >= ntz(start))
     if end is not None:
-        df = df.where(F.col(col) < F.lit(end))
+        df = df.where(F.col(col) < ntz(end))
     return df
 
 

@@ -12,6 +12,7 @@ from quarry.operators.changes import change_feed, current_state, latest_rows_wit
 from quarry.session import scratch_path
 from quarry.sources.tables import read_table
 from quarry.streaming import ingest
+from quarry.functions.dates import ntz
 
 KEY = "id"
 ORDER = ["operation_date", "change_seq"]
@@ -50,7 +51,7 @@ def cdc_silver_merge(spark: SparkSession, root: str) -> DataFrame:
 
 
 def state_before(df: DataFrame, moment: dt.datetime) -> DataFrame:
-    return current_state(df.where(F.col("operation_date") < F.lit(moment)).distinct(), KEY, ORDER, VALUES)
+    return current_state(df.where(F.col("operation_date") < ntz(moment)).distinct(), KEY, ORDER, VALUES)
 
 
 def cdc_change_feed(spark: SparkSession, root: str, start: dt.datetime = dt.datetime(2024, 2, 1),
@@ -77,7 +78,7 @@ def cdc_gold_propagate(spark: SparkSession, root: str, files_per_batch: int | No
 
 
 def users_as_of(spark: SparkSession, root: str, as_of: dt.datetime = dt.datetime(2024, 2, 15, 12, 0, 0)) -> DataFrame:
-    df = changes(spark, root).where(F.col("operation_date") <= F.lit(as_of)).distinct()
+    df = changes(spark, root).where(F.col("operation_date") <= ntz(as_of)).distinct()
     return current_state(df, KEY, ORDER, VALUES)
 
 

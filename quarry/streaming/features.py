@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.functions.dates import epoch_micros, from_epoch_micros
 from quarry.session import list_subdirs
 
 TRIP_SCHEMA = ("trip_id long, tpep_pickup_datetime timestamp_ntz, tpep_dropoff_datetime timestamp_ntz, "
@@ -29,13 +30,15 @@ def trip_stream(spark: SparkSession, folder: str, glob: str = "trips.parquet",
 
 
 def windowed_pickup_features(stream: DataFrame, lateness: str = "22 days") -> DataFrame:
-    ts = F.col("tpep_pickup_datetime").cast("timestamp")
+    # The zone-less pickup time read as UTC, so windows and the watermark do not depend on the
+    # session time zone; window ends are turned back into zone-less times the same way.
+    ts = F.timestamp_micros(epoch_micros(F.col("tpep_pickup_datetime")))
     rows = (stream.withColumn("_event", ts).withWatermark("_event", lateness)
             .dropDuplicatesWithinWatermark(["trip_id"])
             .where(F.col("pickup_zip").isNotNull()))
     agg = rows.groupBy(F.col("pickup_zip").alias("zip"), F.window("_event", "1 hour", "15 minutes").alias("w")) \
         .agg(F.avg("fare_amount").alias("mean_fare"), F.count(F.lit(1)).alias("n"))
-    end = F.col("w.end").cast("timestamp_ntz")
+    end = from_epoch_micros(F.unix_micros(F.col("w.end")))
     return agg.select("zip", end.alias("tpep_pickup_datetime"), F.date_format(end, "yyyy-MM").alias("yyyy_mm"),
                       F.col("mean_fare").cast("float").alias("mean_fare_window_1h_pickup_zip"),
                       F.col("n").cast("int").alias("count_trips_window_1h_pickup_zip"))
