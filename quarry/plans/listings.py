@@ -510,3 +510,33 @@ select a."column", a.statistic, a.val as value_a, b.val as value_b,
        100 * abs((a.val - b.val) / (a.val + 1e-100)) as pct_change
 from l a join l b on a."column" = b."column" and a.statistic = b.statistic and a.side = 'a' and b.side = 'b'
 """
+
+
+_LISTING_COLUMNS = ["listing_id", "snapshot_date", "host_is_superhost", "cancellation_policy", "instant_bookable",
+                    "neighbourhood_cleansed", "property_type", "room_type", "bed_type", "host_total_listings_count",
+                    "latitude", "longitude", "accommodates", "bathrooms", "bedrooms", "beds", "minimum_nights",
+                    "number_of_reviews"] + REVIEW_COLUMNS + ["price"]
+
+
+def _nulls_sql() -> str:
+    parts = [f"select '{c}' as \"column\", "
+             f"100.0 * count(*) filter (where side = 'a' and {c} is null) / count(*) filter (where side = 'a') as pct_null_a, "
+             f"100.0 * count(*) filter (where side = 'b' and {c} is null) / count(*) filter (where side = 'b') as pct_null_b "
+             f"from s" for c in _LISTING_COLUMNS]
+    return ("with s as (select *, " + _PRICE + " as parsed_price, "
+            "case when snapshot_date = date '2024-03-15' then 'a' else 'b' end as side from listings "
+            "where snapshot_date in (date '2024-03-15', date '2024-09-15'))\n"
+            + "\nunion all\n".join(p.replace(" price is null", " parsed_price is null") for p in parts))
+
+
+def _correlation_sql() -> str:
+    cols = [c for c in NUMERIC]
+    parts = [f"select '{c}' as \"column\", case when count(*) filter (where {c} is not null and p is not null) < 2 "
+             f"or stddev_samp({c}) filter (where p is not null) = 0 "
+             f"or stddev_samp(p) filter (where {c} is not null) = 0 then null else corr(p, {c}) end as correlation "
+             f"from s" for c in cols]
+    return "with s as (select *, " + _PRICE + " as p from listings)\n" + "\nunion all\n".join(parts)
+
+
+LISTING_DRIFT_NULLS_SQL = _nulls_sql()
+LISTING_PRICE_CORRELATION_SQL = _correlation_sql()
