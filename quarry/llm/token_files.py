@@ -12,6 +12,7 @@ import os
 import re
 import zlib
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +34,11 @@ REMEMBERED = 1_000_000
 _TAIL = re.compile(rb"([^'<]*[a-z])([!-&(-/:-@\[-`{-~]+)")
 
 
+#: How byte-level vocabularies write bytes: visible characters as they are, others from code point 256 on.
+_HIDDEN = [b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or b >= 174)]
+_BYTE_LEVEL = {b: 256 + k for k, b in enumerate(_HIDDEN)}
+
+
 class WordIds(dict):
     """Ids of white-space separated words as bytes, encoded when first asked for.
 
@@ -43,19 +49,37 @@ class WordIds(dict):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
+        self.model = self.tokenizer.model
         self.kind = np.uint16 if self.tokenizer.get_vocab_size() <= 1 << 16 else np.uint32
+        # Words of Latin letters can go straight to the model if that gives the same ids.
+        self.direct = all(self._by_model(w) == self._by_text(w) for w in ("a", "mixture", "élève", "straße", "zqxjk"))
+
+    def _by_text(self, word: str) -> list[int]:
+        return self.tokenizer.encode(word, add_special_tokens=False).ids
+
+    def _by_model(self, word: str) -> list[int]:
+        return [t.id for t in self.model.tokenize(word.encode().decode("latin-1").translate(_BYTE_LEVEL))]
 
     def __missing__(self, word: bytes) -> bytes:
-        if tail := _TAIL.fullmatch(word):  # marks after a letter are tokens of their own
+        text = word.decode()
+        if self.direct and text.isalpha() and max(text) <= "ÿ":
+            ids = np.array(self._by_model(text.lower()), self.kind).tobytes()
+        elif tail := _TAIL.fullmatch(word):  # marks after a letter are tokens of their own
             ids = self[tail[1]] + self[tail[2]]
         else:
-            ids = np.array(self.tokenizer.encode(word.decode(), add_special_tokens=False).ids, self.kind).tobytes()
+            ids = np.array(self._by_text(text), self.kind).tobytes()
         if len(self) >= REMEMBERED:
             self.clear()
         self[word] = ids
         return ids
 
 
+@cache
+def _word_ids(path: str) -> WordIds:
+    """One memory for all tasks of a worker."""
+    return WordIds(path)
+
+
 def _plain(text: bytes) -> bytes:
     """In lower case, as the tokenizer would make it, but for texts that may name special tokens."""
     return text if b"<|" in text else text.lower()
@@ -63,7 +87,7 @@ def _plain(text: bytes) -> bytes:
 
 def _tokenize(path: str):
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = WordIds(path)
+        known = _word_ids(path)
         end = np.array([END_ID], known.kind).tobytes()
         for batch in (piece for whole in batches for piece in slices(whole, size=1 << 22)):
             ids = [b"".join(map(known.__getitem__, _plain((t.as_py() or "").encode()).split())) + end for t in batch.column("text")]
