@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.components import stored
-from quarry.llm.words import ALNUM, hashed_words, mix, slices
+from quarry.llm.words import ALNUM, Lookup, hashed_words, mix, slices
 from quarry.sources.tables import read_table
 
 #: About how many labelled texts the model is fitted on, whatever the size of the corpus.
@@ -54,20 +54,13 @@ def _distinct_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 
 class Lexicon:
-    """Weights of keys, with a table of the keys' first bits that rules most words out at once."""
+    """Weights of keys; 0 for any other key."""
 
     def __init__(self, keys: np.ndarray, weights: np.ndarray):
-        order = np.argsort(keys)
-        self.keys, self.weights = np.append(keys[order], np.uint64(0)), np.append(weights[order], 0.0)
-        self.seen = np.zeros(1 << 20, bool)
-        self.seen[keys >> np.uint64(44)] = True
+        self.find, self.weights = Lookup(keys), np.append(weights, 0.0)
 
     def __call__(self, keys: np.ndarray) -> np.ndarray:
-        out = np.zeros(len(keys))
-        maybe = np.flatnonzero(self.seen[keys >> np.uint64(44)])
-        at = np.searchsorted(self.keys[:-1], keys[maybe])
-        out[maybe] = np.where(self.keys[at] == keys[maybe], self.weights[at], 0.0)
-        return out
+        return self.weights[self.find(keys)]
 
 
 def learn_lexicon(labelled: DataFrame) -> Lexicon:

@@ -106,6 +106,31 @@ def hashed_words(texts: pa.Array, kept: np.ndarray = SPACED) -> Words:
     return Words(hashes, np.searchsorted(start, offsets), start, end, data, offsets, running)
 
 
+class Lookup:
+    """Places of 64-bit keys in a list of distinct ones, found by the keys' first bits."""
+
+    def __init__(self, keys: np.ndarray):
+        self.order = np.argsort(keys)
+        bits = len(keys).bit_length() + 2
+        self.shift = np.uint64(64 - bits)
+        self.keys = np.append(keys[self.order], np.uint64(0))
+        self.start = np.append(np.searchsorted(keys[self.order], np.arange(1 << bits, dtype=np.uint64) << self.shift), len(keys))
+
+    def __call__(self, keys: np.ndarray) -> np.ndarray:
+        """The place of each key, or -1."""
+        out = np.full(len(keys), -1)
+        cell = keys >> self.shift
+        at, end = self.start[cell], self.start[cell + np.uint64(1)]
+        left = np.flatnonzero(at < end)
+        at, end = at[left], end[left]
+        while len(left):
+            hit = self.keys[at] == keys[left]
+            out[left[hit]] = self.order[at[hit]]
+            more = ~hit & (at + 1 < end)
+            left, at, end = left[more], at[more] + 1, end[more]
+        return out
+
+
 def groups(batches: Iterable[pa.RecordBatch], key: list[str]) -> Iterator[pa.Table]:
     """Rows of equal ``key`` as one table each, from batches in which such rows follow each other."""
     held: list[pa.RecordBatch] = []
