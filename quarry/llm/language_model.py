@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -136,6 +137,14 @@ def _scored(symbols: Symbols, chances: np.ndarray, sizes: np.ndarray):
     return score
 
 
+def _common(counts: DataFrame) -> pd.DataFrame:
+    """The most frequent words, most frequent first: all from some count on, so that they are COMMON at most."""
+    level = F.floor(8 * F.log2("n"))
+    levels = sorted(counts.groupBy(level.alias("level")).count().collect(), reverse=True)  # a few hundred whatever the corpus
+    least = next((r["level"] + 1 for r, n in zip(levels, np.cumsum([r["count"] for r in levels])) if n > COMMON), 0)
+    return counts.where(level >= least).toPandas().sort_values(["n", "key"], ascending=[False, True], ignore_index=True)
+
+
 def score_texts(docs: DataFrame, corpus: DataFrame) -> DataFrame:
     """One row for each row of ``docs`` (doc_id, text), under a model of ``corpus`` (text).
 
@@ -147,7 +156,7 @@ def score_texts(docs: DataFrame, corpus: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     corpus = corpus.select("text")
     counts = stored(corpus.mapInArrow(_word_counts, "key long, class long, n long").groupBy("key").agg(F.min("class").alias("class"), F.sum("n").alias("n")), "word-counts")
-    common = counts.orderBy(F.desc("n"), "key").limit(COMMON).toPandas()
+    common = _common(counts)
     keys, n = common["key"].to_numpy(np.int64), common["n"].to_numpy(np.int64)
     symbols = Symbols(keys.view(np.uint64), n)
 
