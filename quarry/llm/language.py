@@ -97,7 +97,7 @@ def learn_languages(labelled: DataFrame) -> LanguageModel | None:
     ids = labelled.where("lang is not null and text is not null").select("doc_id", "lang", F.xxhash64("doc_id").alias("order"))
     chosen = ids.withColumn("rank", F.expr("row_number() over (partition by lang order by order, doc_id)")).where(F.col("rank") <= TEXTS)
     texts = labelled.select("doc_id", "text").join(F.broadcast(chosen.select("doc_id", "lang", "order")), "doc_id")
-    examples = texts.select("lang", "order", "text").mapInArrow(_sparse, "lang string, order long, at array<int>, share array<float>").toPandas()
+    examples = texts.select("lang", "order", "text").mapInArrow(_sparse, "lang string, order long, at array<int>, share array<float>").toArrow().to_pandas()
     return LanguageModel(examples.sort_values(["order", "lang"], ignore_index=True)) if len(examples) else None
 
 
