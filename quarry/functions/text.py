@@ -37,7 +37,7 @@ def name_key(c) -> Column:
     """Matching key for free-typed names: trim, lower-case, strip accents, keep only letters,
     digits and spaces, collapse runs of spaces. Empty results become NULL."""
     s = strip_accents(F.lower(F.trim(_col(c))))
-    s = F.regexp_replace(s, r"[^a-z0-9 ]", "")
+    s = F.regexp_replace(s, r"[^\p{L}\p{N} ]", "")
     s = F.trim(F.regexp_replace(s, r" {2,}", " "))
     return F.when(s == "", F.lit(None)).otherwise(s)
 

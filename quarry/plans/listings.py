@@ -24,7 +24,7 @@ from quarry.functions.numbers import parse_amount
 from quarry.operators.metrics import regression_metrics
 from quarry.operators import stats
 from quarry.session import checkpoint_root, path_exists, scratch_path
-from quarry.sources.tables import read_table
+from quarry.sources.tables import read_table, stream_path
 
 EARLY, LATE = dt.date(2024, 3, 15), dt.date(2024, 9, 15)
 STRING_COLUMNS = ["host_is_superhost", "cancellation_policy", "instant_bookable", "neighbourhood_cleansed",
@@ -442,10 +442,10 @@ def listing_stream_scoring(spark: SparkSession, root: str, files_per_batch: int
     (the file sink's log makes each row land exactly once, also across restarts)."""
     model, _, medians = linear_model(spark, root)
     schema = listings(spark, root).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", "listings.parquet")
+    reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    clean, _ = cleanse(reader.parquet(root), medians)
+    clean, _ = cleanse(reader.parquet(stream_path(root, "listings.parquet")), medians)
     scored = model.transform(clean).select("listing_id", "snapshot_date", "prediction")
     sink = scratch_path(spark, "listing-predictions")
     q = (scored.writeStream.format("parquet").partitionBy("snapshot_date")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from quarry.operators.changes import change_feed, current_state, latest_rows_with_ties
 from quarry.session import scratch_path
-from quarry.sources.tables import read_table
+from quarry.sources.tables import read_table, stream_path
 from quarry.streaming import ingest
 from quarry.functions.dates import ntz
 
@@ -27,10 +27,10 @@ def changes(spark: SparkSession, root: str) -> DataFrame:
 
 def change_stream(spark: SparkSession, folder: str, glob: str = "user_changes.parquet",
                   files_per_batch: int | None = None) -> DataFrame:
-    reader = spark.readStream.schema(CHANGE_SCHEMA).option("pathGlobFilter", glob)
+    reader = spark.readStream.schema(CHANGE_SCHEMA)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    return reader.parquet(stream_path(folder, glob))
 
 
 def silver_from_stream(spark: SparkSession, folder: str, glob: str = "user_changes.parquet",

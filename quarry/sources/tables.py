@@ -9,6 +9,14 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+def stream_path(folder: str, name: str) -> str:
+    """Pattern of ``name`` under ``folder`` for a stream source.
+
+    A stream reads what a pattern matches, be it one file or a folder of part files, but takes a plain path for a folder.
+    """
+    return f"{folder.rstrip('/')}/{name[:-1]}[{name[-1]}]"
+
+
 def read_table(spark: SparkSession, root: str, name: str, fmt: str = "parquet") -> DataFrame:
     """Scan table ``name`` under ``root``. Column pruning and filter pushdown reach the scan
     because every job selects and filters declaratively after this call."""

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.dates import epoch_micros, from_epoch_micros
 from quarry.session import list_subdirs
+from quarry.sources.tables import stream_path
 
 TRIP_SCHEMA = ("trip_id long, tpep_pickup_datetime timestamp_ntz, tpep_dropoff_datetime timestamp_ntz, "
                "trip_distance double, fare_amount double, pickup_zip int, dropoff_zip int, ingest_ts timestamp_ntz")
@@ -23,10 +24,10 @@ KEYS = ["zip", "tpep_pickup_datetime"]
 
 def trip_stream(spark: SparkSession, folder: str, glob: str = "trips.parquet",
                 files_per_batch: int | None = None) -> DataFrame:
-    reader = spark.readStream.schema(TRIP_SCHEMA).option("pathGlobFilter", glob)
+    reader = spark.readStream.schema(TRIP_SCHEMA)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    return reader.parquet(stream_path(folder, glob))
 
 
 def windowed_pickup_features(stream: DataFrame, lateness: str = "22 days") -> DataFrame:
