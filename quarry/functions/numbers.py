@@ -55,3 +55,18 @@ def row_score(cols, how: str = "sum") -> Column:
 def round_half_away(c, scale: int = 2, to: str = "decimal(18,2)") -> Column:
     """Round halves away from zero (Spark's ``round`` on decimals) and cast."""
     return F.round(_col(c), scale).cast(to)
+
+
+def exact_ratio(amount: Column, part: Column, whole: Column) -> Column:
+    """amount * part / whole in cents, exact before its one rounding, halves away from zero; NULL when ``whole`` is 0.
+
+    All three are decimals of at most two places; they are counted in whole hundredths.
+    """
+    def cents(c: Column) -> Column:
+        return (c.cast("decimal(18,2)") * 100).cast("decimal(18,0)")
+
+    product, base = cents(amount) * cents(part), F.abs(cents(whole))
+    # Twice the product plus the base, over twice the base, rounds halves up.
+    size = F.call_function("div", F.abs(product) * 2 + base, F.nullif(base * 2, F.lit(0)))
+    sign = F.when((product < 0) == (whole < 0), 1).otherwise(-1)
+    return (size.cast("decimal(18,0)") * sign / 100).cast("decimal(18,2)")

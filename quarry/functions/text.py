@@ -67,6 +67,15 @@ def split_list(c, lower: bool = True) -> Column:
     return F.filter(items, lambda x: x != "")
 
 
+def paired_items(left, right) -> Column:
+    """Two comma lists paired by position, as an array of (left, right), trimmed.
+
+    An item without a partner is dropped, and so is a pair with a blank side."""
+    pairs = F.zip_with(F.split(_col(left), ","), F.split(_col(right), ","),
+                       lambda a, b: F.struct(F.trim(a).alias("left"), F.trim(b).alias("right")))
+    return F.filter(pairs, lambda p: (p["left"] != "") & (p["right"] != ""))
+
+
 def array_to_text(c, field: str | None = None, sep: str = ", ") -> Column:
     """Join array values (or one struct field of each element) into text."""
     col = _col(c)

@@ -8,6 +8,8 @@ row ends the chain, as a NULL parent does.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from quarry.session import checkpoint_root
 
 
 class CycleError(RuntimeError):
-    """The parent links do not end within the allowed number of steps."""
+    """The parent links form a circle."""
 
 
 def parent_edges(nodes: DataFrame, id_col: str = "project_id", parent_col: str = "parent_id") -> DataFrame:
@@ -27,36 +29,49 @@ def parent_edges(nodes: DataFrame, id_col: str = "project_id", parent_col: str =
 
 
 def ancestors(nodes: DataFrame, id_col: str = "project_id", parent_col: str = "parent_id",
-              max_steps: int | None = None, limit: int = 64) -> DataFrame:
+              max_steps: int | None = None) -> DataFrame:
     """(node, ancestor, distance) for every node and each ancestor at distance 1, 2, ...
 
     With ``max_steps`` the walk stops after that many steps. Without it, the walk runs until
-    every chain has ended; a chain still open after ``limit`` steps is a cycle and raises.
+    every chain has ended; a node that comes to itself again is on a circle and raises.
     """
     edges = parent_edges(nodes, id_col, parent_col).cache()
     frontier = edges.select(F.col("child").alias("node"), F.col("parent").alias("ancestor"),
                             F.lit(1).alias("distance"))
     parts = [frontier]
-    steps = max_steps if max_steps is not None else limit
     if max_steps is None:
         checkpoint_root(nodes.sparkSession)
-    for step in range(2, steps + 1):
+    for step in count(2) if max_steps is None else range(2, max_steps + 1):
         frontier = (frontier.join(edges, frontier.ancestor == edges.child)
                     .select("node", F.col("parent").alias("ancestor"), F.lit(step).alias("distance")))
         if max_steps is None:
             frontier = frontier.checkpoint()
             if frontier.isEmpty():
                 break
+            if not frontier.where("node = ancestor").isEmpty():
+                raise CycleError("parent links form a circle")
         parts.append(frontier)
-    else:
-        if max_steps is None and not frontier.isEmpty():
-            raise CycleError(f"parent links still open after {limit} steps")
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
 
 
+def with_descendants(nodes: DataFrame, id_col: str = "project_id", parent_col: str = "parent_id") -> DataFrame:
+    """(node, member): each node with itself and all nodes below it, each once, also where parents form a circle.
+
+    Every step walks one level up from the pairs found last and keeps those not seen before.
+    """
+    edges = parent_edges(nodes, id_col, parent_col)
+    checkpoint_root(nodes.sparkSession)
+    found = fresh = nodes.select(F.col(id_col).alias("node"), F.col(id_col).alias("member")).distinct()
+    while not fresh.isEmpty():
+        above = fresh.join(edges, fresh.node == edges.child).select(F.col("parent").alias("node"), "member").distinct()
+        fresh = above.join(found, ["node", "member"], "left_anti").checkpoint()
+        found = found.unionByName(fresh)
+    return found
+
+
 def flatten_levels(nodes: DataFrame, levels: int = 4, max_steps: int = 6,
                    id_col: str = "project_id", parent_col: str = "parent_id") -> DataFrame:
     """Depth and ``levels`` level columns per node, padded with the nearest ancestor.

@@ -20,22 +20,20 @@ from quarry.functions.text import name_key
 # --- maintenance -----------------------------------------------------------------------------
 
 def upsert(target: DataFrame, source: DataFrame, keys: list[str], update_cols: list[str] | None = None) -> DataFrame:
-    """Rows of ``source`` replace target rows with the same keys (only ``update_cols`` change
-    when given, other columns keep the target's values); new keys are inserted."""
-    if update_cols is None:
-        kept = target.join(source.select(*keys).distinct(), keys, "left_anti")
-        return kept.unionByName(source.select(*target.columns))
-    s = source.select(*keys, *[F.col(c).alias(f"_s_{c}") for c in update_cols]).withColumn("_hit", F.lit(True))
+    """Merge ``source`` into ``target``: rows with the same keys take the source's values, new keys are inserted.
+
+    Only ``update_cols`` change when given, else every column the source has. A column that only the source has is
+    added; one that it lacks keeps the target's values. Keys must be unique on both sides.
+    """
+    taken = [c for c in (update_cols or source.columns) if c not in keys]
+    s = source.select(*keys, *[F.col(c).alias(f"_s_{c}") for c in taken], F.lit(True).alias("_hit"))
     j = target.join(s, keys, "full_outer")
-    cols = []
-    for c in target.columns:
-        if c in keys:
-            cols.append(F.col(c))
-        elif c in update_cols:
-            cols.append(F.when(F.col("_hit"), F.col(f"_s_{c}")).otherwise(F.col(c)).alias(c))
-        else:
-            cols.append(F.col(c))
-    return j.select(*cols)
+
+    def merged(c: str) -> Column:
+        old = F.col(c) if c in target.columns else F.lit(None)
+        return F.when(F.col("_hit"), F.col(f"_s_{c}")).otherwise(old).alias(c) if c in taken else F.col(c)
+
+    return j.select(*[merged(c) for c in [*target.columns, *[c for c in taken if c not in target.columns]]])
 
 
 def insert_missing(target: DataFrame, source: DataFrame, keys: list[str]) -> DataFrame:
@@ -140,10 +138,18 @@ def explode_map(df: DataFrame, col: str, key_name: str = "key", value_name: str
 
 # --- joins ---------------------------------------------------------------------------------------
 
-def star_join(fact: DataFrame, dims: list[tuple[DataFrame, list[str]]]) -> DataFrame:
-    """Left-join each dimension on its keys. Spark broadcasts a dimension only when its
-    measured size is under the broadcast threshold; larger ones are shuffled."""
-    return reduce(lambda acc, d: acc.join(d[0], d[1], "left"), dims, fact)
+def star_join(fact: DataFrame, roles: list[tuple[DataFrame, dict, dict]]) -> DataFrame:
+    """Add dimension columns to every fact row, NULL where a dimension has no match.
+
+    A role is (dimension, {fact column: dimension column}, {new column: dimension column}), so that one dimension can
+    serve in several roles. Keys must be unique in the dimension. Spark broadcasts a dimension only when its measured
+    size is under the threshold; larger ones are shuffled, and hot keys split.
+    """
+    for dim, on, take in roles:
+        keys = {f: f"_key_{i}" for i, f in enumerate(on)}
+        side = dim.select(*[F.col(on[f]).alias(k) for f, k in keys.items()], *[F.col(c).alias(n) for n, c in take.items()])
+        fact = fact.join(side, [fact[f] == side[k] for f, k in keys.items()], "left").drop(*keys.values())
+    return fact
 
 
 def bridge_join(left: DataFrame, bridge: DataFrame, right: DataFrame, left_keys: list[str], right_keys: list[str],
@@ -176,15 +182,6 @@ def remap_keys(df: DataFrame, lookup: DataFrame, col: str, old: str = "old", new
     return df.join(m, col, "left").withColumn(col, F.coalesce("_new", col)).drop("_new").select(*df.columns)
 
 
-def resolve_list_members(df: DataFrame, list_col: str, directory: DataFrame, key_col: str, id_col: str) -> DataFrame:
-    """A comma list of names or e-mails to the directory ids it names (unmatched items dropped),
-    one row per input row and resolved member."""
-    items = df.withColumn("_item", F.explode(F.filter(F.transform(F.split(list_col, ","), lambda x: F.lower(F.trim(x))),
-                                                      lambda x: x != "")))
-    d = directory.select(F.lower(F.trim(key_col)).alias("_item"), id_col)
-    return items.join(d, "_item").drop("_item")
-
-
 # --- unions, rankings, shares --------------------------------------------------------------------
 
 def union_aligned(frames: list[DataFrame]) -> DataFrame:
@@ -232,13 +229,8 @@ def dedup_normalized(df: DataFrame, keys: list[Column], order_by: list[str]) ->
 
 def distinct_dimension(df: DataFrame, cols: list[str], key: str = "key") -> DataFrame:
     """Distinct non-NULL combinations of ``cols`` with a stable hash key."""
-    d = df.select(*cols).dropna(how="all").distinct()
-    return d.withColumn(key, F.xxhash64(*[F.coalesce(F.col(c).cast("string"), F.lit("\u0000")) for c in cols]))
-
-
-def collapse_records(df: DataFrame, keys: list[str], fields: list[str], name: str = "records") -> DataFrame:
-    """Rows of each key gathered into one array of structs (for small, bounded groups only)."""
-    return df.groupBy(*keys).agg(F.collect_list(F.struct(*fields)).alias(name))
+    d = df.select(*cols).dropna().distinct()
+    return d.withColumn(key, F.xxhash64(*cols))
 
 
 def split_person_name(c: Column) -> dict:

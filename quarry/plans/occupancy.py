@@ -85,6 +85,16 @@ def cell_counts(spark: SparkSession, root: str, start: int = 202301, end: int =
     return period_report(occupancy(spark, root), spec)
 
 
+def range_report(spark: SparkSession, root: str, start: int = 202301, end: int = 202412,
+                 region: str | list[str] = ("Jinsel", "Dovrin", "Marisca"), category: str | list[str] = WILDCARD) -> DataFrame:
+    """Least, greatest and mean occupancy rate per month, region and category, for one region or several."""
+    spec = ReportSpec(fields={"region": region, "category": category}, lows=("occupancy_rate",),
+                      highs=("occupancy_rate",), means=("occupancy_rate",), start=start, end=end, dedup_key=CELL_KEY)
+    return period_report(occupancy(spark, root), spec).select(
+        "year", "month", "region", "category", "min_occupancy_rate", "max_occupancy_rate",
+        F.col("occupancy_rate").alias("mean_occupancy_rate"))
+
+
 def _dedup_cte() -> str:
     return "with o as (select distinct * from occupancy)"
 
@@ -127,6 +137,15 @@ where yyyymm between 202301 and 202312 and region is not null and category is no
 group by all
 """
 
+RANGE_REPORT_SQL = _dedup_cte() + """
+select cast(yyyymm // 100 as int) as year, cast(yyyymm % 100 as int) as month, region, category,
+       min(occupancy_rate) as min_occupancy_rate, max(occupancy_rate) as max_occupancy_rate,
+       avg(occupancy_rate) as mean_occupancy_rate
+from o
+where yyyymm between 202301 and 202412 and region in ('Jinsel', 'Dovrin', 'Marisca')
+group by all
+"""
+
 ANNUAL_REPORT_SQL = _dedup_cte() + """
 , m as (
   select cast(yyyymm // 100 as int) as year, cast(yyyymm % 100 as int) as month, region,

@@ -7,9 +7,12 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.functions.text import split_list
+from quarry.functions.text import name_key, split_list
 from quarry.operators.history import snapshot_on_month_end
-from quarry.operators.hierarchy import ancestors, flatten_levels
+from quarry.operators.hierarchy import ancestors, flatten_levels, with_descendants
+from quarry.operators.ledger import profit_and_loss
+from quarry.operators.reshape import explode_members
+from quarry.operators.tables import star_join
 from quarry.session import scratch_path
 from quarry.sources.tables import read_table
 
@@ -74,6 +77,61 @@ def project_access_list(spark: SparkSession, root: str, target: str | None = Non
     return spark.read.parquet(path)
 
 
+def with_own_code(df: DataFrame) -> DataFrame:
+    """Projects whose code no other project of ``df`` has; a placeholder code that several share names none of them."""
+    single = df.groupBy("code").agg(F.count(F.lit(1)).alias("n")).where("n = 1")
+    return df.join(single, "code", "left_semi")
+
+
+def hours_fact(timesheets: DataFrame, projects: DataFrame, payroll: DataFrame) -> DataFrame:
+    """Distinct timesheet rows with the booked and the rebilled project, both from the active ones, and the grade.
+
+    Of several grades in a month, the last in byte order counts."""
+    active = with_own_code(projects.where(~F.col("inactive")))
+    grades = (payroll.groupBy("company", "month_end", name_key("employee").alias("name_key"))
+              .agg(F.max("grade").alias("grade")))
+    rows = timesheets.distinct()
+    roles = [(active, {role: "code"}, {f"{role}_id": "project_id", f"{role}_name": "name", f"{role}_company": "company"})
+             for role in ("project", "rebill_project")]
+    pay = (grades, {"company": "company", "month_end": "month_end", "name_key": "name_key"}, {"grade": "grade"})
+    return star_join(rows.withColumn("name_key", name_key("employee")), [*roles, pay]).drop("name_key")
+
+
+def project_hours_fact(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """The fact table of booked hours, written to ``target`` or a fresh folder."""
+    path = target or scratch_path(spark, "project-hours")
+    hours_fact(read_table(spark, root, "timesheets"), projects(spark, root), read_table(spark, root, "payroll")) \
+        .write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def margins(df: DataFrame, results: DataFrame, timesheets: DataFrame) -> DataFrame:
+    """Ebitda and hours of each project, alone and with all projects below it.
+
+    Both are summed per code before they meet the project tree, so a busy project costs one row there."""
+    ebitda = results.groupBy(F.col("project").alias("code")).agg(F.sum("ebitda").alias("own_ebitda"))
+    hours = timesheets.distinct().groupBy(F.col("project").alias("code")).agg(F.sum("hours").alias("own_hours"))
+    sums = ["own_ebitda", "own_hours"]
+    own = with_own_code(df).select("project_id", "code").join(ebitda, "code", "left").join(hours, "code", "left")
+    own = df.select("project_id").join(own, "project_id", "left").select(
+        "project_id", *[F.coalesce(c, F.lit(0)).cast("decimal(18,2)").alias(c) for c in sums])
+    total = (with_descendants(df).join(own.withColumnRenamed("project_id", "member"), "member").groupBy(F.col("node").alias("project_id"))
+             .agg(*[F.sum(c).cast("decimal(18,2)").alias(c.replace("own", "total")) for c in sums]))
+    return own.join(total, "project_id")
+
+
+def project_margin(spark: SparkSession, root: str) -> DataFrame:
+    results = profit_and_loss(read_table(spark, root, "ledger"), read_table(spark, root, "accounts"), keep=("project",))
+    return margins(projects(spark, root), results, read_table(spark, root, "timesheets"))
+
+
+def project_owners(spark: SparkSession, root: str) -> DataFrame:
+    """One row per project and person on its owner list; a project without owners gives none."""
+    members = F.transform(split_list("owners"), lambda e: F.struct(e.alias("owner"), F.split_part(e, F.lit("@"), F.lit(2)).alias("domain")))
+    return explode_members(projects(spark, root).withColumn("members", members), ["project_id", "name", "company"], "members",
+                           ["owner", "domain"])
+
+
 def visible_ledger_lines(ledger: DataFrame, projects_df: DataFrame, principal: str,
                          administrators: list[str]) -> DataFrame:
     """Distinct ledger lines a principal may see: all for administrators, otherwise the lines
@@ -198,3 +256,36 @@ codes as (select distinct pr.code from a join o on o.project_id = a.anc join pro
           where o.principal = (select p from who))
 select distinct on (line_id) * from ledger where project in (select code from codes)
 """
+
+PROJECT_HOURS_FACT_SQL = """
+with p as (select code, any_value(project_id) as i, any_value(name) as n, any_value(company) as c
+           from projects where inactive = false group by code having count(*) = 1),
+k as (select company, month_end, {key} as k, max(grade) as grade from payroll group by all),
+t as (select distinct * from timesheets)
+select t.*, a.i as project_id, a.n as project_name, a.c as project_company, b.i as rebill_project_id,
+       b.n as rebill_project_name, b.c as rebill_project_company, k.grade
+from t left join p a on a.code = t.project left join p b on b.code = t.rebill_project
+left join k on k.company = t.company and k.month_end = t.month_end and k.k = {tkey}
+""".format(**{n: f"trim(regexp_replace(regexp_replace(strip_accents(lower(trim({c}))), '[^\\p{{L}}\\p{{N}} ]', '', 'g'), ' +', ' ', 'g'))"
+              for n, c in (("key", "employee"), ("tkey", "t.employee"))})
+
+PROJECT_OWNERS_SQL = """
+with p as (select project_id, name, company, unnest(string_split(owners, ',')) as s from projects where owners is not null)
+select project_id, name, company, lower(trim(s)) as owner, split_part(lower(trim(s)), '@', 2) as domain
+from p where trim(s) <> ''
+"""
+
+PROJECT_MARGIN_SQL = """
+with recursive u as (select code from projects group by code having count(*) = 1),
+l as (select distinct on (line_id) * from ledger),
+e as (select project, sum(case account_class when 'income' then amount when 'expenses' then amount when 'extraordinary' then amount
+                          when 'impairments' then -amount else 0 end) as v from l left join accounts using (account) group by project),
+h as (select project, sum(hours) as v from (select distinct * from timesheets) group by project),
+o as (select project_id, parent_id, coalesce(e.v, 0) as e, coalesce(h.v, 0) as h
+      from projects left join u using (code) left join e on e.project = u.code left join h on h.project = u.code),
+c as (select project_id as node, project_id as member from projects
+      union select o.parent_id, c.member from c join o on o.project_id = c.node join projects p on p.project_id = o.parent_id)
+select n.project_id, cast(n.e as decimal(18,2)) as own_ebitda, cast(n.h as decimal(18,2)) as own_hours,
+       cast(sum(m.e) as decimal(18,2)) as total_ebitda, cast(sum(m.h) as decimal(18,2)) as total_hours
+from o n join c on c.node = n.project_id join o m on m.project_id = c.member group by all
+"""
