@@ -7,7 +7,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from quarry.operators.changes import current_state
-from quarry.plans import trips as T
+from quarry.plans import landing, trips as T
 from quarry.plans import user_changes as U
 from quarry.sources.landing import USER_JSON_HINTS
 from quarry.sources.tables import read_table
@@ -85,3 +85,45 @@ def test_gold_from_feed_over_several_batches(spark, small):
     got = sorted(tuple(r) for r in ingest.read_table_if_exists(spark, gold).select(U.KEY, *U.VALUES).collect())
     want = current_state(changes.distinct(), U.KEY, U.ORDER, U.VALUES).withColumn("address", U.strip_quotes(F.col("address")))
     assert got == sorted(tuple(r) for r in want.select(U.KEY, *U.VALUES).collect())
+
+
+def _deliver(spark, src, number, rows, schema):
+    """One more file for a stream, made up by the test, later than those before."""
+    stage = tempfile.mkdtemp(prefix="stream-test-")
+    spark.createDataFrame(rows, schema).coalesce(1).write.mode("overwrite").parquet(stage)
+    part = next(f for f in os.listdir(stage) if f.endswith(".parquet"))
+    os.makedirs(src, exist_ok=True)
+    os.rename(os.path.join(stage, part), os.path.join(src, f"lines-{number}.parquet"))
+    os.utime(os.path.join(src, f"lines-{number}.parquet"), (1_700_000_000 + number * 60,) * 2)
+
+
+def test_csv_records_wait_for_their_header_and_repeats_count_once(spark, tmp_path):
+    src, bronze, ckpt = str(tmp_path / "src"), str(tmp_path / "bronze"), str(tmp_path / "ckpt")
+    header, row = "id,operation_date,name", '{},2024-01-01 00:00:00,"Ann ""A"", {}"'
+
+    def ingested():
+        ingest.ingest_cdc_csv(spark, src, bronze, ckpt, "/in/", glob="lines-*.parquet", files_per_batch=1)
+        return sorted((r["file_name"], r["line_no"], r["id"], r["name"]) for r in ingest.read_batches(spark, bronze).collect())
+
+    lines = "file_path string, line_no int, line string"
+    _deliver(spark, src, 0, [("/in/a", 2, row.format(1, "x")), ("/in/b", 1, header), ("/in/b", 2, row.format(2, "y"))], lines)
+    first = [("/in/b", 2, 2, 'Ann "A", y')]
+    assert ingested() == first
+    _deliver(spark, src, 1, [("/in/b", 2, row.format(2, "y")), ("/in/b", 3, row.format(3, "z"))], lines)
+    assert ingested() == first + [("/in/b", 3, 3, 'Ann "A", z')]
+    _deliver(spark, src, 2, [("/in/a", 1, header)], lines)
+    assert ingested() == [("/in/a", 2, 1, 'Ann "A", x')] + first + [("/in/b", 3, 3, 'Ann "A", z')]
+
+
+def test_deleting_the_last_key_empties_gold(spark, tmp_path):
+    feed, gold = str(tmp_path / "feed"), str(tmp_path / "gold")
+    for version, kind in enumerate(["insert", "delete"]):
+        spark.createDataFrame([(7, "n", kind, version)], "id long, name string, _change_type string, _version int") \
+            .write.parquet(f"{feed}/v={version}")
+        ingest.propagate_stream(spark, feed, gold, str(tmp_path / "ckpt"), "id", ["name"])
+        assert ingest.read_table_if_exists(spark, gold).count() == 1 - version
+
+
+def test_synced_tables_resume_from_their_store(spark, small, tmp_path):
+    first, again = (sorted(map(str, landing.sync_cdc_tables(spark, small, store=str(tmp_path / "store")).collect())) for _ in range(2))
+    assert first and first == again
