@@ -7,6 +7,8 @@ applying the same reload twice gives the same table.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,10 +22,14 @@ def write_partitioned(df: DataFrame, path: str, date_col: str) -> None:
     with_year_month(df, date_col).write.mode("overwrite").partitionBy("year", "month").parquet(path)
 
 
-def reload_months(reload: DataFrame, path: str, date_col: str) -> None:
-    """Overwrite only the (year, month) partitions the reload covers."""
+def reload_months(reload: DataFrame, path: str, date_col: str, month: dt.date | None = None) -> None:
+    """Overwrite only the (year, month) partitions the reload covers.
+
+    ``month`` names the month that is reloaded, so that a reload without rows leaves it empty."""
     (with_year_month(reload, date_col).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("year", "month").parquet(path))
+    if month is not None and reload.where(F.trunc(date_col, "month") == F.lit(month.replace(day=1))).isEmpty():
+        reload.where(F.lit(False)).write.mode("overwrite").parquet(f"{path}/year={month.year}/month={month.month}")
 
 
 def replace_tail(target: DataFrame, reload: DataFrame, date_col: str) -> DataFrame:

@@ -152,6 +152,12 @@ def star_join(fact: DataFrame, roles: list[tuple[DataFrame, dict, dict]]) -> Dat
     return fact
 
 
+def with_own_key(df: DataFrame, key: str) -> DataFrame:
+    """Rows whose ``key`` no other row has; a placeholder that several rows share names none of them."""
+    single = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where("_n = 1")
+    return df.join(single, key, "left_semi")
+
+
 def bridge_join(left: DataFrame, bridge: DataFrame, right: DataFrame, left_keys: list[str], right_keys: list[str],
                 where: Column | None = None) -> DataFrame:
     """Many-to-many join through a bridge table (left keys and right keys both on the bridge),

@@ -5,11 +5,11 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.operators import audit as A
-from quarry.session import scratch_path
+from quarry.session import path_exists, scratch_path
 from quarry.sources.tables import read_table
 from quarry.functions.dates import ntz
 
@@ -200,6 +200,36 @@ def alerts(all_runs: DataFrame, scores: DataFrame) -> DataFrame:
     return j.select("tenant", "rule", "run_id", "previous_run_id", new.alias("new_failure"))
 
 
+def score_changes(findings: DataFrame) -> DataFrame:
+    """Each finding of a completed run beside that of the tenant's completed run before it; others have none.
+
+    Runs are few per tenant, so they are put in order alone; findings meet their predecessor by a join."""
+    runs = findings.groupBy(*A.RUN_KEY).agg(F.max("check_time").alias("check_time"), F.max("run_completed").alias("run_completed"))
+    before = F.lag("run_id").over(Window.partitionBy("tenant").orderBy("check_time", "run_id"))
+    order = runs.where("run_completed").select(*A.RUN_KEY, before.alias("previous_run_id"))
+    previous = findings.select("tenant", F.col("run_id").alias("previous_run_id"), "rule", F.col("score").alias("previous_score"))
+    return (findings.join(order, A.RUN_KEY, "left").join(previous, ["tenant", "previous_run_id", "rule"], "left")
+            .select(*A.RUN_KEY, "check_time", "run_completed", "rule", "score", "previous_run_id", "previous_score",
+                    (F.col("score") - F.col("previous_score")).alias("score_change")))
+
+
+def append_findings(findings: DataFrame, history: str) -> None:
+    """Append the findings of runs that the table at ``history`` does not hold yet."""
+    spark = findings.sparkSession
+    if path_exists(spark, history):
+        findings = findings.join(spark.read.parquet(history).select(*A.RUN_KEY).distinct(), A.RUN_KEY, "left_anti")
+    findings.write.mode("append").parquet(history)
+
+
+def audit_run_findings_history(spark: SparkSession, root: str, history: str | None = None) -> DataFrame:
+    """Findings of all runs in one stored table, with each rule's change since the tenant's completed run before."""
+    history = history or scratch_path(spark, "findings-history")
+    all_runs, valid = _inputs(spark, root)
+    runs = all_runs.select(*A.RUN_KEY, "check_time", "run_completed")
+    append_findings(rule_scores(all_runs, valid).join(runs, A.RUN_KEY), history)
+    return score_changes(spark.read.parquet(history))
+
+
 def audit_alerts(spark: SparkSession, root: str, catalog: list[RuleInfo] | None = None,
                  outbox: str | None = None) -> DataFrame:
     """Failing rules of each tenant's latest completed run, flagged when new; the rows whose

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from quarry.functions.text import name_key
 from quarry.operators.calendar import calendar_dimension
 from quarry.operators.keys import append_new_members, ordered_index
+from quarry.session import checkpoint_root, path_exists
 from quarry.sources.tables import read_table
 
 # Account classes in reporting order; the position (1-based) is the first two sort-code digits.
@@ -34,7 +35,8 @@ def sort_codes(accounts: DataFrame) -> DataFrame:
         out = out.join(_level_rank(accounts, level), level, "left")
 
     def two(c):
-        return F.lpad(F.coalesce(c, F.lit(0)).cast("string"), 2, "0")
+        digits = F.lpad(F.coalesce(c, F.lit(0)).cast("string"), 2, "0")
+        return F.when(F.coalesce(c, F.lit(0)) < 100, digits).otherwise(F.raise_error(F.lit("a level has over 99 values")).cast("string"))
 
     code = F.concat(two(class_pos), two(F.col("account_group_rank")), two(F.col("heading_rank")),
                     two(F.col("subheading_rank")))
@@ -45,12 +47,34 @@ def account_sort_codes(spark: SparkSession, root: str) -> DataFrame:
     return sort_codes(read_table(spark, root, "accounts"))
 
 
+def name_years(ledger: DataFrame, column: str) -> DataFrame:
+    """Normalised names of ``column`` with the first posting year, one row per name."""
+    return (ledger.select(name_key(column).alias("name"), F.year("posting_date").alias("year"))
+            .where(F.col("name").isNotNull())
+            .groupBy("name").agg(F.min("year").alias("first_year")))
+
+
 def customer_keys(ledger: DataFrame) -> DataFrame:
-    """Normalised customer name and first posting year, one row per name."""
-    return (ledger.select(name_key("customer").alias("customer_name"),
-                          F.year("posting_date").alias("year"))
-            .where(F.col("customer_name").isNotNull())
-            .groupBy("customer_name").agg(F.min("year").alias("first_year")))
+    return name_years(ledger, "customer").withColumnRenamed("name", "customer_name")
+
+
+def stored_names(ledger: DataFrame, column: str, path: str) -> DataFrame:
+    """The dimension (key, name, first_year) stored at ``path``, after adding the names of ``column`` that it lacks.
+
+    New names are numbered after the stored ones, year by year in name order. Stored rows are never written again,
+    so a key once given stays.
+    """
+    spark, schema = ledger.sparkSession, "key bigint, name string, first_year int"
+    if not path_exists(spark, path):
+        spark.createDataFrame([], schema).write.parquet(path)
+    checkpoint_root(spark)
+    names = name_years(ledger, column)
+    fresh = names.join(spark.read.schema(schema).parquet(path), "name", "left_anti").checkpoint()
+    for year in sorted(r["first_year"] for r in fresh.select("first_year").distinct().collect()):
+        top = spark.read.schema(schema).parquet(path).agg(F.max("key")).first()[0] or 0
+        numbered = ordered_index(fresh.where(F.col("first_year") == year), ["name"], name="key", start=top + 1)
+        numbered.select("key", "name", "first_year").write.mode("append").parquet(path)
+    return spark.read.schema(schema).parquet(path)
 
 
 def build_customer_dimension(ledger: DataFrame, base_year: int, new_years: list[int]) -> DataFrame:

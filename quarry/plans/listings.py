@@ -13,7 +13,8 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import BinaryClassificationEvaluator, RegressionEvaluator
-from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
+from pyspark.ml.feature import (OneHotEncoder, SQLTransformer, StringIndexer, StringIndexerModel,
+                                VectorAssembler)
 from pyspark.ml.regression import (DecisionTreeRegressor, GBTRegressor, LinearRegression,
                                    RandomForestRegressor)
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
@@ -23,6 +24,7 @@ from pyspark.sql import functions as F
 from quarry.functions.numbers import parse_amount
 from quarry.operators.metrics import regression_metrics
 from quarry.operators import stats
+from quarry.operators.tables import upsert
 from quarry.session import checkpoint_root, path_exists, scratch_path
 from quarry.sources.tables import read_table, stream_path
 
@@ -113,12 +115,18 @@ def feature_stages(one_hot: bool) -> tuple[list, list[str]]:
     flags = [f"{c}_na" for c in IMPUTED]
     if one_hot:
         enc = OneHotEncoder(inputCols=[f"{c}_idx" for c in STRING_COLUMNS],
-                            outputCols=[f"{c}_vec" for c in STRING_COLUMNS], handleInvalid="keep", dropLast=True)
+                            outputCols=[f"{c}_vec" for c in STRING_COLUMNS], dropLast=True)
         cols = NUMERIC + flags + [f"{c}_vec" for c in STRING_COLUMNS]
         return idx + [enc], cols
     return idx, NUMERIC + flags + [f"{c}_idx" for c in STRING_COLUMNS]
 
 
+def tree_bins(df: DataFrame) -> int:
+    """Bins that the tree learners need: one for each category of the widest column, and one for unseen values."""
+    widths = df.agg(*[F.count_distinct(c) for c in STRING_COLUMNS]).first()
+    return max(64, max(widths) + 2)
+
+
 def price_pipeline(learner, one_hot: bool, label: str = "price") -> Pipeline:
     stages, cols = feature_stages(one_hot)
     learner = learner.setFeaturesCol("features").setLabelCol(label)
@@ -134,6 +142,8 @@ def _predictions(model: PipelineModel, test: DataFrame, log: bool = False) -> Da
 def _fit_predict(spark, root, learner, one_hot: bool, log: bool = False, name: str = "model"):
     clean = _clean(spark, root)
     train, test = clean.where(~is_test()), clean.where(is_test())
+    if not one_hot:
+        learner = learner.setMaxBins(tree_bins(train))
     if log:
         train = train.withColumn("log_price", F.log("price"))
     model = price_pipeline(learner, one_hot, "log_price" if log else "price").fit(train)
@@ -165,13 +175,37 @@ def listing_price_linear(spark: SparkSession, root: str) -> DataFrame:
     return _predictions(model, _clean(spark, root).where(is_test()))
 
 
+def coefficients(model: PipelineModel) -> list[tuple[str, str | None, float]]:
+    """(feature, category, coefficient) of a linear model: the intercept, each number and each category of a text column.
+    A missing or unseen category is the baseline."""
+    labels = {s.getInputCol(): s.labels for s in model.stages if isinstance(s, StringIndexerModel)}
+    linear = model.stages[-1]
+    rows, at = [("(intercept)", None, float(linear.intercept))], 0
+    for name in next(s for s in model.stages if isinstance(s, VectorAssembler)).getInputCols():
+        column = name.removesuffix("_vec")
+        if column in labels:
+            rows += [(column, v, float(linear.coefficients[at + i])) for i, v in enumerate(labels[column])]
+            at += len(labels[column])
+        else:
+            rows.append((name, None, float(linear.coefficients[at])))
+            at += 1
+    if at != len(linear.coefficients):
+        raise ValueError(f"{len(linear.coefficients)} coefficients for {at} features")
+    return rows
+
+
+def listing_price_linear_coefficients(spark: SparkSession, root: str) -> DataFrame:
+    """Intercept and coefficients of the saved linear price model, by column and category."""
+    return spark.createDataFrame(coefficients(linear_model(spark, root)[0]), "feature string, category string, coefficient double")
+
+
 def listing_price_log_linear(spark: SparkSession, root: str) -> DataFrame:
     return _fit_predict(spark, root, LinearRegression(regParam=0.01, elasticNetParam=0.0), True, log=True,
                         name="log-linear")[1]
 
 
 def listing_price_tree(spark: SparkSession, root: str) -> DataFrame:
-    model, preds, path = _fit_predict(spark, root, DecisionTreeRegressor(maxDepth=6, maxBins=64, seed=42), False,
+    model, preds, path = _fit_predict(spark, root, DecisionTreeRegressor(maxDepth=6, seed=42), False,
                                       name="tree")
     _, cols = feature_stages(False)
     imp = model.stages[-1].featureImportances.toArray()
@@ -183,12 +217,12 @@ def listing_price_tree(spark: SparkSession, root: str) -> DataFrame:
 
 
 def listing_price_forest(spark: SparkSession, root: str) -> DataFrame:
-    return _fit_predict(spark, root, RandomForestRegressor(numTrees=30, maxDepth=8, maxBins=64, seed=42), False,
+    return _fit_predict(spark, root, RandomForestRegressor(numTrees=30, maxDepth=8, seed=42), False,
                         name="forest")[1]
 
 
 def listing_price_boosted(spark: SparkSession, root: str) -> DataFrame:
-    return _fit_predict(spark, root, GBTRegressor(maxIter=30, maxDepth=5, maxBins=64, seed=42), False,
+    return _fit_predict(spark, root, GBTRegressor(maxIter=30, maxDepth=5, seed=42), False,
                         name="boosted")[1]
 
 
@@ -199,7 +233,7 @@ def listing_grid_search(spark: SparkSession, root: str) -> DataFrame:
     The forests fit log price and predict its exponential, so the few absurd prices of the feed
     do not decide the tree splits."""
     train = _clean(spark, root).where(~is_test()).withColumn("log_price", F.log("price"))
-    rf = RandomForestRegressor(seed=42, maxBins=64, predictionCol="log_prediction")
+    rf = RandomForestRegressor(seed=42, maxBins=tree_bins(train), predictionCol="log_prediction")
     stages, cols = feature_stages(False)
     pipe = Pipeline(stages=stages + [VectorAssembler(inputCols=cols, outputCol="features"),
                                      rf.setFeaturesCol("features").setLabelCol("log_price"),
@@ -226,14 +260,14 @@ def _draw_trial(rng: random.Random) -> tuple[str, dict]:
     return kind, {"maxDepth": rng.choice([3, 5]), "maxIter": rng.choice([10, 20, 30])}
 
 
-def _learner(kind: str, params: dict):
+def _learner(kind: str, params: dict, bins: int):
     if kind == "linear":
         return LinearRegression(**params)
     if kind == "tree":
-        return DecisionTreeRegressor(maxBins=64, seed=42, **params)
+        return DecisionTreeRegressor(maxBins=bins, seed=42, **params)
     if kind == "forest":
-        return RandomForestRegressor(maxBins=64, seed=42, **params)
-    return GBTRegressor(maxBins=64, seed=42, **params)
+        return RandomForestRegressor(maxBins=bins, seed=42, **params)
+    return GBTRegressor(maxBins=bins, seed=42, **params)
 
 
 def listing_model_selection(spark: SparkSession, root: str, trials: int = 8, seed: int = 42) -> DataFrame:
@@ -242,17 +276,17 @@ def listing_model_selection(spark: SparkSession, root: str, trials: int = 8, see
     train = _clean(spark, root).where(~is_test())
     fit, val = train.randomSplit([0.8, 0.2], seed=seed)
     fit, val = fit.cache(), val.cache()
-    rng = random.Random(seed)
+    rng, bins = random.Random(seed), tree_bins(train)
     ev = RegressionEvaluator(labelCol="price", metricName="rmse")
     board = []
     for t in range(1, trials + 1):
         kind, params = _draw_trial(rng)
-        model = price_pipeline(_learner(kind, params), kind == "linear").fit(fit)
+        model = price_pipeline(_learner(kind, params, bins), kind == "linear").fit(fit)
         board.append((t, kind, json.dumps(params, sort_keys=True), float(ev.evaluate(model.transform(val)))))
     order = sorted(board, key=lambda r: (r[3], r[0]))
     ranks = {r[0]: i + 1 for i, r in enumerate(order)}
     win = order[0]
-    best = price_pipeline(_learner(win[1], json.loads(win[2])), win[1] == "linear").fit(train)
+    best = price_pipeline(_learner(win[1], json.loads(win[2]), bins), win[1] == "linear").fit(train)
     best.write().overwrite().save(scratch_path(spark, "listing-selection-best"))
     return spark.createDataFrame([r + (ranks[r[0]],) for r in board],
                                  "trial int, model string, params string, val_rmse double, rank int")
@@ -455,8 +489,29 @@ def listing_stream_scoring(spark: SparkSession, root: str, files_per_batch: int
     return spark.read.parquet(sink).select("listing_id", "snapshot_date", "prediction")
 
 
+def listing_feature_upsert(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    """A feature table made from the first scrape, into which the second is merged with a column of its own.
+
+    Each merge reads the stored version and writes the next one under ``table``."""
+    table = table or scratch_path(spark, "listing-features")
+    rows = with_price(listings(spark, root)).dropDuplicates(["listing_id", "snapshot_date"])
+    first = rows.where(F.col("snapshot_date") == F.lit(EARLY)).select("listing_id", "room_type", "price", "accommodates")
+    second = rows.where(F.col("snapshot_date") == F.lit(LATE)).select("listing_id", "room_type", "price", "review_scores_rating")
+    first.write.mode("overwrite").parquet(f"{table}/v=0")
+    upsert(spark.read.parquet(f"{table}/v=0"), second, ["listing_id"]).write.mode("overwrite").parquet(f"{table}/v=1")
+    return spark.read.parquet(f"{table}/v=1")
+
+
 _PRICE = "try_cast(regexp_replace(price, '[$, ]', '', 'g') as double)"
 
+LISTING_FEATURE_UPSERT_SQL = f"""
+with l as (select distinct on (listing_id, snapshot_date) *, {_PRICE} as p from listings),
+a as (select * from l where snapshot_date = date '2024-03-15'), b as (select * from l where snapshot_date = date '2024-09-15')
+select coalesce(a.listing_id, b.listing_id) as listing_id, case when b.listing_id is null then a.room_type else b.room_type end as room_type,
+  case when b.listing_id is null then a.p else b.p end as price, a.accommodates, b.review_scores_rating
+from a full join b on a.listing_id = b.listing_id
+"""
+
 LISTING_VALUE_COUNTS_SQL = """
 select room_type, count(*) as n from listings group by room_type order by n desc, room_type
 """

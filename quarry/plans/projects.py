@@ -12,7 +12,7 @@ from quarry.operators.history import snapshot_on_month_end
 from quarry.operators.hierarchy import ancestors, flatten_levels, with_descendants
 from quarry.operators.ledger import profit_and_loss
 from quarry.operators.reshape import explode_members
-from quarry.operators.tables import star_join
+from quarry.operators.tables import star_join, with_own_key
 from quarry.session import scratch_path
 from quarry.sources.tables import read_table
 
@@ -77,17 +77,11 @@ def project_access_list(spark: SparkSession, root: str, target: str | None = Non
     return spark.read.parquet(path)
 
 
-def with_own_code(df: DataFrame) -> DataFrame:
-    """Projects whose code no other project of ``df`` has; a placeholder code that several share names none of them."""
-    single = df.groupBy("code").agg(F.count(F.lit(1)).alias("n")).where("n = 1")
-    return df.join(single, "code", "left_semi")
-
-
 def hours_fact(timesheets: DataFrame, projects: DataFrame, payroll: DataFrame) -> DataFrame:
     """Distinct timesheet rows with the booked and the rebilled project, both from the active ones, and the grade.
 
     Of several grades in a month, the last in byte order counts."""
-    active = with_own_code(projects.where(~F.col("inactive")))
+    active = with_own_key(projects.where(~F.col("inactive")), "code")
     grades = (payroll.groupBy("company", "month_end", name_key("employee").alias("name_key"))
               .agg(F.max("grade").alias("grade")))
     rows = timesheets.distinct()
@@ -112,7 +106,7 @@ def margins(df: DataFrame, results: DataFrame, timesheets: DataFrame) -> DataFra
     ebitda = results.groupBy(F.col("project").alias("code")).agg(F.sum("ebitda").alias("own_ebitda"))
     hours = timesheets.distinct().groupBy(F.col("project").alias("code")).agg(F.sum("hours").alias("own_hours"))
     sums = ["own_ebitda", "own_hours"]
-    own = with_own_code(df).select("project_id", "code").join(ebitda, "code", "left").join(hours, "code", "left")
+    own = with_own_key(df, "code").select("project_id", "code").join(ebitda, "code", "left").join(hours, "code", "left")
     own = df.select("project_id").join(own, "project_id", "left").select(
         "project_id", *[F.coalesce(c, F.lit(0)).cast("decimal(18,2)").alias(c) for c in sums])
     total = (with_descendants(df).join(own.withColumnRenamed("project_id", "member"), "member").groupBy(F.col("node").alias("project_id"))

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 import time
+from itertools import count
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -34,14 +35,14 @@ def fetch_with_retry(fetch, key, page, retries: int = 3, backoff: float = 0.5, s
 
 
 def read_paged(requests: DataFrame, key_col: str, fetch, retries: int = 3, backoff: float = 0.5,
-               max_pages: int = 10000, sleep=time.sleep) -> DataFrame:
+               sleep=time.sleep) -> DataFrame:
     """For each request row fetch pages 1, 2, ... until a page comes back empty; every record
     (a JSON-serialisable dict) becomes a row (key, page, record JSON text)."""
     def run(batches):
         for pdf in batches:
             out = []
             for key in pdf[key_col]:
-                for page in range(1, max_pages + 1):
+                for page in count(1):
                     records = fetch_with_retry(fetch, key, page, retries, backoff, sleep)
                     if not records:
                         break

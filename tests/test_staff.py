@@ -71,3 +71,18 @@ def test_deep_tree_has_no_limit_of_levels(spark):
 def test_exact_ratio_rounds_once(spark, amount, part, whole, expected):
     row = spark.range(1).select(exact_ratio(*[F.lit(Decimal(v)) for v in (amount, part, whole)]).alias("r")).first()
     assert row["r"] == (Decimal(expected) if expected else None)
+
+
+def test_survey_years_add_up(spark, medium):
+    groups = {}
+    for s in read_table(spark, medium, "surveys").collect():
+        g = groups.setdefault((s["survey_group"], s["year"]), {"responders": 0, "participants": 0, "pay": 0})
+        enps = _read(s["metrics"] or "").get("enps") or {}
+        for k in ("responders", "participants"):
+            g[k] += enps.get(k) or 0
+        g["pay"] += sum(m["positive"] or 0 for m in s["messages"] or [] if m["metric"] == "pay")
+    rows = staff.survey_metrics(spark, medium).collect()
+    assert len(rows) == len(groups)
+    for r in rows:
+        g = groups[r["survey_group"], r["year"]]
+        assert r["response_rate"] == pytest.approx(g["responders"] / g["participants"]) and r["pay_positive"] == g["pay"]
