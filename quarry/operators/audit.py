@@ -1,119 +1,93 @@
 """Rule-based audit of configuration inventories.
 
-Inventory payloads are JSON objects, one per resource, tagged with a kind. Each kind is read
-through a declared schema (a missing field is NULL, a payload that is not a JSON object is
-ignored), and every rule is a grouped aggregate per (tenant, run_id) over those rows, joined to
-the full list of runs so a run without matching rows is still judged. A finding is
-(tenant, run_id, rule, score, details) with score 1 for a failure.
+An inventory holds one JSON object per resource, tagged with a kind. Rules rest on facts: the resources of a kind that
+meet a predicate, counted by distinct id. :func:`run_facts` gathers all facts of all runs in one pass over the inventory, so
+any number of rules costs one scan, and a run without matching resources is still judged. A finding is
+(rule, score, details) with score 1 for a failure.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 RUN_KEY = ["tenant", "run_id"]
 
-# Declared payload fields per inventory kind: (field, type).
-KIND_FIELDS = {
-    "cluster": [("cluster_id", "string"), ("spark_version", "string"), ("last_restarted_time", "bigint"),
-                ("ssh_public_keys", "array<string>"), ("data_security_mode", "string")],
-    "token": [("token_id", "string"), ("expiry_time", "bigint"), ("creation_time", "bigint")],
-    "admin": [("user_name", "string"), ("active", "boolean")],
-    "setting": [("name", "string"), ("value", "string")],
-    "secret_scope": [("name", "string")],
-    "metastore": [("metastore_id", "string")],
-    "job": [("job_id", "bigint")],
-    "job_run": [("run_id", "bigint"), ("job_id", "bigint")],
-}
 
+def field(name: str, type_: str = "string") -> str:
+    """SQL expression of a payload field; NULL where it is missing or of another type."""
+    return f"try_variant_get(_v, '$.{name}', '{type_}')"
 
-def valid_inventory(inventory: DataFrame) -> DataFrame:
-    """Distinct rows whose payload is a JSON object, with the payload parsed once."""
-    v = F.try_parse_json(F.col("payload"))
-    rows = inventory.distinct().select("tenant", "run_id", "check_time", "run_completed", "kind", v.alias("_v"))
-    return rows.where(F.coalesce(F.schema_of_variant("_v").startswith("OBJECT"), F.lit(False)))
-
-
-def resources(valid: DataFrame, kind: str) -> DataFrame:
-    """Rows of one kind with its declared fields (prefixed ``f_``)."""
-    cols = [F.try_variant_get("_v", f"$.{name}", typ).alias(f"f_{name}") for name, typ in KIND_FIELDS[kind]]
-    return valid.where(F.col("kind") == kind).select("tenant", "run_id", "check_time", *cols)
-
-
-def runs(inventory: DataFrame) -> DataFrame:
-    """One row per (tenant, run_id) present, with its check time and completion flag."""
-    return inventory.groupBy(*RUN_KEY).agg(F.max("check_time").alias("check_time"),
-                                           F.max(F.col("run_completed").cast("int")).cast("boolean").alias("run_completed"))
 
+@dataclass(frozen=True)
+class Fact:
+    """Resources of ``kind`` that meet ``predicate``, counted by distinct ``ident`` and, if ``listed``, named.
 
-def epoch_millis_date(c: Column) -> Column:
-    """UTC calendar date of epoch milliseconds, independent of the session time zone."""
-    return F.date_from_unix_date(F.floor(c / F.lit(86_400_000)).cast("int"))
+    Both are SQL expressions over the payload ``_v`` (VARIANT) and the run's ``check_time``. The default ``ident`` is the same
+    for all resources, so the count tells whether there are any."""
+    name: str
+    kind: str
+    predicate: str = "true"
+    ident: str = "'1'"
+    listed: bool = False
 
 
-def offender_rule(all_runs: DataFrame, rows: DataFrame, offending: Column, id_col: str) -> DataFrame:
-    """(tenant, run_id, score, offenders): sorted distinct ids of offending rows per run."""
-    off = (rows.where(offending).groupBy(*RUN_KEY)
-           .agg(F.sort_array(F.collect_set(F.col(id_col))).alias("offenders")))
-    j = all_runs.select(*RUN_KEY).join(off, RUN_KEY, "left")
-    offenders = F.coalesce(F.col("offenders"), F.array().cast("array<string>"))
-    return j.select(*RUN_KEY, (F.size(offenders) > 0).cast("int").alias("score"), offenders.alias("offenders"))
+def run_facts(inventory: DataFrame, facts: list[Fact]) -> DataFrame:
+    """One row per (tenant, run_id) with ``check_time``, ``run_completed`` and the map ``facts`` of counts and sorted ids.
 
+    Repeated rows count once, and payloads that are no JSON objects bear out no fact. Rows meet by resource id first, so the
+    resources of a large run are spread over tasks until only counts and listed ids are left."""
+    hit = "struct<fact:string,id:string>"
+    hits = F.array().cast(f"array<{hit}>")
+    for kind in sorted({f.kind for f in facts}):
+        of_kind = [F.when(F.expr(f.predicate), F.struct(F.lit(f.name).alias("fact"), F.expr(f.ident).alias("id")))
+                   for f in facts if f.kind == kind]
+        hits = F.when(F.col("kind") == kind, F.array(*of_kind)).otherwise(hits)
+    is_object = F.coalesce(F.schema_of_variant("_v").startswith("OBJECT"), F.lit(False))
+    run = [F.max("check_time").alias("check_time"), F.max("run_completed").alias("run_completed")]
+    listed = [f.name for f in facts if f.listed]
+    rows = inventory.select(*RUN_KEY, "check_time", "run_completed", "kind", F.try_parse_json("payload").alias("_v"))
+    return (rows.select(*RUN_KEY, "check_time", "run_completed",
+                        F.explode_outer(F.filter(F.when(is_object, hits), lambda h: h.isNotNull())).alias("_h"))
+            .groupBy(*RUN_KEY, F.col("_h.fact").alias("fact"), F.col("_h.id").alias("id")).agg(*run)
+            .groupBy(*RUN_KEY, "fact").agg(
+                *run, F.count("id").alias("n"),
+                F.sort_array(F.collect_list(F.when(F.col("fact").isin(*listed), F.col("id")))).alias("ids"))
+            .groupBy(*RUN_KEY).agg(
+                *run, F.map_from_entries(F.collect_list(
+                    F.when(F.col("fact").isNotNull(), F.struct("fact", F.struct("n", "ids"))))).alias("facts")))
 
-def ssh_keys(all_runs, valid):
-    c = resources(valid, "cluster")
-    return offender_rule(all_runs, c, F.coalesce(F.size("f_ssh_public_keys") > 0, F.lit(False)), "f_cluster_id")
 
+def count_of(fact: str) -> Column:
+    """Distinct ids behind a fact of :func:`run_facts`."""
+    return F.coalesce(F.try_element_at("facts", F.lit(fact))["n"], F.lit(0)).cast("bigint")
 
-def stale_clusters(all_runs, valid, limit_days: int = 30):
-    c = resources(valid, "cluster")
-    t = F.col("f_last_restarted_time")
-    never = t.isNull() | (t == -1)
-    stale = never | (F.datediff(F.to_date("check_time"), epoch_millis_date(t)) > limit_days)
-    return offender_rule(all_runs, c, stale, "f_cluster_id")
 
+def ids_of(fact: str) -> Column:
+    """Sorted ids behind a listed fact of :func:`run_facts`."""
+    return F.coalesce(F.try_element_at("facts", F.lit(fact))["ids"], F.array().cast("array<string>"))
 
-def unsupported_runtime(all_runs, valid, supported: list[str]):
-    c = resources(valid, "cluster")
-    bad = F.col("f_spark_version").isNull() | ~F.col("f_spark_version").isin(*supported)
-    return offender_rule(all_runs, c, bad, "f_cluster_id")
 
+def finding(rule: str, failed: Column, **details: Column) -> Column:
+    """Struct (rule, score, details) of one rule."""
+    entries = [x for name, value in details.items() for x in (F.lit(name), value.cast("string"))]
+    return F.struct(F.lit(rule).alias("rule"), failed.cast("int").alias("score"),
+                    F.create_map(*entries).cast("map<string,string>").alias("details"))
 
-def required_controls(all_runs, valid):
-    meta = resources(valid, "metastore").groupBy(*RUN_KEY).agg(F.lit(1).alias("has_meta"))
-    s = resources(valid, "setting")
-    ip = (s.where((F.col("f_name") == "enableIpAccessLists") & (F.lower("f_value") == "true"))
-          .groupBy(*RUN_KEY).agg(F.lit(1).alias("has_ip")))
-    j = all_runs.select(*RUN_KEY).join(meta, RUN_KEY, "left").join(ip, RUN_KEY, "left")
-    return j.select(*RUN_KEY, F.inline(F.array(
-        F.struct(F.lit("metastore_assigned").alias("rule"), F.when(F.col("has_meta").isNull(), 1).otherwise(0).alias("score")),
-        F.struct(F.lit("ip_access_lists").alias("rule"), F.when(F.col("has_ip").isNull(), 1).otherwise(0).alias("score")))))
 
+def epoch_millis_date(c: str) -> str:
+    """SQL expression of the UTC calendar date of epoch milliseconds, independent of the session time zone."""
+    return f"date_from_unix_date(cast(floor({c} / 86400000) as int))"
 
-def admin_count(all_runs, valid, limit: int = 5):
-    a = resources(valid, "admin").where(F.coalesce(F.col("f_active"), F.lit(True)))
-    n = a.groupBy(*RUN_KEY).agg(F.countDistinct("f_user_name").alias("admin_count"))
-    j = all_runs.select(*RUN_KEY).join(n, RUN_KEY, "left")
-    cnt = F.coalesce(F.col("admin_count"), F.lit(0)).cast("bigint")
-    return j.select(*RUN_KEY, cnt.alias("admin_count"), (cnt > limit).cast("int").alias("score"))
 
+def latest_completed(runs: DataFrame, number: int = 1) -> DataFrame:
+    """The last ``number`` completed runs of each tenant by (check_time, run_id), ranked from 1 in ``age``.
 
-def token_expiry(all_runs, valid, window_days: int = 7):
-    t = resources(valid, "token")
-    e = F.col("f_expiry_time")
-    never = e.isNull() | (e == -1)
-    days = F.datediff(epoch_millis_date(e), F.to_date("check_time"))
-    soon = ~never & days.between(0, window_days)
-    n = t.groupBy(*RUN_KEY).agg(F.countDistinct(F.when(never, F.col("f_token_id"))).alias("n_no_expiry"),
-                                F.countDistinct(F.when(soon, F.col("f_token_id"))).alias("n_expiring"))
-    j = all_runs.select(*RUN_KEY).join(n, RUN_KEY, "left")
-    a = F.coalesce("n_no_expiry", F.lit(0)).cast("bigint")
-    b = F.coalesce("n_expiring", F.lit(0)).cast("bigint")
-    return j.select(*RUN_KEY, a.alias("n_no_expiry"), b.alias("n_expiring"),
-                    (a > 0).cast("int").alias("score_no_expiry"), (b > 0).cast("int").alias("score_expiring"))
+    ``runs`` has one row a run, so the rows ordered together are as many as a tenant has runs."""
+    newest = Window.partitionBy("tenant").orderBy(F.desc("check_time"), F.desc("run_id"))
+    return runs.where("run_completed").withColumn("age", F.row_number().over(newest)).where(F.col("age") <= number)
 
 
 @dataclass(frozen=True)
@@ -140,43 +114,28 @@ def _policy_score(kind: str, v: Column) -> Column:
     return F.when(passed, 0).otherwise(1)
 
 
-def settings_policy(all_runs, valid, policies: list[SettingPolicy]):
-    """Each policy name judged on the run's setting value (lower-cased; greatest of repeats;
-    NULL when the run does not list it)."""
-    s = resources(valid, "setting").groupBy(*RUN_KEY, F.col("f_name").alias("setting")) \
-        .agg(F.max(F.lower("f_value")).alias("value"))
-    wanted = all_runs.select(*RUN_KEY, F.explode(F.array(*[
-        F.struct(F.lit(p.name).alias("setting"), F.lit(p.kind).alias("kind")) for p in policies])).alias("_p"))
-    wanted = wanted.select(*RUN_KEY, "_p.setting", "_p.kind")
-    j = wanted.join(s, RUN_KEY + ["setting"], "left")
-    score = F.lit(None).cast("int")
-    for kind in {p.kind for p in policies}:
-        score = F.when(F.col("kind") == kind, _policy_score(kind, F.col("value"))).otherwise(score)
-    return j.select(*RUN_KEY, "setting", "value", score.cast("int").alias("score"))
-
-
-def latest_completed(all_runs: DataFrame, rank: int = 1) -> DataFrame:
-    """The completed run per tenant at position ``rank`` by (check_time, run_id) descending,
-    as a grouped max over a struct (rank 1) or the max below it (rank 2)."""
-    done = all_runs.where(F.col("run_completed"))
-    order = F.struct("check_time", "run_id")
-    top = done.groupBy("tenant").agg(F.max(order).alias("_o"))
-    if rank == 1:
-        return top.select("tenant", F.col("_o.run_id").alias("run_id"), F.col("_o.check_time").alias("check_time"))
-    below = done.join(top, "tenant").where(order < F.col("_o"))
-    second = below.groupBy("tenant").agg(F.max(order).alias("_o2"))
-    return second.select("tenant", F.col("_o2.run_id").alias("run_id"), F.col("_o2.check_time").alias("check_time"))
+def policy_fact(policy: SettingPolicy) -> Fact:
+    """The lower-cased values that a run lists for the policy's setting."""
+    return Fact(policy.name, "setting", f"{field('name')} = '{policy.name}'", f"lower({field('value')})", listed=True)
+
+
+def policy_value(policy: SettingPolicy) -> Column:
+    """The setting's value: the greatest if a run lists several, NULL if it lists none."""
+    return F.array_max(ids_of(policy.name))
+
+
+def policy_score(policy: SettingPolicy) -> Column:
+    return _policy_score(policy.kind, policy_value(policy))
 
 
 @dataclass(frozen=True)
 class ResourceRule:
     """A rule stated as data over one inventory kind.
 
-    ``predicate`` is a SQL expression over the parsed payload ``_v`` (VARIANT) and the run's
-    ``check_time``. ``check`` says how matching rows are judged:
-    ``forbidden`` fails when any row matches (offenders listed by ``id_path``), ``required``
-    fails when no row matches, ``count_above`` fails when more than ``limit`` distinct ids match,
-    ``count_at_least_passes`` fails when fewer than ``limit`` match.
+    ``predicate`` is a SQL expression as in :class:`Fact`. ``check`` says how matching resources are judged:
+    ``forbidden`` fails when any matches (offenders listed by ``id_path``), ``required`` fails when none matches,
+    ``count_above`` fails when more than ``limit`` distinct ids match, ``count_at_least_passes`` fails when fewer than
+    ``limit`` match.
     """
     rule: str
     kind: str
@@ -185,40 +144,11 @@ class ResourceRule:
     id_path: str | None = None
     limit: int = 0
 
+    def fact(self) -> Fact:
+        return Fact(self.rule, self.kind, self.predicate, field(self.id_path) if self.id_path else "'1'", bool(self.id_path))
 
-def evaluate_rules(all_runs: DataFrame, valid: DataFrame, rules: list[ResourceRule]) -> DataFrame:
-    """(tenant, run_id, rule, score, details) for every run and rule, one grouped pass per kind."""
-    out = None
-    for kind in sorted({r.kind for r in rules}):
-        rows = valid.where(F.col("kind") == kind)
-        kind_rules = [r for r in rules if r.kind == kind]
-        aggs = []
-        for i, r in enumerate(kind_rules):
-            hit = F.coalesce(F.expr(r.predicate), F.lit(False))
-            ident = (F.try_variant_get("_v", f"$.{r.id_path}", "string") if r.id_path
-                     else F.lit("1"))
-            aggs.append(F.count_distinct(F.when(hit, ident)).alias(f"n{i}"))
-            aggs.append(F.sort_array(F.collect_set(F.when(hit, ident))).alias(f"o{i}") if r.id_path
-                        else F.lit(None).cast("array<string>").alias(f"o{i}"))
-        agg = rows.groupBy(*RUN_KEY).agg(*aggs)
-        j = all_runs.select(*RUN_KEY).join(agg, RUN_KEY, "left")
-        structs = []
-        for i, r in enumerate(kind_rules):
-            n = F.coalesce(F.col(f"n{i}"), F.lit(0))
-            if r.check == "forbidden":
-                score = (n > 0)
-            elif r.check == "required":
-                score = (n == 0)
-            elif r.check == "count_above":
-                score = (n > r.limit)
-            elif r.check == "count_at_least_passes":
-                score = (n < r.limit)
-            else:
-                raise ValueError(r.check)
-            offenders = F.coalesce(F.col(f"o{i}"), F.array().cast("array<string>"))
-            structs.append(F.struct(F.lit(r.rule).alias("rule"), score.cast("int").alias("score"),
-                                    F.create_map(F.lit("count"), n.cast("string"), F.lit("offenders"),
-                                                 F.array_join(offenders, ",")).alias("details")))
-        part = j.select(*RUN_KEY, F.inline(F.array(*structs)))
-        out = part if out is None else out.unionByName(part)
-    return out
+    def finding(self) -> Column:
+        n = count_of(self.rule)
+        failed = {"forbidden": n > 0, "required": n == 0, "count_above": n > self.limit,
+                  "count_at_least_passes": n < self.limit}[self.check]
+        return finding(self.rule, failed, count=n, offenders=F.array_join(ids_of(self.rule), ","))

@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.operators import audit as A
@@ -89,92 +89,123 @@ def default_catalog() -> list[RuleInfo]:
     return [RuleInfo(r, s, t) for r, s, t in base]
 
 
-def _inputs(spark: SparkSession, root: str):
-    inv = read_table(spark, root, "inventory")
-    return A.runs(inv), A.valid_inventory(inv)
+def _inventory(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "inventory")
 
 
-def audit_cluster_ssh_keys(spark: SparkSession, root: str) -> DataFrame:
-    return A.ssh_keys(*_inputs(spark, root))
+def ssh_keys() -> A.Fact:
+    """Clusters that hold SSH public keys."""
+    return A.Fact("ssh_keys", "cluster", f"size({A.field('ssh_public_keys', 'array<string>')}) > 0", A.field("cluster_id"), True)
 
 
-def audit_required_controls(spark: SparkSession, root: str) -> DataFrame:
-    return A.required_controls(*_inputs(spark, root))
+def stale_clusters(limit_days: int = 30) -> A.Fact:
+    """Clusters last restarted more than ``limit_days`` before the check, or never."""
+    t = A.field("last_restarted_time", "bigint")
+    return A.Fact("stale_clusters", "cluster",
+                  f"coalesce({t}, -1) = -1 or datediff(to_date(check_time), {A.epoch_millis_date(t)}) > {int(limit_days)}",
+                  A.field("cluster_id"), True)
 
 
-def audit_admin_count(spark: SparkSession, root: str, limit: int = 5) -> DataFrame:
-    return A.admin_count(*_inputs(spark, root), limit=limit)
+def unsupported_runtime(supported: list[str]) -> A.Fact:
+    """Clusters whose runtime version is unknown or not in ``supported``."""
+    versions = ", ".join(f"'{v}'" for v in supported)
+    return A.Fact("unsupported_runtime", "cluster", f"coalesce({A.field('spark_version')} not in ({versions}), true)",
+                  A.field("cluster_id"), True)
+
+
+METASTORES = A.Fact("metastores", "metastore")
+IP_ACCESS_LISTS = A.Fact("ip_access_lists", "setting",
+                         f"{A.field('name')} = 'enableIpAccessLists' and lower({A.field('value')}) = 'true'")
+ACTIVE_ADMINS = A.Fact("active_admins", "admin", f"coalesce({A.field('active', 'boolean')}, true)", A.field("user_name"))
+EXPOSED_CLUSTERS = A.Fact("exposed_clusters", "cluster", f"{A.field('data_security_mode')} in ('NONE', 'LEGACY_PASSTHROUGH')")
 
 
-def audit_token_expiry(spark: SparkSession, root: str) -> DataFrame:
-    return A.token_expiry(*_inputs(spark, root))
+def token_facts(window_days: int = 7) -> list[A.Fact]:
+    """Tokens that never expire, and those that expire within ``window_days`` of the check."""
+    t = A.field("expiry_time", "bigint")
+    days = f"datediff({A.epoch_millis_date(t)}, to_date(check_time))"
+    return [A.Fact("tokens_no_expiry", "token", f"coalesce({t}, -1) = -1", A.field("token_id")),
+            A.Fact("tokens_expiring", "token", f"{t} <> -1 and {days} between 0 and {int(window_days)}", A.field("token_id"))]
+
+
+def _offenders(inventory: DataFrame, fact: A.Fact) -> DataFrame:
+    ids = A.ids_of(fact.name)
+    return A.run_facts(inventory, [fact]).select(*A.RUN_KEY, (F.size(ids) > 0).cast("int").alias("score"), ids.alias("offenders"))
+
+
+def audit_cluster_ssh_keys(spark: SparkSession, root: str) -> DataFrame:
+    return _offenders(_inventory(spark, root), ssh_keys())
 
 
 def audit_stale_clusters(spark: SparkSession, root: str, limit_days: int = 30) -> DataFrame:
-    return A.stale_clusters(*_inputs(spark, root), limit_days=limit_days)
+    return _offenders(_inventory(spark, root), stale_clusters(limit_days))
 
 
 def audit_unsupported_runtime(spark: SparkSession, root: str) -> DataFrame:
-    return A.unsupported_runtime(*_inputs(spark, root), SUPPORTED_RUNTIMES)
+    return _offenders(_inventory(spark, root), unsupported_runtime(SUPPORTED_RUNTIMES))
+
+
+def _required_findings() -> list[Column]:
+    return [A.finding("metastore_assigned", A.count_of(METASTORES.name) == 0),
+            A.finding("ip_access_lists", A.count_of(IP_ACCESS_LISTS.name) == 0)]
+
+
+def audit_required_controls(spark: SparkSession, root: str) -> DataFrame:
+    facts = A.run_facts(_inventory(spark, root), [METASTORES, IP_ACCESS_LISTS])
+    return facts.select(*A.RUN_KEY, F.inline(F.array(*_required_findings()))).drop("details")
+
+
+def audit_admin_count(spark: SparkSession, root: str, limit: int = 5) -> DataFrame:
+    n = A.count_of(ACTIVE_ADMINS.name)
+    return A.run_facts(_inventory(spark, root), [ACTIVE_ADMINS]).select(
+        *A.RUN_KEY, n.alias("admin_count"), (n > limit).cast("int").alias("score"))
+
+
+def audit_token_expiry(spark: SparkSession, root: str, window_days: int = 7) -> DataFrame:
+    never, soon = A.count_of("tokens_no_expiry"), A.count_of("tokens_expiring")
+    return A.run_facts(_inventory(spark, root), token_facts(window_days)).select(
+        *A.RUN_KEY, never.alias("n_no_expiry"), soon.alias("n_expiring"),
+        (never > 0).cast("int").alias("score_no_expiry"), (soon > 0).cast("int").alias("score_expiring"))
 
 
 def audit_settings_policy(spark: SparkSession, root: str) -> DataFrame:
-    return A.settings_policy(*_inputs(spark, root), SETTING_POLICIES)
-
-
-def unprotected_clusters(all_runs: DataFrame, valid: DataFrame, scores: DataFrame) -> DataFrame:
-    """Dependent rule: fails only when the run has clusters without user isolation and both
-    protecting rules (IP access lists, metastore) failed in the same run."""
-    c = A.resources(valid, "cluster").where(F.col("f_data_security_mode").isin("NONE", "LEGACY_PASSTHROUGH"))
-    exposed = c.groupBy(*A.RUN_KEY).agg(F.lit(True).alias("_exposed"))
-    guards = (scores.where(F.col("rule").isin("ip_access_lists", "metastore_assigned"))
-              .groupBy(*A.RUN_KEY).agg(F.min((F.col("score") == 1)).alias("_both_failed"),
-                                       F.count(F.lit(1)).alias("_n")))
-    j = all_runs.select(*A.RUN_KEY).join(exposed, A.RUN_KEY, "left").join(guards, A.RUN_KEY, "left")
-    fail = F.coalesce(F.col("_exposed"), F.lit(False)) & F.coalesce(F.col("_both_failed") & (F.col("_n") == 2), F.lit(False))
-    return j.select(*A.RUN_KEY, F.lit("unprotected_clusters").alias("rule"), fail.cast("int").alias("score"))
-
-
-def rule_scores(all_runs: DataFrame, valid: DataFrame) -> DataFrame:
-    """Every rule's score per (tenant, run_id) with a details map."""
-    def off(df, rule):
-        return df.select(*A.RUN_KEY, F.lit(rule).alias("rule"), "score",
-                         F.create_map(F.lit("offenders"), F.array_join("offenders", ",")).alias("details"))
-
-    parts = [off(A.ssh_keys(all_runs, valid), "ssh_keys"),
-             off(A.stale_clusters(all_runs, valid), "stale_clusters"),
-             off(A.unsupported_runtime(all_runs, valid, SUPPORTED_RUNTIMES), "unsupported_runtime")]
-    req = A.required_controls(all_runs, valid)
-    parts.append(req.select(*A.RUN_KEY, "rule", "score", F.create_map().cast("map<string,string>").alias("details")))
-    adm = A.admin_count(all_runs, valid)
-    parts.append(adm.select(*A.RUN_KEY, F.lit("admin_count").alias("rule"), "score",
-                            F.create_map(F.lit("admin_count"), F.col("admin_count").cast("string")).alias("details")))
-    tok = A.token_expiry(all_runs, valid)
-    parts.append(tok.select(*A.RUN_KEY, F.lit("tokens_no_expiry").alias("rule"), F.col("score_no_expiry").alias("score"),
-                            F.create_map(F.lit("count"), F.col("n_no_expiry").cast("string")).alias("details")))
-    parts.append(tok.select(*A.RUN_KEY, F.lit("tokens_expiring").alias("rule"), F.col("score_expiring").alias("score"),
-                            F.create_map(F.lit("count"), F.col("n_expiring").cast("string")).alias("details")))
-    pol = A.settings_policy(all_runs, valid, SETTING_POLICIES)
-    parts.append(pol.select(*A.RUN_KEY, F.col("setting").alias("rule"), "score",
-                            F.create_map(F.lit("value"), F.col("value")).alias("details")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
-def report(all_runs: DataFrame, scores: DataFrame) -> DataFrame:
-    latest = A.latest_completed(all_runs)
-    j = latest.join(scores, A.RUN_KEY)
-    return j.select("tenant", "run_id", "check_time", "rule",
-                    F.when(F.col("score") == 1, "FAIL").otherwise("PASS").alias("status"))
+    """Each policy judged on the value of its setting in every run."""
+    facts = A.run_facts(_inventory(spark, root), [A.policy_fact(p) for p in SETTING_POLICIES])
+    return facts.select(*A.RUN_KEY, F.inline(F.array(*[
+        F.struct(F.lit(p.name).alias("setting"), A.policy_value(p).alias("value"), A.policy_score(p).alias("score"))
+        for p in SETTING_POLICIES])))
+
+
+def unprotected_clusters() -> Column:
+    """Dependent rule: fails only when the run has clusters without user isolation and both protecting controls
+    (IP access lists, metastore) are absent from it."""
+    failed = ((A.count_of(EXPOSED_CLUSTERS.name) > 0) & (A.count_of(METASTORES.name) == 0)
+              & (A.count_of(IP_ACCESS_LISTS.name) == 0))
+    return A.finding("unprotected_clusters", failed)
+
+
+def core_facts() -> list[A.Fact]:
+    return [ssh_keys(), stale_clusters(), unsupported_runtime(SUPPORTED_RUNTIMES), METASTORES, IP_ACCESS_LISTS, ACTIVE_ADMINS,
+            *token_facts(), *[A.policy_fact(p) for p in SETTING_POLICIES]]
+
+
+def core_findings(admin_limit: int = 5) -> list[Column]:
+    """Findings of the rules that reports and alerts cover, from :func:`core_facts`."""
+    offenders = [A.finding(name, F.size(A.ids_of(name)) > 0, offenders=F.array_join(A.ids_of(name), ","))
+                 for name in ("ssh_keys", "stale_clusters", "unsupported_runtime")]
+    admins = A.count_of(ACTIVE_ADMINS.name)
+    tokens = [A.finding(name, A.count_of(name) > 0, count=A.count_of(name)) for name in ("tokens_no_expiry", "tokens_expiring")]
+    policies = [A.finding(p.name, A.policy_score(p), value=A.policy_value(p)) for p in SETTING_POLICIES]
+    return [*offenders, *_required_findings(), A.finding("admin_count", admins > admin_limit, admin_count=admins),
+            *tokens, *policies]
 
 
 def audit_report(spark: SparkSession, root: str) -> DataFrame:
-    """PASS/FAIL per rule for each tenant's latest completed run (catalog columns are joined
+    """PASS or FAIL per rule for each tenant's latest completed run (catalog columns are joined
     by :func:`report_with_catalog`)."""
-    all_runs, valid = _inputs(spark, root)
-    return report(all_runs, rule_scores(all_runs, valid))
+    runs = A.latest_completed(A.run_facts(_inventory(spark, root), core_facts()))
+    return (runs.select(*A.RUN_KEY, "check_time", F.inline(F.array(*core_findings())))
+            .select(*A.RUN_KEY, "check_time", "rule", F.when(F.col("score") == 1, "FAIL").otherwise("PASS").alias("status")))
 
 
 def catalog_frame(spark: SparkSession, catalog: list[RuleInfo]) -> DataFrame:
@@ -189,15 +220,17 @@ def report_with_catalog(spark: SparkSession, root: str, catalog: list[RuleInfo]
     return audit_report(spark, root).join(F.broadcast(cat.select("rule", "severity", "recommendation")), "rule", "left")
 
 
-def alerts(all_runs: DataFrame, scores: DataFrame) -> DataFrame:
-    latest = A.latest_completed(all_runs, 1).select("tenant", "run_id")
-    prev = A.latest_completed(all_runs, 2).select("tenant", F.col("run_id").alias("previous_run_id"))
-    now = scores.join(latest, A.RUN_KEY).where(F.col("score") == 1).select("tenant", "rule", "run_id")
-    before = scores.join(prev.withColumnRenamed("previous_run_id", "run_id"), A.RUN_KEY) \
-        .select("tenant", "rule", F.col("score").alias("prev_score"))
-    j = now.join(prev, "tenant", "left").join(before, ["tenant", "rule"], "left")
-    new = F.col("previous_run_id").isNull() | F.coalesce(F.col("prev_score") == 0, F.lit(True))
-    return j.select("tenant", "rule", "run_id", "previous_run_id", new.alias("new_failure"))
+def alerts(facts: DataFrame) -> DataFrame:
+    """Rules that fail in each tenant's latest completed run, marked new unless they failed in the completed run before."""
+    scores = A.latest_completed(facts, 2).select(*A.RUN_KEY, "age", F.inline(F.array(*core_findings())))
+
+    def at(age, column):
+        return F.max(F.when(F.col("age") == age, F.col(column)))
+
+    pairs = scores.groupBy("tenant", "rule").agg(at(1, "run_id").alias("run_id"), at(2, "run_id").alias("previous_run_id"),
+                                                 at(1, "score").alias("_now"), at(2, "score").alias("_before"))
+    return pairs.where("_now = 1").select("tenant", "rule", "run_id", "previous_run_id",
+                                          F.coalesce(F.col("_before") == 0, F.lit(True)).alias("new_failure"))
 
 
 def score_changes(findings: DataFrame) -> DataFrame:
@@ -224,9 +257,8 @@ def append_findings(findings: DataFrame, history: str) -> None:
 def audit_run_findings_history(spark: SparkSession, root: str, history: str | None = None) -> DataFrame:
     """Findings of all runs in one stored table, with each rule's change since the tenant's completed run before."""
     history = history or scratch_path(spark, "findings-history")
-    all_runs, valid = _inputs(spark, root)
-    runs = all_runs.select(*A.RUN_KEY, "check_time", "run_completed")
-    append_findings(rule_scores(all_runs, valid).join(runs, A.RUN_KEY), history)
+    facts = A.run_facts(_inventory(spark, root), core_facts())
+    append_findings(facts.select(*A.RUN_KEY, "check_time", "run_completed", F.inline(F.array(*core_findings()))), history)
     return score_changes(spark.read.parquet(history))
 
 
@@ -234,8 +266,7 @@ def audit_alerts(spark: SparkSession, root: str, catalog: list[RuleInfo] | None
                  outbox: str | None = None) -> DataFrame:
     """Failing rules of each tenant's latest completed run, flagged when new; the rows whose
     rule has alerting enabled in the catalog are appended to an alert outbox table."""
-    all_runs, valid = _inputs(spark, root)
-    rows = alerts(all_runs, rule_scores(all_runs, valid))
+    rows = alerts(A.run_facts(_inventory(spark, root), core_facts()))
     stored = scratch_path(spark, "audit-alerts")
     rows.write.mode("overwrite").parquet(stored)
     result = spark.read.parquet(stored)
@@ -255,40 +286,34 @@ def send_alerts(alert_rows: DataFrame, catalog: DataFrame, outbox: str, notify=N
     return n
 
 
-def stats(all_runs: DataFrame, valid: DataFrame) -> DataFrame:
-    latest = A.latest_completed(all_runs).select("tenant", "run_id")
-    v = valid.join(latest, A.RUN_KEY, "left_semi")
-
-    def count(kind, field, name):
-        return (A.resources(v, kind).groupBy(*A.RUN_KEY).agg(F.countDistinct(f"f_{field}").alias(name)))
-
-    out = latest
-    for kind, field, name in [("cluster", "cluster_id", "clusters"), ("token", "token_id", "tokens"),
-                              ("admin", "user_name", "admins"), ("secret_scope", "name", "secret_scopes"),
-                              ("setting", "name", "settings"), ("job", "job_id", "defined_jobs")]:
-        out = out.join(count(kind, field, name), A.RUN_KEY, "left")
-    meta = A.resources(v, "metastore").groupBy(*A.RUN_KEY).agg(F.lit(True).alias("has_metastore"))
-    jobs = A.resources(v, "job").select(*A.RUN_KEY, "f_job_id").distinct()
-    runs_ = A.resources(v, "job_run").select(*A.RUN_KEY, "f_job_id")
-    undefined = (runs_.join(jobs, (runs_.tenant == jobs.tenant) & (runs_.run_id == jobs.run_id)
-                            & (runs_.f_job_id == jobs.f_job_id), "left_anti")
-                 .groupBy(*A.RUN_KEY).agg(F.countDistinct(F.coalesce(F.col("f_job_id").cast("string"), F.lit("<null>")))
-                                          .alias("undefined_run_jobs")))
-    out = out.join(meta, A.RUN_KEY, "left").join(undefined, A.RUN_KEY, "left")
-    z = [F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
-         for c in ["clusters", "tokens", "admins", "secret_scopes", "settings"]]
-    return out.select("tenant", "run_id", *z, F.coalesce("has_metastore", F.lit(False)).alias("has_metastore"),
-                      F.coalesce("defined_jobs", F.lit(0)).cast("bigint").alias("defined_jobs"),
-                      F.coalesce("undefined_run_jobs", F.lit(0)).cast("bigint").alias("undefined_run_jobs"))
+def undefined_run_jobs(inventory: DataFrame) -> DataFrame:
+    """Jobs per run that ran without being defined in it. A job run without an id is one undefined job."""
+    rows = (inventory.where(F.col("kind").isin("job", "job_run"))
+            .select(*A.RUN_KEY, "kind", F.try_parse_json("payload").alias("_v"))
+            .where(F.schema_of_variant("_v").startswith("OBJECT")))
+    jobs = rows.groupBy(*A.RUN_KEY, F.expr(A.field("job_id", "bigint")).alias("job_id")).agg(
+        F.max(F.col("kind") == "job").alias("defined"), F.max(F.col("kind") == "job_run").alias("ran"))
+    return (jobs.where(F.col("ran") & (F.col("job_id").isNull() | ~F.col("defined")))
+            .groupBy(*A.RUN_KEY).agg(F.count(F.lit(1)).alias("undefined_run_jobs")))
 
 
 def inventory_stats(spark: SparkSession, root: str) -> DataFrame:
-    return stats(*_inputs(spark, root))
+    """Resources, defined jobs and undefined jobs in each tenant's latest completed run."""
+    inventory = _inventory(spark, root)
+    counted = [("clusters", "cluster", A.field("cluster_id")), ("tokens", "token", A.field("token_id")),
+               ("admins", "admin", A.field("user_name")), ("secret_scopes", "secret_scope", A.field("name")),
+               ("settings", "setting", A.field("name")), ("defined_jobs", "job", A.field("job_id", "bigint"))]
+    facts = [METASTORES] + [A.Fact(name, kind, ident=f"cast({ident} as string)") for name, kind, ident in counted]
+    latest = A.latest_completed(A.run_facts(inventory, facts))
+    return latest.join(undefined_run_jobs(inventory), A.RUN_KEY, "left").select(
+        *A.RUN_KEY, *[A.count_of(name).alias(name) for name, _, _ in counted[:-1]],
+        (A.count_of(METASTORES.name) > 0).alias("has_metastore"), A.count_of("defined_jobs").alias("defined_jobs"),
+        F.coalesce("undefined_run_jobs", F.lit(0)).cast("bigint").alias("undefined_run_jobs"))
 
 
 def audit_dependent_rule(spark: SparkSession, root: str) -> DataFrame:
-    all_runs, valid = _inputs(spark, root)
-    return unprotected_clusters(all_runs, valid, A.required_controls(all_runs, valid))
+    facts = A.run_facts(_inventory(spark, root), [METASTORES, IP_ACCESS_LISTS, EXPOSED_CLUSTERS])
+    return facts.select(*A.RUN_KEY, F.inline(F.array(unprotected_clusters()))).drop("details")
 
 
 def attested(all_runs: DataFrame, declarations: DataFrame, controls: list[str]) -> DataFrame:
@@ -299,7 +324,7 @@ def attested(all_runs: DataFrame, declarations: DataFrame, controls: list[str])
 
 
 def audit_attested_controls(spark: SparkSession, root: str, declarations: DataFrame | None = None) -> DataFrame:
-    all_runs, _ = _inputs(spark, root)
+    all_runs = _inventory(spark, root).select(*A.RUN_KEY).distinct()
     if declarations is None:
         declarations = spark.createDataFrame([], "tenant string, control string, declared boolean")
     return attested(all_runs, declarations, ATTESTED_CONTROLS)
@@ -309,17 +334,17 @@ def run_audit(spark: SparkSession, root: str, findings_path: str, audit_run_id:
               catalog: list[RuleInfo] | None = None, tenant_platforms: DataFrame | None = None) -> DataFrame:
     """Evaluate every enabled rule that applies to each tenant's platform and append the
     findings (audit run id, time, details map) to the findings table."""
-    all_runs, valid = _inputs(spark, root)
-    scores = rule_scores(all_runs, valid)
-    dep = unprotected_clusters(all_runs, valid, scores).withColumn("details", F.create_map().cast("map<string,string>"))
-    att = audit_attested_controls(spark, root).withColumn("details", F.create_map().cast("map<string,string>"))
-    extra = A.evaluate_rules(all_runs, valid, RESOURCE_RULES)
-    everything = scores.unionByName(dep).unionByName(att).unionByName(extra)
+    facts = A.run_facts(_inventory(spark, root), [*core_facts(), EXPOSED_CLUSTERS, *[r.fact() for r in RESOURCE_RULES]])
+    findings = [*core_findings(), unprotected_clusters(), *[r.finding() for r in RESOURCE_RULES]]
+    declared = audit_attested_controls(spark, root).withColumn("details", F.create_map().cast("map<string,string>"))
+    everything = facts.select(*A.RUN_KEY, F.inline(F.array(*findings))).unionByName(declared)
     cat = catalog_frame(spark, catalog or default_catalog()).where(F.col("enabled"))
-    platforms = tenant_platforms if tenant_platforms is not None else \
-        all_runs.select("tenant").distinct().withColumn("platform", F.lit("all"))
-    applies = everything.join(F.broadcast(cat.select("rule", "platforms")), "rule").join(platforms, "tenant") \
-        .where(F.array_contains("platforms", F.lit("all")) | F.array_contains("platforms", F.col("platform")))
+    applies = everything.join(F.broadcast(cat.select("rule", "platforms")), "rule")
+    everywhere = F.array_contains("platforms", F.lit("all"))
+    if tenant_platforms is None:
+        applies = applies.where(everywhere)
+    else:
+        applies = applies.join(tenant_platforms, "tenant").where(everywhere | F.array_contains("platforms", F.col("platform")))
     out = applies.select(F.lit(audit_run_id).cast("bigint").alias("audit_run_id"),
                          ntz(run_time).alias("audit_time"),
                          "tenant", "run_id", "rule", F.col("score").cast("int"), "details")
@@ -329,7 +354,8 @@ def run_audit(spark: SparkSession, root: str, findings_path: str, audit_run_id:
 
 def audit_resource_rules(spark: SparkSession, root: str) -> DataFrame:
     """Findings of the data-stated resource rules for every tenant and run."""
-    return A.evaluate_rules(*_inputs(spark, root), RESOURCE_RULES)
+    facts = A.run_facts(_inventory(spark, root), [r.fact() for r in RESOURCE_RULES])
+    return facts.select(*A.RUN_KEY, F.inline(F.array(*[r.finding() for r in RESOURCE_RULES])))
 
 
 def audit_run(spark: SparkSession, root: str) -> DataFrame:
@@ -409,3 +435,77 @@ c as (select tenant, run_id, count(distinct json_extract_string(payload, '$.clus
 select r.tenant, r.run_id, cast(coalesce(c.n, 0) > 0 as int) as score, coalesce(c.n, 0) as n
 from r left join c using (tenant, run_id)
 """
+
+AUDIT_SETTINGS_POLICY_SQL = _VALID + """,
+p(setting, passes) as (values
+  ('enableIpAccessLists', 'true'), ('enableVerboseAuditLogs', 'true'), ('enforceUserIsolation', 'true'),
+  ('enableTokensConfig', 'true null'), ('enableJobViewAcls', 'true null'),
+  ('storeInteractiveNotebookResultsInCustomerAccount', 'true null'),
+  ('enableResultsDownloading', 'other'), ('enableExportNotebook', 'other'),
+  ('enableDbfsFileBrowser', 'other null'), ('enableWebTerminal', 'other null'),
+  ('enableDeprecatedGlobalInitScripts', 'false'), ('maxTokenLifetimeDays', 'positive')),
+s as (select tenant, run_id, json_extract_string(payload, '$.name') as setting,
+             max(lower(json_extract_string(payload, '$.value'))) as value
+      from o where kind = 'setting' group by all),
+j as (select r.tenant, r.run_id, p.setting, s.value, p.passes
+      from r cross join p left join s on s.tenant = r.tenant and s.run_id = r.run_id and s.setting = p.setting)
+select tenant, run_id, setting, value, cast(case
+    when value is null then not contains(passes, 'null')
+    when passes = 'false' then value <> 'false'
+    when passes = 'positive' then not coalesce(regexp_full_match(value, '[0-9]+') and try_cast(value as bigint) > 0, false)
+    when contains(passes, 'other') then value = 'true'
+    else value <> 'true' end as int) as score
+from j
+"""
+
+_SCORES = "select tenant, run_id, rule, score from (" + " union all ".join([
+    f"(select tenant, run_id, 'ssh_keys' as rule, score from ({AUDIT_CLUSTER_SSH_KEYS_SQL}))",
+    f"(select tenant, run_id, 'stale_clusters', score from ({AUDIT_STALE_CLUSTERS_SQL}))",
+    f"(select tenant, run_id, 'unsupported_runtime', score from ({AUDIT_UNSUPPORTED_RUNTIME_SQL}))",
+    f"(select tenant, run_id, rule, score from ({AUDIT_REQUIRED_CONTROLS_SQL}))",
+    f"(select tenant, run_id, 'admin_count', score from ({AUDIT_ADMIN_COUNT_SQL}))",
+    f"(select tenant, run_id, 'tokens_no_expiry', score_no_expiry from ({AUDIT_TOKEN_EXPIRY_SQL}))",
+    f"(select tenant, run_id, 'tokens_expiring', score_expiring from ({AUDIT_TOKEN_EXPIRY_SQL}))",
+    f"(select tenant, run_id, setting, score from ({AUDIT_SETTINGS_POLICY_SQL}))"]) + ")"
+
+_COMPLETED = """c as (select *, row_number() over (partition by tenant order by check_time desc, run_id desc) as age
+  from (select tenant, run_id, max(check_time) as check_time from inventory where run_completed group by all))"""
+
+AUDIT_REPORT_SQL = f"""with {_COMPLETED}
+select c.tenant, c.run_id, c.check_time, s.rule, case when s.score = 1 then 'FAIL' else 'PASS' end as status
+from c join ({_SCORES}) s using (tenant, run_id) where c.age = 1
+"""
+
+AUDIT_ALERTS_SQL = f"""with {_COMPLETED}, s as ({_SCORES})
+select n.tenant, s.rule, n.run_id, b.run_id as previous_run_id, b.run_id is null or t.score = 0 as new_failure
+from c n join s on s.tenant = n.tenant and s.run_id = n.run_id and s.score = 1
+left join c b on b.tenant = n.tenant and b.age = 2
+left join s t on t.tenant = b.tenant and t.run_id = b.run_id and t.rule = s.rule
+where n.age = 1
+"""
+
+INVENTORY_STATS_SQL = f"""with {_COMPLETED},
+o as (select kind, tenant, run_id, json_extract_string(payload, '$.name') as name, json_extract_string(payload, '$.job_id') as job,
+        json_extract_string(payload, '$.cluster_id') as cluster, json_extract_string(payload, '$.token_id') as token,
+        json_extract_string(payload, '$.user_name') as user_name
+      from inventory where json_valid(payload) and json_type(payload) = 'OBJECT')
+select c.tenant, c.run_id, count(distinct case when kind = 'cluster' then cluster end) as clusters,
+  count(distinct case when kind = 'token' then token end) as tokens,
+  count(distinct case when kind = 'admin' then user_name end) as admins,
+  count(distinct case when kind = 'secret_scope' then name end) as secret_scopes,
+  count(distinct case when kind = 'setting' then name end) as settings,
+  coalesce(bool_or(kind = 'metastore'), false) as has_metastore,
+  count(distinct case when kind = 'job' then job end) as defined_jobs,
+  count(distinct case when kind = 'job_run' and not exists (
+    select 1 from o d where d.kind = 'job' and d.tenant = o.tenant and d.run_id = o.run_id and d.job = o.job)
+    then coalesce(job, '') end) as undefined_run_jobs
+from c left join o using (tenant, run_id) where c.age = 1 group by all
+"""
+
+AUDIT_DEPENDENT_RULE_SQL = _VALID + f""",
+g as (select tenant, run_id, min(score) as both_failed from ({AUDIT_REQUIRED_CONTROLS_SQL}) group by all),
+e as (select distinct tenant, run_id, 1 as exposed from o where kind = 'cluster'
+      and json_extract_string(payload, '$.data_security_mode') in ('NONE', 'LEGACY_PASSTHROUGH'))
+select tenant, run_id, 'unprotected_clusters' as rule, cast(coalesce(exposed, 0) * both_failed as int) as score
+from g left join e using (tenant, run_id)
+"""
