@@ -9,8 +9,8 @@ n-grams: if ``a`` contains ``b`` then every n-gram of ``b`` is an n-gram of ``a`
 side is represented by its rarest n-gram (by directory frequency), the containing side is
 exploded into all its n-grams, and the exact ``contains`` test runs only on pairs that share the
 chosen gram. Keys shorter than ``n`` use their whole text as the gram, and the exploded side also
-emits its shorter substrings so those still meet. The token tier joins on the first token and
-checks the last one inside the candidate's token array. Every tier is exact.
+emits its shorter substrings so those still meet. The token tier joins on the first and last token
+together, so that a common first name alone brings nobody together. Every tier is exact.
 """
 
 from __future__ import annotations
@@ -71,13 +71,11 @@ def tiered_match(queries: DataFrame, query_key: str, directory: DataFrame, dir_k
     q_freq = (q.select(F.explode(_grams(F.col(query_key))).alias("gram"))
               .groupBy("gram").agg(F.count(F.lit(1)).alias("df")))
     tiers.append(_containment_pairs(keys, dir_key, q, query_key, q_freq).withColumn("tier", F.lit(4)))
-    q_tok = q.select(query_key, F.split(F.col(query_key), " ").alias("qt"))
-    q_tok = q_tok.select(query_key, F.get("qt", 0).alias("first"),
-                         F.get("qt", F.size("qt") - 1).alias("last"))
-    d_tok = keys.select(dir_key, F.split(F.col(dir_key), " ").alias("dt"))
-    d_tok = d_tok.select(dir_key, "dt", F.explode(F.array_distinct("dt")).alias("first"))
-    tiers.append(q_tok.join(d_tok, "first").where(F.array_contains("dt", F.col("last")))
-                 .select(query_key, dir_key, F.lit(5).alias("tier")))
+    ends = q.select(query_key, F.split(query_key, " ").alias("t")).select(
+        query_key, F.element_at("t", 1).alias("first"), F.element_at("t", -1).alias("last"))
+    tokens = keys.select(dir_key, F.array_distinct(F.split(dir_key, " ")).alias("t"))
+    token_pairs = tokens.select(dir_key, "t", F.explode("t").alias("first")).select(dir_key, "first", F.explode("t").alias("last"))
+    tiers.append(ends.join(token_pairs, ["first", "last"]).select(query_key, dir_key, F.lit(5).alias("tier")))
 
     cands = tiers[0]
     for t in tiers[1:]:

@@ -13,7 +13,6 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarry.operators.keys import ordered_index
 from quarry.session import checkpoint_root
 
 
@@ -25,29 +24,48 @@ def long_values(df: DataFrame, columns: list[str], side_col: str | None = None)
     return stacked.select("_c.column", "side", "_c.value").where(F.col("value").isNotNull())
 
 
+def running_sums(counts: DataFrame, groups: list[str], order: str, sums: list[str]) -> DataFrame:
+    """Add ``run_<c>``, the sum of ``c`` over the group's rows up to this one, and ``all_<c>``, that over the whole group.
+
+    ``counts`` has one row per group and ``order`` value. These are prefix sums over range partitions: each partition sums its
+    own rows in order, and the totals of the group's earlier partitions (a table of groups x partitions) are added. No task
+    holds more than one range partition, however large a group is.
+    """
+    spark = counts.sparkSession
+    checkpoint_root(spark)
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = counts.repartitionByRange(parts, *groups, order).withColumn("_pid", F.spark_partition_id()).checkpoint()
+    here = Window.partitionBy(*groups, "_pid").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    earlier = Window.partitionBy(*groups).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    totals = ranged.groupBy(*groups, "_pid").agg(*[F.sum(c).alias(f"_t_{c}") for c in sums])
+    offsets = totals.select(*groups, "_pid",
+                            *[F.coalesce(F.sum(f"_t_{c}").over(earlier), F.lit(0)).alias(f"_o_{c}") for c in sums],
+                            *[F.sum(f"_t_{c}").over(Window.partitionBy(*groups)).alias(f"all_{c}") for c in sums])
+    local = ranged.select("*", *[F.sum(c).over(here).alias(f"_l_{c}") for c in sums])
+    return local.join(offsets, [*groups, "_pid"]).select(
+        *counts.columns, *[(F.col(f"_l_{c}") + F.col(f"_o_{c}")).alias(f"run_{c}") for c in sums], *[f"all_{c}" for c in sums])
+
+
 def exact_quantiles(values: DataFrame, probs: list[float]) -> DataFrame:
     """Quantiles with linear interpolation between order statistics, per (column, side).
 
-    The values are sorted once across the cluster (range partitioning); each row gets its
-    global position, each group its first position and size, and only the rows at the needed
-    positions are kept. No group is ever held in one task.
+    Equal values are counted first, so a value that many rows share is one row in the running sums. A value then stands at
+    the sorted positions from the count below it up to its own running count.
     """
-    indexed = ordered_index(values.select("column", "side", "value"), ["column", "side", "value"], name="_i", start=0)
-    groups = indexed.groupBy("column", "side").agg(F.min("_i").alias("_first"), F.count(F.lit(1)).alias("_n"))
-    wanted = groups.select("column", "side", "_first", "_n", F.explode(F.array(*[
-        F.struct(F.lit(p).alias("p"), (F.lit(p) * (F.col("_n") - 1)).alias("h")) for p in probs])).alias("_q"))
-    wanted = wanted.select("column", "side", "_first", "_q.p", "_q.h",
-                           F.floor("_q.h").cast("long").alias("lo"), F.ceil("_q.h").cast("long").alias("hi"))
-    pos = wanted.select("column", "side", "p", "h", "lo", F.explode(F.array_distinct(F.array("lo", "hi"))).alias("k"),
-                        "_first")
-    picked = pos.join(indexed.select("column", "side", "_i", "value"),
-                      (pos.column == indexed.column) & (pos.side == indexed.side) & (indexed._i == pos._first + pos.k)) \
-        .select(pos.column, pos.side, "p", "h", "lo", "k", "value")
-    agg = picked.groupBy("column", "side", "p", "h", "lo").agg(
-        F.max(F.when(F.col("k") == F.col("lo"), F.col("value"))).alias("v_lo"),
-        F.max("value").alias("v_hi"))
-    frac = F.col("h") - F.col("lo")
-    return agg.select("column", "side", "p", (F.col("v_lo") + frac * (F.col("v_hi") - F.col("v_lo"))).alias("q"))
+    counts = values.groupBy("column", "side", "value").agg(F.count(F.lit(1)).alias("n"))
+    placed = running_sums(counts, ["column", "side"], "value", ["n"])
+
+    def at(position):
+        return F.max(F.when((position >= F.col("run_n") - F.col("n")) & (position < F.col("run_n")), F.col("value")))
+
+    def interpolated(p):
+        h = F.lit(float(p)) * (F.col("all_n") - 1)
+        return F.struct(F.lit(float(p)).alias("p"), at(F.floor(h)).alias("lo"), at(F.ceil(h)).alias("hi"),
+                        F.max(h - F.floor(h)).alias("part"))
+
+    rows = placed.groupBy("column", "side").agg(F.array(*[interpolated(p) for p in probs]).alias("_q"))
+    return (rows.select("column", "side", F.inline("_q"))
+            .select("column", "side", "p", (F.col("lo") + F.col("part") * (F.col("hi") - F.col("lo"))).alias("q")))
 
 
 def kolmogorov_sf(x: float) -> float:
@@ -65,72 +83,30 @@ def kolmogorov_sf(x: float) -> float:
     return max(0.0, min(1.0, 2.0 * total))
 
 
-def _gammainc_upper_regularized(a: float, x: float) -> float:
-    """Q(a, x) by series for x < a + 1, else a continued fraction (Numerical Recipes form)."""
-    if x <= 0:
-        return 1.0
-    gln = math.lgamma(a)
-    if x < a + 1.0:
-        ap, s, d = a, 1.0 / a, 1.0 / a
-        for _ in range(10000):
-            ap += 1.0
-            d *= x / ap
-            s += d
-            if abs(d) < abs(s) * 1e-16:
-                break
-        return max(0.0, 1.0 - s * math.exp(-x + a * math.log(x) - gln))
-    b = x + 1.0 - a
-    c = 1.0 / 1e-300
-    d = 1.0 / b
-    h = d
-    for i in range(1, 10000):
-        an = -i * (i - a)
-        b += 2.0
-        d = an * d + b
-        d = 1e-300 if abs(d) < 1e-300 else d
-        c = b + an / c
-        c = 1e-300 if abs(c) < 1e-300 else c
-        d = 1.0 / d
-        delta = d * c
-        h *= delta
-        if abs(delta - 1.0) < 1e-16:
-            break
-    return math.exp(-x + a * math.log(x) - gln) * h
-
-
 def chi2_sf(x: float, dof: int) -> float:
-    return _gammainc_upper_regularized(dof / 2.0, x / 2.0)
+    """P(X > x) for chi-square with ``dof`` degrees of freedom.
 
+    With h = x / 2 this is Q(dof / 2, h), where Q(1, h) = exp(-h), Q(1/2, h) = erfc(sqrt(h)) and
+    Q(a + 1, h) = Q(a, h) + h^a exp(-h) / gamma(a + 1). All terms are positive, so nothing cancels.
+    """
+    if x <= 0:
+        return 1.0
+    h = x / 2
+    a, q = (0.5, math.erfc(math.sqrt(h))) if dof % 2 else (1.0, math.exp(-h))
+    while a < dof / 2:
+        q += math.exp(a * math.log(h) - h - math.lgamma(a + 1))
+        a += 1
+    return min(q, 1.0)
 
-def ks_test(values: DataFrame, side_a: str, side_b: str, partitions: int | None = None) -> DataFrame:
-    """Two-sample KS statistic per column from per-value counts.
 
-    Counts per (column, value) first; the running sums are then prefix sums over range
-    partitions of (column, value): each partition sums its own rows in order, and the totals
-    of the earlier partitions of the same column (a table of columns x partitions) give its
-    offset. No task holds more than one range partition, whatever a column's cardinality.
-    """
-    spark = values.sparkSession
-    checkpoint_root(spark)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+def ks_test(values: DataFrame, side_a: str, side_b: str) -> DataFrame:
+    """Two-sample KS statistic per column from running sums of per-value counts."""
     counts = values.groupBy("column", "value").agg(
-        F.sum((F.col("side") == side_a).cast("long")).alias("ca"),
-        F.sum((F.col("side") == side_b).cast("long")).alias("cb"))
-    ranged = (counts.repartitionByRange(max(1, n), "column", "value")
-              .withColumn("_pid", F.spark_partition_id()).checkpoint())
-    w = Window.partitionBy("column", "_pid").orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
-    local = ranged.select("column", "_pid", F.sum("ca").over(w).alias("la"), F.sum("cb").over(w).alias("lb"))
-    totals = ranged.groupBy("column", "_pid").agg(F.sum("ca").alias("ta"), F.sum("cb").alias("tb"))
-    earlier = Window.partitionBy("column").orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    whole = Window.partitionBy("column")
-    offsets = totals.select("column", "_pid",
-                            F.coalesce(F.sum("ta").over(earlier), F.lit(0)).alias("oa"),
-                            F.coalesce(F.sum("tb").over(earlier), F.lit(0)).alias("ob"),
-                            F.sum("ta").over(whole).alias("na"), F.sum("tb").over(whole).alias("nb"))
-    cum = local.join(F.broadcast(offsets), ["column", "_pid"])
-    gap = F.abs((F.col("la") + F.col("oa")) / F.col("na") - (F.col("lb") + F.col("ob")) / F.col("nb"))
-    return cum.groupBy("column").agg(F.max(gap).alias("ks_stat"), F.first("na").alias("n_a"),
-                                     F.first("nb").alias("n_b"))
+        F.sum((F.col("side") == side_a).cast("long")).alias("a"),
+        F.sum((F.col("side") == side_b).cast("long")).alias("b"))
+    gap = F.abs(F.col("run_a") / F.col("all_a") - F.col("run_b") / F.col("all_b"))
+    return running_sums(counts, ["column"], "value", ["a", "b"]).groupBy("column").agg(
+        F.max(gap).alias("ks_stat"), F.first("all_a").alias("n_a"), F.first("all_b").alias("n_b"))
 
 
 def js_distance(values: DataFrame, side_a: str, side_b: str, bins: int = 20) -> DataFrame:
@@ -164,25 +140,21 @@ def chi2_counts(df: DataFrame, columns: list[str], side_col: str, side_a: str, s
         F.sum((F.col("side") == side_b).cast("long")).alias("cb"))
 
 
-def chi2_statistic(table: list[tuple[int, int]]) -> tuple[float, int]:
-    """Pearson chi-square of a 2 x k table given as (count_a, count_b) per value, with Yates'
-    correction when there is one degree of freedom."""
-    k = len(table)
-    na = sum(a for a, _ in table)
-    nb = sum(b for _, b in table)
-    n = na + nb
-    dof = k - 1
-    if n == 0 or k < 2:
-        return 0.0, max(dof, 0)
-    chi2 = 0.0
-    for a, b in table:
-        col = a + b
-        for obs, row in ((a, na), (b, nb)):
-            exp = row * col / n
-            if exp == 0:
-                continue
-            diff = abs(obs - exp)
-            if dof == 1:
-                diff = max(diff - 0.5, 0.0)
-            chi2 += diff * diff / exp
-    return chi2, dof
+def chi2_statistic(counts: DataFrame) -> DataFrame:
+    """(column, chi2, dof): Pearson chi-square of each column's two rows of counts from :func:`chi2_counts`.
+
+    Yates' correction applies when there is one degree of freedom. A column with fewer than two values gives 0 and 0. The terms
+    are summed by Spark, so a column may have any number of values.
+    """
+    totals = counts.groupBy("column").agg(F.sum("ca").alias("na"), F.sum("cb").alias("nb"),
+                                          (F.count(F.lit(1)) - 1).cast("int").alias("dof"))
+    both = F.col("ca") + F.col("cb")
+
+    def term(observed, row):
+        expected = F.col(row) * both / (F.col("na") + F.col("nb"))
+        gap = F.abs(F.col(observed) - expected)
+        gap = F.when(F.col("dof") == 1, F.greatest(gap - 0.5, F.lit(0.0))).otherwise(gap)
+        return F.when(expected > 0, gap * gap / expected).otherwise(0.0)
+
+    chi2 = F.sum(F.when(F.col("dof") > 0, term("ca", "na") + term("cb", "nb")).otherwise(0.0))
+    return counts.join(totals, "column").groupBy("column", "dof").agg(chi2.alias("chi2")).select("column", "chi2", "dof")

@@ -379,15 +379,13 @@ def listing_drift_js(spark: SparkSession, root: str, threshold: float = 0.2) ->
 
 
 def listing_drift_chi2(spark: SparkSession, root: str, alpha: float = 0.05) -> DataFrame:
-    counts = stats.chi2_counts(_sides(spark, root), DRIFT_CATEGORICAL, "_side", "a", "b").collect()
-    tables: dict = {}
-    for r in counts:
-        tables.setdefault(r["column"], []).append((r["ca"], r["cb"]))
+    counts = stats.chi2_counts(_sides(spark, root), DRIFT_CATEGORICAL, "_side", "a", "b")
+    found = {r["column"]: (r["chi2"], r["dof"]) for r in stats.chi2_statistic(counts).collect()}
     out = []
     for col in DRIFT_CATEGORICAL:
-        chi2, dof = stats.chi2_statistic(tables.get(col, []))
+        chi2, dof = found.get(col, (0.0, 0))
         p = stats.chi2_sf(chi2, dof) if dof > 0 else 1.0
-        out.append((col, float(chi2), int(dof), float(p), p < alpha / len(DRIFT_CATEGORICAL)))
+        out.append((col, chi2, dof, p, p < alpha / len(DRIFT_CATEGORICAL)))
     return spark.createDataFrame(out, "column string, chi2 double, dof int, p_value double, drift boolean")
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from quarry.functions.dates import ceil_time, is_weekend, ntz, rollback_weekend
 from quarry.operators.features import asof_join, window_ends
 from quarry.session import list_subdirs, scratch_path
-from quarry.sources.tables import read_table, write_clustered
+from quarry.sources.tables import read_table, stored, write_clustered
 from quarry.streaming.features import run_feature_stream, trip_stream
 
 PICKUP_FEATURES = ["mean_fare_window_1h_pickup_zip", "count_trips_window_1h_pickup_zip"]
@@ -32,13 +32,22 @@ def _time_filter(df: DataFrame, col: str, start, end) -> DataFrame:
     return df
 
 
+def _whole_windows(df: DataFrame, minutes: int, start, end) -> DataFrame:
+    """Leave out windows that reach beyond [start, end), as the time filter has taken some of their trips."""
+    if start is not None:
+        df = df.where(F.col("end") >= F.timestamp_add("MINUTE", F.lit(minutes), ntz(start)))
+    if end is not None:
+        df = df.where(F.col("end") <= ntz(end))
+    return df
+
+
 def dropoff_features(df: DataFrame, start=None, end=None) -> DataFrame:
     """Trips per drop-off zip in 30-minute tumbling windows, stamped with the window end."""
     rows = _time_filter(df.where(F.col("tpep_dropoff_datetime").isNotNull() & F.col("dropoff_zip").isNotNull()),
                         "tpep_dropoff_datetime", start, end)
     ended = rows.select(F.col("dropoff_zip").alias("zip"),
                         F.element_at(window_ends(F.col("tpep_dropoff_datetime"), 30, 30), 1).alias("end"))
-    counts = ended.groupBy("zip", "end").agg(F.count(F.lit(1)).cast("int").alias(DROPOFF_FEATURES[0]))
+    counts = _whole_windows(ended, 30, start, end).groupBy("zip", "end").agg(F.count(F.lit(1)).cast("int").alias(DROPOFF_FEATURES[0]))
     return counts.select("zip", F.col("end").alias("tpep_dropoff_datetime"),
                          F.date_format("end", "yyyy-MM").alias("yyyy_mm"), DROPOFF_FEATURES[0],
                          is_weekend("end").cast("int").alias("dropoff_is_weekend"))
@@ -49,8 +58,8 @@ def pickup_features(df: DataFrame, start=None, end=None) -> DataFrame:
     rows = _time_filter(df.where(F.col("pickup_zip").isNotNull()), "tpep_pickup_datetime", start, end)
     ended = rows.select(F.col("pickup_zip").alias("zip"), "fare_amount",
                         F.explode(window_ends(F.col("tpep_pickup_datetime"), 15, 60)).alias("end"))
-    agg = ended.groupBy("zip", "end").agg(F.avg("fare_amount").cast("float").alias(PICKUP_FEATURES[0]),
-                                          F.count(F.lit(1)).cast("int").alias(PICKUP_FEATURES[1]))
+    agg = _whole_windows(ended, 60, start, end).groupBy("zip", "end").agg(
+        F.avg("fare_amount").cast("float").alias(PICKUP_FEATURES[0]), F.count(F.lit(1)).cast("int").alias(PICKUP_FEATURES[1]))
     return agg.select("zip", F.col("end").alias("tpep_pickup_datetime"),
                       F.date_format("end", "yyyy-MM").alias("yyyy_mm"), *PICKUP_FEATURES)
 
@@ -87,21 +96,33 @@ def pickup_zip_features(spark: SparkSession, root: str) -> DataFrame:
     return merge_feature_table(pickup_features(trips(spark, root)), table, ["zip", "tpep_pickup_datetime"])
 
 
+def stored_features(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Distinct trips with their pickup and drop-off zip features, each stored: the feed is read once, whatever uses them."""
+    t = stored(trips(spark, root), "distinct-trips")
+    return t, stored(pickup_features(t), "pickup-features"), stored(dropoff_features(t), "dropoff-features")
+
+
 def training_set(df: DataFrame, pickup: DataFrame, dropoff: DataFrame) -> DataFrame:
     """Every trip with the latest pickup and drop-off zip features at or before its pickup
-    time rounded up to 15 minutes and drop-off time rounded up to 30 minutes."""
-    base = df.select("trip_id", "tpep_pickup_datetime", "tpep_dropoff_datetime", "trip_distance",
-                     "pickup_zip", "dropoff_zip", "fare_amount",
-                     ceil_time("tpep_pickup_datetime", 15).alias("_pu"),
-                     ceil_time("tpep_dropoff_datetime", 30).alias("_do"))
-    with_pu = asof_join(base, pickup, "pickup_zip", "_pu", "zip", "tpep_pickup_datetime", PICKUP_FEATURES)
-    with_do = asof_join(with_pu, dropoff, "dropoff_zip", "_do", "zip", "tpep_dropoff_datetime", DROPOFF_FEATURES)
-    return with_do.drop("_pu", "_do")
+    time rounded up to 15 minutes and drop-off time rounded up to 30 minutes.
+
+    Many trips share a zip and a rounded time, so features are looked up once for each such pair and then joined to the trips.
+    """
+    columns = ["trip_id", "tpep_pickup_datetime", "tpep_dropoff_datetime", "trip_distance", "pickup_zip", "dropoff_zip",
+               "fare_amount"]
+    base = df.select(*columns, ceil_time("tpep_pickup_datetime", 15).alias("_pu"), ceil_time("tpep_dropoff_datetime", 30).alias("_do"))
+
+    def looked_up(key, time, features, feature_time, names):
+        wanted = base.select(key, time).dropna().distinct()
+        return asof_join(wanted, features, key, time, "zip", feature_time, names)
+
+    return (base.join(looked_up("pickup_zip", "_pu", pickup, "tpep_pickup_datetime", PICKUP_FEATURES), ["pickup_zip", "_pu"], "left")
+            .join(looked_up("dropoff_zip", "_do", dropoff, "tpep_dropoff_datetime", DROPOFF_FEATURES), ["dropoff_zip", "_do"], "left")
+            .select(*columns, *PICKUP_FEATURES, *DROPOFF_FEATURES))
 
 
 def fare_training_set(spark: SparkSession, root: str) -> DataFrame:
-    t = trips(spark, root)
-    return training_set(t, pickup_features(t), dropoff_features(t))
+    return training_set(*stored_features(spark, root))
 
 
 def quality_checks(df: DataFrame, expected_latest: dt.date, freshness_days: int = 3) -> DataFrame:
@@ -158,7 +179,7 @@ def archive_trips(df: DataFrame, target: str, files_per_month: int = 4) -> None:
     """Deduplicated trips partitioned by pickup month, range-clustered on pickup zip inside
     each month so a zip lookup touches few files (Parquet min/max statistics)."""
     out = df.dropDuplicates(["trip_id"]).withColumn("pickup_month", F.trunc("tpep_pickup_datetime", "month"))
-    write_clustered(out, target, "pickup_month", "pickup_zip", files_per_partition=files_per_month)
+    write_clustered(out, target, "pickup_month", ["pickup_zip", "trip_id"], files_per_partition=files_per_month)
 
 
 def trip_archive_write(spark: SparkSession, root: str) -> DataFrame:

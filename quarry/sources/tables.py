@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quarry.session import scratch_path
+
 
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
@@ -40,16 +42,22 @@ def write_table(df: DataFrame, target: str, mode: str = "overwrite", partition_b
     writer.save(target)
 
 
-def write_clustered(df: DataFrame, target: str, partition_by: str, cluster_by: str,
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to a fresh shared folder and reread, for results that several parts of a plan use."""
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def write_clustered(df: DataFrame, target: str, partition_by: str, cluster_by: list[str],
                     files_per_partition: int = 1, mode: str = "overwrite") -> None:
     """Write partitioned by ``partition_by`` with rows range-clustered on ``cluster_by``.
 
-    Rows are range-partitioned on (partition column, cluster column) so each output file
-    covers a narrow, sorted band of ``cluster_by`` values; Parquet min/max statistics then
-    let a lookup by that column skip most files. ``files_per_partition`` bounds small files.
+    Each output file covers a narrow, sorted band of the first ``cluster_by`` column; Parquet min/max statistics then
+    let a lookup by that column skip most files. End ``cluster_by`` with a column of many values, so that a frequent value
+    of the first is split over several files. ``files_per_partition`` bounds small files.
     """
-    n = max(1, files_per_partition)
-    parts = df.select(partition_by).distinct().count() * n
-    (df.repartitionByRange(max(1, parts), partition_by, cluster_by)
-       .sortWithinPartitions(partition_by, cluster_by)
+    parts = df.select(partition_by).distinct().count() * max(1, files_per_partition)
+    (df.repartitionByRange(max(1, parts), partition_by, *cluster_by)
+       .sortWithinPartitions(partition_by, *cluster_by)
        .write.mode(mode).partitionBy(partition_by).parquet(target))

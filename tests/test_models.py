@@ -93,7 +93,10 @@ def test_js_and_chi2_match_brute_force(spark, medium):
 
     assert got == pytest.approx(np.sqrt(0.5 * kl(p) + 0.5 * kl(q)))
     table = pd.crosstab(raw.room_type, raw._side)
-    chi2, dof = stats.chi2_statistic([(int(r.get("a", 0)), int(r.get("b", 0))) for _, r in table.iterrows()])
+    observed = table.to_numpy()
+    expected = observed.sum(1, keepdims=True) * observed.sum(0) / observed.sum()
+    assert len(table) > 2
+    chi2, dof = ((observed - expected) ** 2 / expected).sum(), len(table) - 1
     res = {r.column: r for r in listings.listing_drift_chi2(spark, medium).collect()}["room_type"]
     assert res.chi2 == pytest.approx(chi2) and res.dof == dof
 

@@ -15,7 +15,9 @@ from quarry.operators.keys import ordered_index
 from quarry.operators.matching import tiered_match
 from quarry.plans.fare_model import metric_violations
 from quarry.plans.sales import monthly_revenue
+from quarry.plans.trips import dropoff_features, pickup_features
 from quarry.sources.services import RateLimited, enrich_by_key, fetch_with_retry, read_paged
+from quarry.sources.tables import write_clustered
 
 
 def test_kolmogorov_and_chi2_tail_values():
@@ -27,12 +29,36 @@ def test_kolmogorov_and_chi2_tail_values():
     assert math.isclose(stats.chi2_sf(0.0, 3), 1.0)
 
 
-def test_chi2_statistic_with_and_without_yates():
-    # 2 x 2 table: Yates' correction applies.
-    chi2, dof = stats.chi2_statistic([(10, 20), (30, 40)])
-    assert dof == 1 and math.isclose(chi2, 0.44642857142857145, rel_tol=1e-9)
-    chi2, dof = stats.chi2_statistic([(10, 20), (30, 40), (5, 0)])
-    assert dof == 2 and chi2 > 0
+def test_chi2_statistic_with_and_without_yates(spark):
+    rows = [("two", "u", 10, 20), ("two", "v", 30, 40), ("three", "u", 10, 20), ("three", "v", 30, 40), ("three", "w", 5, 0),
+            ("one", "u", 3, 4)]
+    got = {r.column: r for r in stats.chi2_statistic(spark.createDataFrame(rows, "column string, value string, ca long, cb long")).collect()}
+    assert got["two"].dof == 1 and math.isclose(got["two"].chi2, 0.44642857142857145, rel_tol=1e-9)
+    observed = np.array([[10, 30, 5], [20, 40, 0]])
+    expected = observed.sum(1, keepdims=True) * observed.sum(0) / observed.sum()
+    assert got["three"].dof == 2 and math.isclose(got["three"].chi2, ((observed - expected) ** 2 / expected).sum(), rel_tol=1e-9)
+    assert (got["one"].chi2, got["one"].dof) == (0.0, 0)
+
+
+def test_time_filter_keeps_whole_windows_only(spark):
+    day = dt.datetime(2024, 1, 1)
+    rows = [(i, day + dt.timedelta(minutes=7 * i), day + dt.timedelta(minutes=7 * i + 5), 10.0 + i, 1, 2) for i in range(60)]
+    feed = spark.createDataFrame(rows, "trip_id long, tpep_pickup_datetime timestamp_ntz, tpep_dropoff_datetime timestamp_ntz, "
+                                       "fare_amount double, pickup_zip int, dropoff_zip int")
+    start, end = day + dt.timedelta(hours=2), day + dt.timedelta(hours=5)
+    for features, time, length in ((pickup_features, "tpep_pickup_datetime", 60), (dropoff_features, "tpep_dropoff_datetime", 30)):
+        whole = {tuple(r) for r in features(feed).collect() if start + dt.timedelta(minutes=length) <= r[time] <= end}
+        assert whole and {tuple(r) for r in features(feed, start, end).collect()} == whole
+
+
+def test_quantiles_and_archive_split_a_frequent_value(spark, tmp_path):
+    rows = spark.range(4000).select(F.when(F.col("id") < 3900, 1.0).otherwise(F.col("id").cast("double")).alias("x"))
+    q = {r["p"]: r["q"] for r in stats.exact_quantiles(stats.long_values(rows, ["x"]), [0.5, 0.99]).collect()}
+    assert q[0.5] == 1.0 and math.isclose(q[0.99], np.quantile(np.r_[np.ones(3900), np.arange(3900, 4000)], 0.99))
+    trips = spark.range(4000).select(F.lit("m").alias("month"), F.lit(7).alias("zip"), "id")
+    write_clustered(trips, str(tmp_path / "t"), "month", ["zip", "id"], files_per_partition=4)
+    files = spark.read.parquet(str(tmp_path / "t")).groupBy(F.input_file_name()).count().collect()
+    assert len(files) == 4 and max(r["count"] for r in files) < 2000
 
 
 def test_exact_quantiles_interpolate(spark):
@@ -174,7 +200,7 @@ def test_ks_matches_brute_force(spark):
     rng = np.random.default_rng(3)
     a, b = rng.normal(0, 1, 300).round(1), rng.normal(0.3, 1.2, 200).round(1)
     df = spark.createDataFrame([("a", float(x)) for x in a] + [("b", float(x)) for x in b], "side string, x double")
-    got = stats.ks_test(stats.long_values(df, ["x"], "side"), "a", "b", partitions=5).first()
+    got = stats.ks_test(stats.long_values(df, ["x"], "side"), "a", "b").first()
     grid = np.union1d(a, b)
     expected = max(abs((a <= g).mean() - (b <= g).mean()) for g in grid)
     assert got.ks_stat == pytest.approx(expected) and (got.n_a, got.n_b) == (300, 200)
