@@ -114,7 +114,7 @@ def training_set(df: DataFrame, pickup: DataFrame, dropoff: DataFrame) -> DataFr
 
     def looked_up(key, time, features, feature_time, names):
         wanted = base.select(key, time).dropna().distinct()
-        return asof_join(wanted, features, key, time, "zip", feature_time, names)
+        return asof_join(wanted, features, key, time, "zip", feature_time, names, bucket_minutes=None)
 
     return (base.join(looked_up("pickup_zip", "_pu", pickup, "tpep_pickup_datetime", PICKUP_FEATURES), ["pickup_zip", "_pu"], "left")
             .join(looked_up("dropoff_zip", "_do", dropoff, "tpep_dropoff_datetime", DROPOFF_FEATURES), ["dropoff_zip", "_do"], "left")

@@ -101,6 +101,7 @@ def test_asof_takes_latest_at_or_before_and_keeps_null_features(spark):
                                   (5, 1, dt.datetime(2024, 1, 1, 9, 30))],
                                  "id int, zip int, t timestamp_ntz")
     got = {r.id: r.f for r in asof_join(left, right, "zip", "t", "zip", "ts", ["f"], bucket_minutes=60).collect()}
+    assert got == {r.id: r.f for r in asof_join(left, right, "zip", "t", "zip", "ts", ["f"], bucket_minutes=None).collect()}
     # id 1 matches the 10:15 row exactly, whose feature is NULL: it must stay NULL.
     assert got == {1: None, 2: 5.0, 3: None, 4: None, 5: 7.0}
 
@@ -218,6 +219,8 @@ def test_asof_exact_first_equals_general(spark):
                                  "id int, zip int, t timestamp_ntz")
     general = {r.id: r.f for r in asof_join(left, right, "zip", "t", "zip", "ts", ["f"]).collect()}
     fast = {r.id: r.f for r in asof_join(left, right, "zip", "t", "zip", "ts", ["f"], right_unique=True).collect()}
+    whole = {r.id: r.f for r in asof_join(left, right, "zip", "t", "zip", "ts", ["f"], bucket_minutes=None).collect()}
+    assert whole == general
     assert fast == general and len(fast) == 200
 
 
