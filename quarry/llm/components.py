@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.session import scratch_path
@@ -15,6 +15,11 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def row_key() -> Column:
+    """A 64-bit key of a document's doc_id and text, either of which may be NULL."""
+    return F.xxhash64("doc_id", F.col("doc_id").isNull(), "text")
+
+
 def components(spark: SparkSession, edges: DataFrame) -> DataFrame:
     """(node, root) for each node of ``edges`` (a, b), root being the smallest node of its component.
 

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.components import stored
+from quarry.llm.components import row_key, stored
 from quarry.llm.words import SPACED, hashed_words, slices
 from quarry.sources.tables import read_table
 
@@ -31,7 +31,7 @@ LAST_WORDS = 50_000
 def _sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in (piece for whole in batches for piece in slices(whole)):
         size = np.diff(hashed_words(batch.column("text"), SPACED).first)
-        yield pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id"), "source": batch.column("source"), "size": pa.array(size, pa.int64())})
+        yield pa.RecordBatch.from_pydict({c: batch.column(c) for c in batch.schema.names if c != "text"} | {"size": pa.array(size, pa.int64())})
 
 
 def targets(sizes: np.ndarray, weights: np.ndarray, most: float = MOST_PASSES) -> np.ndarray:
@@ -103,6 +103,7 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, seed: int
     hashes among them broken by doc_id. Other columns play no part. ``known``: sizes from ``document_sizes``, if at hand.
     """
     sized = known if known is not None else document_sizes(docs)
+    columns = [*sized.columns, "source_size", "target"]
     order = F.xxhash64(F.lit(seed), "doc_id")
     sized = sized.withColumns({"order": order, "part": F.pmod(F.shiftright(order, 20), F.lit(RANGES)).cast("int")})
     counts = stored(sized.groupBy("source", "size").agg(F.count("*").alias("n")), "sizes")
@@ -126,24 +127,26 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, seed: int
             " if(a.last < 0, named_struct('last', -1, 'left', a.left - r.here), a)))").alias("cut"))
     chosen = sized.join(cut, sized["source"].eqNullSafe(cut["s"]) & (sized["size"] == cut["z"]))
     whole = (F.col("cut.last") < 0) | (F.col("part") < F.col("cut.last"))
-    last = chosen.where(F.col("part") == F.col("cut.last")).withColumn("rank", F.expr("row_number() over (partition by source, size order by order, doc_id)"))
-    columns = ["doc_id", "source", "size", "source_size", "target"]
+    last = chosen.where(F.col("part") == F.col("cut.last")).withColumn("rank", F.expr("row_number() over (partition by source, size order by " + ", ".join(["order", *columns[:-4]]) + ")"))
     return chosen.where("part <> cut.last").select(*columns, (F.col("passes") + whole.cast("long")).alias("copies")).unionByName(
         last.select(*columns, (F.col("passes") + (F.col("rank") <= F.col("cut.left")).cast("long")).alias("copies")))
 
 
-def document_sizes(docs: DataFrame) -> DataFrame:
-    """(doc_id, source, size) of each row: runs of anything but ASCII white space; none in NULL."""
-    read = docs.select(F.col("doc_id").cast("long"), F.col("source").cast("string"), "text")
-    return stored(read.mapInArrow(_sizes, "doc_id long, source string, size long"), "document-sizes")
+def document_sizes(docs: DataFrame, keyed: bool = False) -> DataFrame:
+    """(doc_id, source, size) of each row: runs of anything but ASCII white space; none in NULL. With its key, if asked."""
+    read = docs.select(F.col("doc_id").cast("long"), *[row_key().alias("row_key")] * keyed, F.col("source").cast("string"), "text")
+    return stored(read.mapInArrow(_sizes, f"doc_id long, {'row_key long, ' * keyed}source string, size long"), "document-sizes")
 
 
 def mixed_documents(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, seed: int = 0) -> DataFrame:
-    """The rows of ``docs`` as often as the mix takes them, with all their columns. Repeated rows count as one document."""
-    known = document_sizes(docs).dropDuplicates(["doc_id"])
-    taken = mix_sources(docs, weights, seed, known).where("copies > 0").select("doc_id", "copies")
-    taken = taken.select("doc_id", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).drop("col")
-    return docs.dropDuplicates(["doc_id"]).join(taken, "doc_id").select(*docs.columns)
+    """The rows of ``docs`` as often as the mix takes them, with all their columns.
+
+    Rows of the same doc_id and text count as one document; a doc_id may be NULL or stand for several texts.
+    """
+    known = document_sizes(docs, keyed=True).dropDuplicates(["row_key"])
+    taken = mix_sources(docs, weights, seed, known).where("copies > 0").select("row_key", "copies")
+    taken = taken.select("row_key", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).drop("col")
+    return docs.withColumn("row_key", row_key()).dropDuplicates(["row_key"]).join(taken, "row_key").select(*docs.columns)
 
 
 def source_mix(spark: SparkSession, root: str) -> DataFrame:

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.components import components, stored
+from quarry.llm.components import components, row_key, stored
 from quarry.llm.words import ALNUM, groups, hashed_words, mix, slices
 from quarry.sources.tables import read_table
 
@@ -235,9 +235,15 @@ def similar_documents(docs: DataFrame) -> DataFrame:
 
 
 def one_of_each(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` without those similar to a row that stays: of each class, the smallest doc_id."""
-    kept = similar_documents(docs).where("class_id = doc_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
+    """The rows of ``docs`` without those similar to a row that stays: of each class, the smallest doc_id, NULL last.
+
+    Rows are told apart by doc_id and text together, so that a doc_id may be NULL or stand for several texts.
+    """
+    keyed = docs.withColumn("row_key", row_key())
+    classes = similar_documents(keyed.select(F.col("row_key").alias("doc_id"), "text")).select(F.col("doc_id").alias("row_key"), "class_id").distinct()
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "row_key"))
+    kept = keyed.select("row_key", "doc_id").join(classes, "row_key").groupBy("class_id").agg(first.alias("first")).select("first.row_key")
+    return keyed.join(kept, "row_key", "left_semi").dropDuplicates(["row_key"]).select(*docs.columns)
 
 
 def document_classes(spark: SparkSession, root: str) -> DataFrame:
