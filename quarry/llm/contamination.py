@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.llm.components import stored
 from quarry.sources.tables import read_table
 
 WINDOW = 13
@@ -89,30 +90,36 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -
             room = AUTOMATON_CHARS - len(item[1]) * window
         parts[-1].append(item)
     read = docs.select(F.col("doc_id").cast("long"), "text")
-    for k, part in enumerate(parts):
-        last = k == len(parts) - 1
-        schema = _SCHEMA if last else _SCHEMA + ", text string"
-        read = read.mapInArrow(_scanner(part, window, last), schema)
-    return read
-
-
-def _scanner(items: list[tuple[str, str]], window: int, last: bool):
+    if len(parts) == 1:
+        return read.mapInArrow(_scanner(parts[0], window), _SCHEMA)
+    # What each part finds is stored before the next one starts, so that a task never holds more than one automaton.
+    read = stored(read.withColumn("row", F.monotonically_increasing_id()), "texts")
+    found = None
+    for part in parts:
+        hits = read.mapInArrow(_scanner(part, window), _SCHEMA + ", row long")
+        hits = stored(hits if found is None else hits.where("n_hit > 0"), "passages")
+        found = hits if found is None else found.unionByName(hits)
+    found = found.groupBy("row").agg(F.min("doc_id").alias("doc_id"), F.max("n_words").alias("n_words"), F.flatten(F.collect_list("passages")).alias("passages"))
+    covered = F.array_distinct(F.flatten(F.transform("passages", lambda p: F.sequence(p["first_word"], p["last_word"]))))
+    return found.select("doc_id", "n_words", F.size(covered).cast("long").alias("n_hit"), "passages")
+
+
+def _scanner(items: list[tuple[str, str]], window: int):
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         automaton = _automaton(items, window)
         passage = pa.struct([("start", pa.int32()), ("end", pa.int32()), ("first_word", pa.int32()), ("last_word", pa.int32()), ("item_id", pa.string())])
         for batch in batches:
             sizes, hits, found = [], [], []
-            before = batch.column("passages").to_pylist() if "passages" in batch.schema.names else [[]] * batch.num_rows
-            for text, known in zip(batch.column("text"), before):
+            for text in batch.column("text"):
                 text = text.as_py() or ""
                 words = words_of(text)
-                passages = known + _occurrences(automaton, text, words)
+                passages = _occurrences(automaton, text, words)
                 sizes.append(len(words))
                 hits.append(_covered(passages, len(words)) if passages else 0)
                 found.append(passages)
             columns = {"doc_id": batch.column("doc_id"), "n_words": pa.array(sizes, pa.int64()), "n_hit": pa.array(hits, pa.int64()),
                        "passages": pa.array(found, pa.list_(passage))}
-            yield pa.RecordBatch.from_pydict(columns if last else columns | {"text": batch.column("text")})
+            yield pa.RecordBatch.from_pydict(columns | ({"row": batch.column("row")} if "row" in batch.schema.names else {}))
 
     return scan
 
