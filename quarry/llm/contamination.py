@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.components import stored
+from quarry.llm.components import row_key, stored
 from quarry.sources.tables import read_table
 
 WINDOW = 13
@@ -130,9 +130,10 @@ def is_contaminated():
 
 
 def without_benchmark(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that are not contaminated, with all their columns. Rows of one doc_id go together."""
-    found = find_passages(docs, benchmark).where(is_contaminated()).select("doc_id").distinct()
-    return docs.join(found, "doc_id", "left_anti").select(*docs.columns)
+    """The rows of ``docs`` that are not contaminated, with all their columns. A doc_id may be NULL or stand for several texts."""
+    keyed = docs.select(row_key().alias("doc_id"), "text")
+    found = find_passages(keyed, benchmark).where(is_contaminated()).select(F.col("doc_id").alias("found")).distinct()
+    return docs.join(found, row_key() == found["found"], "left_anti")
 
 
 def contaminated_documents(spark: SparkSession, root: str) -> DataFrame:

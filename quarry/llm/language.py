@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.llm.components import stored
 from quarry.llm.words import slices, text_bytes
 from quarry.sources.tables import read_table
 
@@ -94,8 +95,10 @@ class LanguageModel:
 
 def learn_languages(labelled: DataFrame) -> LanguageModel | None:
     """Fit a model on TEXTS rows at most of each language of ``labelled`` (doc_id, text, lang), or None without any."""
-    ids = labelled.where("lang is not null and text is not null").select("doc_id", "lang", F.xxhash64("doc_id").alias("order"))
-    chosen = ids.withColumn("rank", F.expr("row_number() over (partition by lang order by order, doc_id)")).where(F.col("rank") <= TEXTS)
+    ids = stored(labelled.where("lang is not null and text is not null").select("doc_id", "lang", F.xxhash64("doc_id").alias("order")), "labelled-languages")
+    # The smallest hashes are taken. A bound that about twice as many pass keeps the rest of a large language out of its ranking.
+    share = ids.groupBy("lang").agg((2 * TEXTS / F.count("*")).alias("share"))
+    chosen = ids.join(share, "lang").where(F.col("order") / 2.0**64 + 0.5 <= F.col("share")).withColumn("rank", F.expr("row_number() over (partition by lang order by order, doc_id)")).where(F.col("rank") <= TEXTS)
     texts = labelled.select("doc_id", "text").join(F.broadcast(chosen.select("doc_id", "lang", "order")), "doc_id")
     examples = texts.select("lang", "order", "text").mapInArrow(_sparse, "lang string, order long, at array<int>, share array<float>").toArrow().to_pandas()
     return LanguageModel(examples.sort_values(["order", "lang"], ignore_index=True)) if len(examples) else None

@@ -51,7 +51,9 @@ def without_boilerplate(docs: DataFrame, site: str = "source", sites: int = SITE
     again = lines.join(found, "line").where(F.struct("doc_id", "row", "place") != F.col("first"))
     removed = again.groupBy("row").agg(F.collect_set("place").alias("removed"))  # at most a text's own lines
     parts = F.split("text", "\n")
-    left = F.when(F.col("removed").isNull(), F.col("text")).otherwise(F.array_join(F.filter(parts, lambda x, i: ~F.array_contains("removed", i)), "\n"))
+    # The one-element array has the text split once, not once for each line.
+    rest = F.transform(F.array(parts), lambda p: F.array_join(F.transform(F.array_except(F.sequence(F.lit(0), F.size(p) - 1), "removed"), lambda i: p[i]), "\n"))[0]
+    left = F.when(F.col("removed").isNull(), F.col("text")).otherwise(rest)
     return docs.join(removed, "row", "left").select("doc_id", F.when(F.col("text").isNull(), 0).otherwise(F.size(parts)).cast("long").alias("n_lines"),
                                                     F.coalesce(F.size("removed"), F.lit(0)).cast("long").alias("n_removed"), left.alias("text"))
 

@@ -116,6 +116,7 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, seed: int
 
     alike = lambda a, b, *keys: [a[k].eqNullSafe(b[k]) for k in keys]
     plan = counts.join(goals, alike(counts, goals, "source")).select(counts["source"], "size", "n", "source_size", "target")
+    plan = plan.repartition(min(2 * len(sources) + 1, 10_000), "source")  # by number, since small sources take as long as large ones
     plan = stored(plan.groupBy("source").applyInPandas(_take, plan.schema.simpleString()[7:-1].replace(":", " ") + ", passes long, more long"), "plan")
 
     # Whole ranges of hashes are taken as long as they fit; the range in which the count runs out is ranked.

@@ -17,29 +17,37 @@ KINDS = {
     "assign": (r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 12),
     "access": (r"AKIA[A-Z0-9]+", 0, 18),
     "hex": (r"[0-9a-f]{16,}", 0, 16),
-    "opaque": (r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])(?=[^A-Z\s]*[A-Z])(?=[^a-z\s]*[a-z])[A-Za-z0-9+/_-]{20,}", 0, 20),
+    "opaque": (r"[A-Za-z0-9+/_-]{20,}", 0, 20),
 }
 BASE = ("assign", "access", "hex")
 #: Owners from which on a value is a copied example.
 COPIED = 3
 
 
-def findings(text: Column, kind: str) -> Column:
-    """Matches of a kind as an array of (start, rank, end, kind, value); characters are code points, ends exclusive."""
-    pattern, group, least = KINDS[kind]
+def _matches(text: Column, kind: str) -> Column:
+    """All matches of a kind in order: (rank, i, gap, length, value), ``gap`` being the characters since the match before."""
+    pattern, group, _ = KINDS[kind]
     found = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("match"),
                          F.regexp_extract_all(text, F.lit(pattern), F.lit(group)).alias("value"))
-    rank = list(KINDS).index(kind)
-    none = F.expr("cast(array() as array<struct<start:int,rank:int,end:int,kind:string,value:string>>)")
+    one = lambda x, i: F.struct(F.lit(list(KINDS).index(kind)).alias("rank"), i.alias("i"), F.length(x["gap"]).alias("gap"), F.length(x["match"]).alias("length"), x["value"].alias("value"))
+    # The piece after the last match has none itself. A cheap look decides whether a text needs the pattern thrice.
+    return F.when(text.rlike(pattern), F.filter(F.transform(found, one), lambda x: x["length"].isNotNull())).otherwise(
+        F.expr("cast(array() as array<struct<rank:int,i:int,gap:int,length:int,value:string>>)"))
 
-    def step(state: Column, x: Column) -> Column:
-        start = state["at"] + F.length(x["gap"])
-        end = start + F.length(x["match"])
-        one = F.struct(start.alias("start"), F.lit(rank).alias("rank"), end.alias("end"), F.lit(kind).alias("kind"), x["value"].alias("value"))
-        return F.struct(end.alias("at"), F.when(F.length(x["value"]) >= least, F.concat(state["found"], F.array(one))).otherwise(state["found"]).alias("found"))
 
-    # The piece after the last match has none itself.
-    return F.aggregate(F.filter(found, lambda x: x["match"].isNotNull()), F.struct(F.lit(0).alias("at"), none.alias("found")), step, lambda s: s["found"])
+def _findings(matches: DataFrame) -> DataFrame:
+    """Matches with their places in the text, without those that are too short or, if opaque, too plain or inside others."""
+    kinds, least = (F.array(*map(F.lit, values)) for values in (KINDS, [k[2] for k in KINDS.values()]))
+    placed = matches.withColumn("end", F.expr("sum(gap + length) over (partition by row, rank order by i rows unbounded preceding)").cast("int"))
+    placed = placed.where(F.length("value") >= least[F.col("rank")]).select("*", (F.col("end") - F.col("length")).alias("start"), kinds[F.col("rank")].alias("kind"))
+    opaque = F.col("kind") == "opaque"
+    mixed = F.col("value").rlike("[0-9]") & F.col("value").rlike("[a-z]") & F.col("value").rlike("[A-Z]")
+    # The other findings around each one: the furthest end of those before it, the next start of those after it.
+    around = placed.where(~opaque | mixed).withColumns({
+        "reached": F.expr("max(if(kind <> 'opaque', end, null)) over (partition by row order by start, rank rows between unbounded preceding and 1 preceding)"),
+        "next": F.expr("min(if(kind <> 'opaque', start, null)) over (partition by row order by start desc, rank desc rows between unbounded preceding and 1 preceding)")})
+    inside = (F.coalesce("reached", F.lit(0)) > F.col("start")) | (F.coalesce("next", F.col("end")) < F.col("end"))
+    return around.where(~opaque | ~inside)
 
 
 def find_secrets(docs: DataFrame, repository: str = "doc_id", owner: str = "source") -> DataFrame:
@@ -50,18 +58,15 @@ def find_secrets(docs: DataFrame, repository: str = "doc_id", owner: str = "sour
     findings; ``found`` is NULL where nothing is left. NULL texts are empty. A missing owner or repository counts as one of its own. Repeated rows add none.
     """
     text = F.coalesce("text", F.lit(""))
-    # A cheap look decides whether a text needs the patterns at all.
-    some = lambda kind: F.when(text.rlike(KINDS[kind][0]), findings(text, kind)).otherwise(F.expr("cast(array() as array<struct<start:int,rank:int,end:int,kind:string,value:string>>)"))
     read = docs.select(F.col("doc_id").cast("long"), F.coalesce(F.col(repository).cast("string"), F.lit("")).alias("repository"), F.coalesce(F.col(owner).cast("string"), F.lit("")).alias("owner"),
-                       F.array_sort(F.concat(*(some(k) for k in KINDS))).alias("found"))
+                       F.concat(*(_matches(text, k) for k in KINDS)).alias("matches"))
     read = stored(read.withColumn("row", F.monotonically_increasing_id()), "secrets")
-    single = read.select("row", "repository", "owner", F.explode("found").alias("f"), "found").withColumn("secret", F.xxhash64("f.value"))
+    single = stored(_findings(read.select("row", "repository", "owner", F.explode("matches").alias("m")).select("row", "repository", "owner", "m.*")).select(
+        "row", "repository", "owner", "start", "rank", "end", "kind", "value", F.xxhash64("value").alias("secret")), "findings")
     owners = single.groupBy("secret", "owner").agg(F.lit(1).alias("one")).groupBy("secret").agg(F.count("*").alias("owners"))
     repositories = single.groupBy("secret", "repository").agg(F.lit(1).alias("one")).groupBy("secret").agg(F.count("*").alias("repositories"))
-    inside = F.exists("found", lambda g: (g["kind"] != "opaque") & (g["start"] < F.col("f.end")) & (g["end"] > F.col("f.start")))
-    judged = single.withColumn("inside", inside).drop("found").join(owners, "secret").join(repositories, "secret").withColumn("live", F.col("owners") < COPIED)
-    judged = judged.where((F.col("f.kind") != "opaque") | (F.col("live") & ~F.col("inside")))
-    judged = judged.groupBy("row").agg(F.array_sort(F.collect_list(F.struct("f.start", "f.rank", "f.end", "f.kind", "f.value", "owners", "repositories", "live"))).alias("found"))
+    judged = single.join(owners, "secret").join(repositories, "secret").withColumn("live", F.col("owners") < COPIED).where("kind <> 'opaque' or live")
+    judged = judged.groupBy("row").agg(F.array_sort(F.collect_list(F.struct("start", "rank", "end", "kind", "value", "owners", "repositories", "live"))).alias("found"))
     return read.select("row", "doc_id").join(judged, "row", "left").drop("row")
 
 

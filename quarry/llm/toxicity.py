@@ -16,7 +16,7 @@ from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.components import stored
+from quarry.llm.components import row_key, stored
 from quarry.llm.words import ALNUM, Lookup, hashed_words, mix, slices
 from quarry.sources.tables import read_table
 
@@ -149,17 +149,20 @@ def _held_out():
 
 
 def labelled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Texts with a toxicity label, without the fifth of them that is held out for tests."""
-    labels = labels.where("toxic is not null").where(~_held_out()).select("doc_id", F.col("toxic").alias("label")).dropDuplicates(["doc_id"])
+    """Texts with a toxicity label, without the fifth of them that is held out for tests. Of several labels, the
+    highest counts; a label of a doc_id that stands for several texts tells nothing."""
+    labels = labels.where("toxic is not null").where(~_held_out()).groupBy("doc_id").agg(F.max("toxic").alias("label"))
     share = min(1.0, LABELLED / max(1, labels.count()))
     chosen = labels.where(F.pmod(F.xxhash64(F.lit("sample"), "doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
-    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").groupBy("doc_id", "label").agg(F.min("text").alias("text"), F.max("text").alias("other"))
+    return texts.where(F.col("text").eqNullSafe(F.col("other"))).select("doc_id", "text", "label")
 
 
 def without_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that are rather not toxic, with all their columns. Rows of one doc_id go together."""
-    toxic = score_toxicity(docs, labelled_texts(docs, labels)).where("score >= 0.5").select("doc_id").distinct()
-    return docs.join(toxic, "doc_id", "left_anti").select(*docs.columns)
+    """The rows of ``docs`` that are rather not toxic, with all their columns. A doc_id may be NULL or stand for several texts."""
+    keyed = docs.select(row_key().alias("doc_id"), "text")
+    toxic = score_toxicity(keyed, labelled_texts(docs, labels)).where("score >= 0.5").select(F.col("doc_id").alias("toxic")).distinct()
+    return docs.join(toxic, row_key() == toxic["toxic"], "left_anti")
 
 
 def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
