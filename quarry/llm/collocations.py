@@ -7,6 +7,7 @@ at once, word by word, and the counts of all tasks are added up.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,10 +23,10 @@ from quarry.sources.tables import read_table
 LEAST, REPORTED = 10, 2000
 #: A shorter phrase goes when a longer one around it has this percentage of its occurrences.
 COVERED = 50
-#: Phrases in one trie, which takes about 90 bytes for each. More phrases take more tries, and one more scan for each.
-TRIE_PHRASES = 3_000_000
+#: Phrases in one trie, which takes about 70 bytes for each. More phrases take more tries, and one more scan for each.
+TRIE_PHRASES = 2_000_000
 #: Rows that a task gathers before it merges equal ones.
-HELD = 4_000_000
+HELD = 2_000_000
 #: Frequent pairs are marked in 2**27 bits, whatever their number.
 FILTER_BITS = 27
 
@@ -152,9 +153,8 @@ class PhraseTrie:
                 node[rows] = nodes + own
                 nodes += len(edges)
         self._place(np.concatenate(parents), np.concatenate(digits), nodes, np.random.default_rng(seed))
-        self.phrase = np.full(len(self.base), -1, np.int32)
-        self.phrase[self.cell[node]] = np.arange(len(phrases))
-        self.phrases, self.lengths = phrases, lengths
+        self.accepting = self.cell[node].astype(np.int32)  # the state of each phrase
+        self.phrases, self.lengths = phrases, lengths.astype(np.int8)
         del self.cell
 
     @staticmethod
@@ -164,7 +164,7 @@ class PhraseTrie:
     def _place(self, parent: np.ndarray, digit: np.ndarray, nodes: int, rng: np.random.Generator) -> None:
         """Give every state a base at which all cells of its children are free: random ones are tried for many states at once."""
         width = int(digit.max(initial=0)) + 1
-        size = 3 * nodes + 2 * width
+        size = 2 * nodes + 2 * width
         degree = np.bincount(parent, minlength=nodes)
         first = np.concatenate([[0], np.cumsum(degree)])  # edges stand in the order of their parents
         self.cell, base = np.zeros(nodes, np.int64), np.zeros(nodes, np.int64)
@@ -215,54 +215,89 @@ class PhraseTrie:
             yield states, at
 
 
+#: A task hands on its counts in so many blocks, each of which is added up over all tasks.
+BLOCKS = 64
+_BLOCK = "block int, counts binary, places array<int>, langs array<string>, words array<string>"
 _COUNTS = "w1 long, w2 long, w3 long, n long, lang string, word string"
 
 
 def _counter(trie: PhraseTrie, totals: bool):
-    """Occurrences of the trie's phrases in a task, the text of each single word, and, if asked, the number of all words by language."""
+    """Occurrences of the trie's phrases in a task, in blocks, with the texts of its single words. Block -1 counts all words by language, if asked."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts, named = np.zeros(len(trie.base), np.int64), np.zeros(len(trie.base), bool)
-        held, size = [], 0
+        counts, all_words = np.zeros(len(trie.base), np.int64), Counter()
+        number = np.full(len(trie.base), -1, np.int32)  # of phrases of one word not met yet
+        single = np.flatnonzero(trie.lengths == 1)
+        number[trie.accepting[single]] = single
+        names = []
         for batch in (piece for whole in batches for piece in slices(whole)):
             p = Positions(batch)
             lang = batch.column("lang")
-            if totals:
-                own = np.diff(p.words.first)
-                yield _rows(batch.column("lang_key").to_numpy(), own, lang, pa.nulls(len(own), pa.string()))
+            for name, n in zip(lang.to_pylist(), np.diff(p.words.first).tolist()):
+                all_words[name] += n
             for k, (states, at) in enumerate(trie.visits(p)):
-                states, at = (x[trie.phrase[states] >= 0] for x in (states, at))
-                held.append(states)
-                size += len(states)
+                reached, first, times = np.unique(states, return_index=True, return_counts=True)
+                counts[reached] += times
                 if k == 0:
-                    new, first = np.unique(np.where(named[states], -1, states), return_index=True)
-                    first = at[first[new >= 0]]
-                    named[new[new >= 0]] = True
-                    if len(first):
-                        yield _rows(p.symbols[first].view(np.int64), np.zeros(len(first), np.int64), lang.take(pa.array(p.text[first])), p.strings(first))
-            if size > HELD:
-                counts += np.bincount(np.concatenate(held), minlength=len(counts))
-                held, size = [], 0
-        if held:
-            counts += np.bincount(np.concatenate(held), minlength=len(counts))
-        found = np.flatnonzero(counts)
-        for a in range(0, len(found), 1 << 18):
-            states = found[a:a + (1 << 18)]
-            phrase = trie.phrase[states]
-            columns = {f"w{k + 1}": pa.array(trie.phrases[phrase, k].view(np.int64), mask=trie.lengths[phrase] <= k) for k in range(3)}
-            yield pa.RecordBatch.from_pydict(columns | {"n": counts[states], "lang": pa.nulls(len(states), pa.string()), "word": pa.nulls(len(states), pa.string())})
-
-    def _rows(symbol, n, lang, word) -> pa.RecordBatch:
-        none = pa.nulls(len(symbol), pa.int64())
-        return pa.RecordBatch.from_pydict({"w1": symbol, "w2": none, "w3": none, "n": n, "lang": lang, "word": word})
+                    new = number[reached] >= 0
+                    at = at[first[new]]
+                    names.append(pa.table({"place": number[reached[new]], "lang": lang.take(pa.array(p.text[at])), "word": p.strings(at)}))
+                    number[reached[new]] = -1
+        if not names:
+            return
+        names = pa.concat_tables(names).sort_by("place")
+        counts, size = counts[trie.accepting], -(-len(trie.phrases) // BLOCKS)
+        cuts = np.searchsorted(names["place"].to_numpy(), np.arange(BLOCKS + 1) * size)
+        rows = [(k, counts[k * size:(k + 1) * size].tobytes(), *(names.slice(a, b - a)[c].to_pylist() for c in names.column_names))
+                for k, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])) if counts[k * size:(k + 1) * size].any()]
+        if totals:
+            rows.append((-1, np.array([*all_words.values()], np.int64).tobytes(), [], [*all_words], []))
+        for row in rows:
+            yield pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(row, (pa.int32(), pa.binary(), pa.list_(pa.int32()), pa.list_(pa.string()), pa.list_(pa.string())))],
+                                             ["block", "counts", "places", "langs", "words"])
 
     return count
 
 
+def _adder(phrases: np.ndarray, lengths: np.ndarray):
+    """The sums of equal blocks, which follow each other, as one row a phrase or language."""
+    size = -(-len(phrases) // BLOCKS)
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last, sums, names, all_words = None, None, {}, Counter()
+        for row in (row for batch in batches for piece in range(batch.num_rows) for row in batch.slice(piece, 1).to_pylist()):
+            counts = np.frombuffer(row["counts"], np.int64)
+            if row["block"] == -1:
+                all_words.update(dict(zip(row["langs"], counts.tolist())))
+                continue
+            if row["block"] != last:
+                if sums is not None:
+                    yield from rows(last, sums, names)
+                last, sums, names = row["block"], np.zeros(len(counts), np.int64), {}
+            sums += counts
+            names.update(zip(row["places"], zip(row["langs"], row["words"])))
+        if sums is not None:
+            yield from rows(last, sums, names)
+        if all_words:
+            none = pa.nulls(len(all_words), pa.int64())
+            yield pa.RecordBatch.from_arrays([none, none, none, pa.array(all_words.values(), pa.int64()), pa.array(all_words, pa.string()), none.cast(pa.string())], columns)
+
+    columns = [c.split()[0] for c in _COUNTS.split(", ")]
+
+    def rows(block, sums, names):
+        at = np.flatnonzero(sums)
+        phrase = at + block * size
+        symbols = [pa.array(phrases[phrase, k].view(np.int64), mask=lengths[phrase] <= k) for k in range(3)]
+        known = [names.get(k, (None, None)) for k in phrase.tolist()]
+        yield pa.RecordBatch.from_arrays([*symbols, pa.array(sums[at]), *(pa.array([v[k] for v in known], pa.string()) for k in (0, 1))], columns)
+
+    return add
+
+
 def count_phrases(docs: DataFrame) -> DataFrame:
     """(w1, w2, w3, n, lang, word): occurrences of all frequent phrases of ``docs`` (text, lang) and of the words in them.
 
     w1 to w3 are the symbols of the words, NULL beyond the phrase's end. Single words carry their text and language;
-    a row without a word has the number of all words of its language.
+    a row without symbols has the number of all words of its language.
     """
     lang = F.coalesce(F.col("lang").cast("string"), F.lit("und"))
     docs = docs.select("text", lang.alias("lang"), F.xxhash64(lang).alias("lang_key"))
@@ -279,7 +314,8 @@ def count_phrases(docs: DataFrame) -> DataFrame:
         symbols = np.stack([own[w].fill_null(0).to_numpy().view(np.uint64) for w in ("w1", "w2", "w3")], axis=1)
         lengths = 1 + sum(own[w].is_valid().to_numpy().astype(np.int64) for w in ("w2", "w3"))
         trie = PhraseTrie(symbols, lengths)
-        found = docs.mapInArrow(_counter(trie, part == 0), _COUNTS).groupBy("w1", "w2", "w3").agg(F.sum("n").alias("n"), F.max("lang").alias("lang"), F.max("word").alias("word"))
+        blocks = docs.mapInArrow(_counter(trie, part == 0), _BLOCK).repartition("block").sortWithinPartitions("block")
+        found = blocks.mapInArrow(_adder(symbols, lengths), _COUNTS)
         found = stored(found, "phrase-counts")  # one trie at a time in a task
         counts = found if counts is None else counts.unionByName(found)
     return counts
@@ -301,7 +337,7 @@ def mine_phrases(docs: DataFrame, reported: int = REPORTED) -> DataFrame:
     """
     counts = count_phrases(docs)
     words = counts.where("word is not null").select("w1", "n", "lang", "word")
-    totals = counts.where("w2 is null and word is null and lang is not null").select("lang", F.col("n").alias("all_words"))
+    totals = counts.where("w1 is null").select("lang", F.col("n").alias("all_words"))
     pairs = counts.where("w2 is not null and w3 is null").select("w1", "w2", F.col("n").alias("a"))
     triples = counts.where("w3 is not null").select("w1", "w2", "w3", F.col("n").alias("a"))
     word = lambda k: words.select(F.col("w1").alias(f"w{k}"), F.col("n").alias(f"n{k}"), F.col("word").alias(f"t{k}"), *[F.col("lang")] * (k == 1))

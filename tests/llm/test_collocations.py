@@ -67,7 +67,7 @@ def test_trie_finds_its_phrases_and_no_others():
     trie = collocations.PhraseTrie(phrases, np.full(len(phrases), 2))
     one, on = trie.next(np.zeros(len(phrases), np.int64), trie.number(phrases[:, 0]))
     two, on = trie.next(one, trie.number(phrases[on, 1]))
-    assert len(on) == len(phrases) and (trie.phrase[two] == np.arange(len(phrases))).all()
+    assert len(on) == len(phrases) and (trie.accepting == two).all()
     others = rng.choice(words, (4000, 2))
     one, first = trie.next(np.zeros(4000, np.int64), trie.number(others[:, 0]))
     _, on = trie.next(one, trie.number(others[first, 1]))
