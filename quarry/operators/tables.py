@@ -158,14 +158,6 @@ def with_own_key(df: DataFrame, key: str) -> DataFrame:
     return df.join(single, key, "left_semi")
 
 
-def bridge_join(left: DataFrame, bridge: DataFrame, right: DataFrame, left_keys: list[str], right_keys: list[str],
-                where: Column | None = None) -> DataFrame:
-    """Many-to-many join through a bridge table (left keys and right keys both on the bridge),
-    with an optional condition on the bridge rows (a validity period, a role)."""
-    b = bridge if where is None else bridge.where(where)
-    return left.join(b, left_keys).join(right, right_keys)
-
-
 def keep_matching(df: DataFrame, allowed: DataFrame, keys: list[str]) -> DataFrame:
     return df.join(allowed.select(*keys).distinct(), keys, "left_semi")
 

@@ -9,9 +9,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.operators import audit as A
+from quarry.operators.nested import leaves, structure_problems
+from quarry.operators.periods import join_periods
 from quarry.session import path_exists, scratch_path
-from quarry.sources.tables import read_table
-from quarry.functions.dates import ntz
+from quarry.sources.tables import read_table, stored
+from quarry.functions.dates import epoch_micros, from_epoch_micros, ntz
 
 SUPPORTED_RUNTIMES = ["15.4.x-scala2.12", "14.3.x-scala2.12", "13.3.x-scala2.12"]
 
@@ -155,6 +157,69 @@ def audit_required_controls(spark: SparkSession, root: str) -> DataFrame:
     return facts.select(*A.RUN_KEY, F.inline(F.array(*_required_findings()))).drop("details")
 
 
+def token_exposure_periods(spark: SparkSession, root: str) -> DataFrame:
+    """When each tenant's access tokens were valid while its IP access lists were off, as completed runs found them."""
+    inventory = _inventory(spark, root).where("run_completed")
+    runs = A.run_facts(inventory, [IP_ACCESS_LISTS]).select("tenant", "run_id", epoch_micros("check_time").alias("at"), (A.count_of(IP_ACCESS_LISTS.name) == 0).alias("off"))
+    # A tenant has as many rows as it had runs. Runs that follow each other in one state are one period.
+    by_time = "over (partition by tenant order by at, run_id)"
+    turns = runs.withColumn("before", F.expr(f"lag(off) {by_time}")).where("before is null or before <> off")
+    periods = turns.withColumn("off_until", F.expr(f"lead(at) {by_time}")).where("off").select("tenant", F.col("at").alias("off_from"), "off_until")
+    payload = F.try_parse_json("payload")
+    millis = lambda name: F.try_variant_get("_v", f"$.{name}", "bigint")
+    tokens = inventory.where("kind = 'token'").select("tenant", payload.alias("_v")).select(
+        "tenant", F.try_variant_get("_v", "$.token_id", "string").alias("token_id"), (millis("creation_time") * 1000).alias("valid_from"),
+        F.when(millis("expiry_time") != -1, millis("expiry_time") * 1000).alias("valid_until")).distinct().where("token_id is not null")
+    met = join_periods(periods, tokens, ["tenant"], ("off_from", "off_until"), ("valid_from", "valid_until"))
+    return met.select("tenant", "token_id", from_epoch_micros("overlap_start").alias("exposed_from"), from_epoch_micros("overlap_end").alias("exposed_to"))
+
+
+#: The payload field that names a resource of each kind.
+RESOURCE_NAMES = {"cluster": "cluster_name", "token": "token_id", "admin": "user_name", "metastore": "metastore_id", "job": "job_id", "setting": "name", "secret_scope": "name"}
+
+
+def inventory_config_changes(spark: SparkSession, root: str) -> DataFrame:
+    """What changed in each tenant's configuration between its last two completed runs, down to single nested values."""
+    inventory = _inventory(spark, root)
+    runs = A.latest_completed(inventory.groupBy(*A.RUN_KEY).agg(F.max("check_time").alias("check_time"), F.max("run_completed").alias("run_completed")), 2)
+    both = runs.groupBy("tenant").agg(F.count("*").alias("n")).where("n = 2")
+    rows = inventory.join(runs.join(both, "tenant", "left_semi").select(*A.RUN_KEY, "age"), A.RUN_KEY)
+    name = F.lit(None).cast("string")
+    for kind, field in RESOURCE_NAMES.items():
+        name = F.when(F.col("kind") == kind, F.try_variant_get("_v", f"$.{field}", "string")).otherwise(name)
+    resource = ["tenant", "kind", "resource"]
+    in_run = [F.bool_or(F.col("age") == 1).alias("latest"), F.bool_or(F.col("age") == 2).alias("previous")]
+    payloads = rows.select("tenant", "kind", "payload", "age", F.try_parse_json("payload").alias("_v")).where(F.schema_of_variant("_v").startswith("OBJECT"))
+    payloads = stored(payloads.withColumn("resource", name).where("resource is not null").groupBy(*resource, "payload").agg(*in_run), "payloads")
+    # Most resources have not changed at all, and need not be taken apart.
+    changed = payloads.join(payloads.where("latest <> previous").select(*resource).distinct(), resource, "left_semi")
+    values = leaves(changed.select(*resource, "latest", "previous", F.parse_json("payload").alias("_v")), "_v")
+    seen = values.groupBy(*resource, "path", "value").agg(F.bool_or("latest").alias("latest"), F.bool_or("previous").alias("previous"))
+    return seen.where("latest <> previous").select(*resource, "path", "value", F.when(F.col("latest"), "added").otherwise("removed").alias("change"))
+
+
+#: What the cluster rules expect of a payload.
+CLUSTER_STRUCTURE = {
+    "cluster_id": "string", "cluster_name": "string", "spark_version": "string", "data_security_mode": "string", "creator_user_name": "string",
+    "autotermination_minutes": "whole", "last_restarted_time": "whole", "ssh_public_keys": ["string"],
+    "init_scripts": [{"workspace": {"destination": "string"}}], "custom_tags": {"*": "string"}, "cluster_log_conf": {"s3": {"destination": "string"}}}
+CLUSTER_REQUIRED = ["cluster_id", "spark_version"]
+
+
+def cluster_schema_gate(spark: SparkSession, root: str, stop: bool = False) -> DataFrame:
+    """Where cluster payloads depart from the structure that the rules rely on. With ``stop``, a required field that is missing or
+    of another type raises an error, so that the load that follows does not run."""
+    rows = _inventory(spark, root).where("kind = 'cluster'").distinct().select("tenant", F.try_parse_json("payload").alias("_v"))
+    problems = rows.where(F.schema_of_variant("_v").startswith("OBJECT")).select("tenant", F.explode(F.array_distinct(structure_problems(F.col("_v"), CLUSTER_STRUCTURE))).alias("p"))
+    found = problems.groupBy("tenant", "p.path", "p.problem").agg(F.count("*").alias("n_payloads"))
+    if stop:
+        found = stored(found, "cluster-problems")
+        broken = found.where(F.col("path").isin(CLUSTER_REQUIRED) & (F.col("problem") != "added")).select("path").distinct().collect()
+        if broken:
+            raise ValueError(f"required cluster fields are missing or of another type: {sorted(r['path'] for r in broken)}")
+    return found
+
+
 def audit_admin_count(spark: SparkSession, root: str, limit: int = 5) -> DataFrame:
     n = A.count_of(ACTIVE_ADMINS.name)
     return A.run_facts(_inventory(spark, root), [ACTIVE_ADMINS]).select(

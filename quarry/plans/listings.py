@@ -468,10 +468,12 @@ def listing_price_histogram(spark: SparkSession, root: str) -> DataFrame:
     return price_histogram(with_price(listings(spark, root)))
 
 
-def listing_stream_scoring(spark: SparkSession, root: str, files_per_batch: int | None = None) -> DataFrame:
+def listing_stream_scoring(spark: SparkSession, root: str, files_per_batch: int | None = None, store: str | None = None) -> DataFrame:
     """Listings read as a stream, cleaned with the model's saved medians and scored by the
     saved linear model; predictions appended to a Parquet sink partitioned by scrape date
-    (the file sink's log makes each row land exactly once, also across restarts)."""
+    (the file sink's log makes each row land exactly once, also across restarts). ``store`` holds the predictions and the
+    stream's checkpoint; given again, only new files are read."""
+    store = store or scratch_path(spark, "listing-scoring")
     model, _, medians = linear_model(spark, root)
     schema = listings(spark, root).schema
     reader = spark.readStream.schema(schema)
@@ -479,9 +481,9 @@ def listing_stream_scoring(spark: SparkSession, root: str, files_per_batch: int
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     clean, _ = cleanse(reader.parquet(stream_path(root, "listings.parquet")), medians)
     scored = model.transform(clean).select("listing_id", "snapshot_date", "prediction")
-    sink = scratch_path(spark, "listing-predictions")
+    sink = f"{store}/predictions"
     q = (scored.writeStream.format("parquet").partitionBy("snapshot_date")
-         .option("checkpointLocation", scratch_path(spark, "ckpt-listing-scoring"))
+         .option("checkpointLocation", f"{store}/checkpoint")
          .trigger(availableNow=True).start(sink))
     q.awaitTermination()
     return spark.read.parquet(sink).select("listing_id", "snapshot_date", "prediction")

@@ -79,11 +79,13 @@ def merge_feature_table(features: DataFrame, path: str, keys: list[str]) -> Data
     return spark.read.parquet(f"{path}/v={nxt}")
 
 
-def pickup_features_stream(spark: SparkSession, root: str, files_per_batch: int | None = None) -> DataFrame:
-    """Pickup features from trips read as a stream (see :mod:`quarry.streaming.features`)."""
+def pickup_features_stream(spark: SparkSession, root: str, files_per_batch: int | None = None, store: str | None = None) -> DataFrame:
+    """Pickup features from trips read as a stream (see :mod:`quarry.streaming.features`).
+
+    ``store`` holds the features and the stream's state; given again, only new files are read."""
+    store = store or scratch_path(spark, "pickup-features-stream")
     stream = trip_stream(spark, root, files_per_batch=files_per_batch)
-    return run_feature_stream(spark, stream, scratch_path(spark, "pickup-features-stream"),
-                              scratch_path(spark, "ckpt-pickup-features"))
+    return run_feature_stream(spark, stream, f"{store}/features", f"{store}/checkpoint")
 
 
 def dropoff_zip_features(spark: SparkSession, root: str) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators.changes import change_feed, current_state, latest_rows_with_ties
+from quarry.operators.versions import write_versions
 from quarry.session import scratch_path
 from quarry.sources.tables import read_table, stream_path
 from quarry.streaming import ingest
@@ -34,20 +35,22 @@ def change_stream(spark: SparkSession, folder: str, glob: str = "user_changes.pa
 
 
 def silver_from_stream(spark: SparkSession, folder: str, glob: str = "user_changes.parquet",
-                       files_per_batch: int | None = None, feed_root: str | None = None) -> tuple[str, DataFrame]:
+                       files_per_batch: int | None = None, feed_root: str | None = None, store: str | None = None) -> tuple[str, DataFrame]:
     """Run the silver merge over every change available now; returns the state folder and
-    the current silver table."""
-    state = scratch_path(spark, "silver-users")
+    the current silver table. ``store`` holds the table and the stream's checkpoint; given again, only new files are read."""
+    store = store or scratch_path(spark, "silver-users")
+    state = f"{store}/silver"
     ingest.merge_stream(spark, change_stream(spark, folder, glob, files_per_batch), state, feed_root,
-                        scratch_path(spark, "ckpt-silver-users"), KEY, ORDER, VALUES)
+                        f"{store}/silver-checkpoint", KEY, ORDER, VALUES)
     silver = ingest.read_state(spark, state, KEY, VALUES)
     if silver is None:
         silver = spark.createDataFrame([], "id bigint, name string, address string, email string")
     return state, silver
 
 
-def cdc_silver_merge(spark: SparkSession, root: str) -> DataFrame:
-    return silver_from_stream(spark, root)[1]
+def cdc_silver_merge(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """The current user table, merged from the changes not read before (``store`` as above)."""
+    return silver_from_stream(spark, root, store=store)[1]
 
 
 def state_before(df: DataFrame, moment: dt.datetime) -> DataFrame:
@@ -64,12 +67,12 @@ def strip_quotes(c):
     return F.regexp_replace(c, '"', "")
 
 
-def cdc_gold_propagate(spark: SparkSession, root: str, files_per_batch: int | None = None) -> DataFrame:
-    """Silver by stream (writing its change feed), then gold by a stream over that feed."""
-    feed = scratch_path(spark, "silver-users-feed")
-    silver_from_stream(spark, root, files_per_batch=files_per_batch, feed_root=feed)
-    gold = scratch_path(spark, "gold-users")
-    ingest.propagate_stream(spark, feed, gold, scratch_path(spark, "ckpt-gold-users"), KEY, VALUES,
+def cdc_gold_propagate(spark: SparkSession, root: str, files_per_batch: int | None = None, store: str | None = None) -> DataFrame:
+    """Silver by stream (writing its change feed), then gold by a stream over that feed (``store`` as above)."""
+    store = store or scratch_path(spark, "gold-users")
+    feed, gold = f"{store}/feed", f"{store}/gold"
+    silver_from_stream(spark, root, files_per_batch=files_per_batch, feed_root=feed, store=store)
+    ingest.propagate_stream(spark, feed, gold, f"{store}/gold-checkpoint", KEY, VALUES,
                             transform={"address": strip_quotes})
     out = ingest.read_table_if_exists(spark, gold)
     if out is None:
@@ -86,6 +89,13 @@ def latest_user_change(spark: SparkSession, root: str) -> DataFrame:
     return latest_rows_with_ties(changes(spark, root), KEY, "operation_date")
 
 
+def user_table_versions(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Number every state the user table went through, one a delivery, and say what each changed.
+
+    ``operators.versions.read_version`` reads any of them from ``store``, which must be a new folder."""
+    return write_versions(changes(spark, root).distinct(), store or scratch_path(spark, "user-versions"), KEY, ORDER, VALUES, "file_name")
+
+
 _LATEST_SQL = """
 with c as (select distinct * from user_changes {where}),
 w as (select id, arg_max(struct_pack(operation_date, change_seq, name, address, email, operation),
