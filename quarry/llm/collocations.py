@@ -23,10 +23,10 @@ from quarry.sources.tables import read_table
 LEAST, REPORTED = 10, 2000
 #: A shorter phrase goes when a longer one around it has this percentage of its occurrences.
 COVERED = 50
-#: Phrases in one trie, which takes about 70 bytes for each. More phrases take more tries, and one more scan for each.
-TRIE_PHRASES = 2_000_000
+#: Phrases in one trie, which takes about 40 bytes for each. More phrases take more tries, and one more scan for each.
+TRIE_PHRASES = 1_500_000
 #: Rows that a task gathers before it merges equal ones.
-HELD = 2_000_000
+HELD = 500_000
 #: Frequent pairs are marked in 2**27 bits, whatever their number.
 FILTER_BITS = 27
 
@@ -104,8 +104,8 @@ def _sightings(length: int, marked: np.ndarray | None):
 
     def _rows(held):
         for symbols, n in held:
-            for a in range(0, len(n), 1 << 18):
-                part = slice(a, a + (1 << 18))
+            for a in range(0, len(n), 1 << 16):
+                part = slice(a, a + (1 << 16))
                 yield pa.RecordBatch.from_pydict({f"w{k + 1}": s[part].view(np.int64) for k, s in enumerate(symbols)} | {"n": n[part].astype(np.int32)})
 
     return see
@@ -154,7 +154,7 @@ class PhraseTrie:
                 nodes += len(edges)
         self._place(np.concatenate(parents), np.concatenate(digits), nodes, np.random.default_rng(seed))
         self.accepting = self.cell[node].astype(np.int32)  # the state of each phrase
-        self.phrases, self.lengths = phrases, lengths.astype(np.int8)
+        self.longest, self.lengths = phrases.shape[1], lengths.astype(np.int8)
         del self.cell
 
     @staticmethod
@@ -204,7 +204,7 @@ class PhraseTrie:
         ids = self.number(p.symbols)
         at = np.flatnonzero(ids >= 0)
         states = np.zeros(len(at), np.int64)
-        for k in range(self.phrases.shape[1]):
+        for k in range(self.longest):
             if k:
                 on = p.follows[at + k - 1]
                 at, states = at[on], states[on]
@@ -224,7 +224,7 @@ _COUNTS = "w1 long, w2 long, w3 long, n long, lang string, word string"
 def _counter(trie: PhraseTrie, totals: bool):
     """Occurrences of the trie's phrases in a task, in blocks, with the texts of its single words. Block -1 counts all words by language, if asked."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts, all_words = np.zeros(len(trie.base), np.int64), Counter()
+        counts, all_words = np.zeros(len(trie.base), np.int32), Counter()
         number = np.full(len(trie.base), -1, np.int32)  # of phrases of one word not met yet
         single = np.flatnonzero(trie.lengths == 1)
         number[trie.accepting[single]] = single
@@ -236,7 +236,7 @@ def _counter(trie: PhraseTrie, totals: bool):
                 all_words[name] += n
             for k, (states, at) in enumerate(trie.visits(p)):
                 reached, first, times = np.unique(states, return_index=True, return_counts=True)
-                counts[reached] += times
+                counts[reached] += times.astype(np.int32)
                 if k == 0:
                     new = number[reached] >= 0
                     at = at[first[new]]
@@ -245,7 +245,7 @@ def _counter(trie: PhraseTrie, totals: bool):
         if not names:
             return
         names = pa.concat_tables(names).sort_by("place")
-        counts, size = counts[trie.accepting], -(-len(trie.phrases) // BLOCKS)
+        counts, size = counts[trie.accepting].astype(np.int64), -(-len(trie.lengths) // BLOCKS)
         cuts = np.searchsorted(names["place"].to_numpy(), np.arange(BLOCKS + 1) * size)
         rows = [(k, counts[k * size:(k + 1) * size].tobytes(), *(names.slice(a, b - a)[c].to_pylist() for c in names.column_names))
                 for k, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])) if counts[k * size:(k + 1) * size].any()]
