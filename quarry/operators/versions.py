@@ -14,6 +14,14 @@ from quarry.session import list_subdirs
 from quarry.sources.tables import stored
 
 
+#: Versions that share a folder of the log.
+PART = 256
+
+
+def _part(version):
+    return F.floor(version / PART).cast("int")
+
+
 def write_versions(changes: DataFrame, store: str, key: str, order: list[str], values: list[str], delivery: str,
                    op_col: str = "operation", delete_value: str = "DELETE") -> DataFrame:
     """Apply deliveries to an empty table one by one, in the order of column ``delivery``, and keep every version under ``store``.
@@ -30,7 +38,8 @@ def write_versions(changes: DataFrame, store: str, key: str, order: list[str], v
     was, alive = F.coalesce("before.alive", F.lit(False)), F.col("now.alive")
     kind = F.when(alive & ~was, "insert").when(was & ~alive, "delete").when(alive & ~F.col("now.row").eqNullSafe(F.col("before.row")), "update")
     log = reached.select(key, "now.row.*", kind.alias("change"), "version").where("change is not null")
-    log.repartition("version", F.pmod(F.xxhash64(key), F.lit(8))).write.partitionBy("version").parquet(f"{store}/log")
+    log = log.withColumn("part", _part(F.col("version")))
+    log.repartition("part").sortWithinPartitions("part", "version").write.partitionBy("part").parquet(f"{store}/log")
 
     log = _log(changes.sparkSession, store, log.schema)
     counts = log.groupBy("version").agg(*[F.count_if(F.col("change") == c).alias(f"n_{c}{'d' if c[-1] == 'e' else 'ed'}") for c in ("insert", "update", "delete")])
@@ -54,10 +63,10 @@ def read_version(spark: SparkSession, store: str, key: str, version: int) -> Dat
     """The table as it was in a version: the last snapshot up to it, and only the log after that."""
     snapshots = [int(d.split("=", 1)[1]) for d in list_subdirs(spark, f"{store}/snapshots")]
     start = max((s for s in snapshots if s <= version), default=None)
-    log = _log(spark, store).where(F.col("version") <= version)
+    log = _log(spark, store).where((F.col("version") <= version) & (F.col("part") <= version // PART))
     if start is not None:
-        log = log.where(F.col("version") > start)
-    values = [c for c in log.columns if c not in (key, "change", "version")]
+        log = log.where((F.col("version") > start) & (F.col("part") >= start // PART))
+    values = [c for c in log.columns if c not in (key, "change", "version", "part")]
     latest = log.groupBy(key).agg(F.max_by(F.struct("change", *values), "version").alias("r"))
     now = latest.where("r.change <> 'delete'").select(key, *[f"r.{c}" for c in values])
     if start is None:

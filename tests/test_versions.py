@@ -32,7 +32,7 @@ def test_a_read_takes_only_the_log_after_the_snapshot(spark, tmp_path):
     assert len(list((tmp_path / "v" / "snapshots").iterdir())) > 2
     plan = read_version(spark, f"{tmp_path}/v", "id", 8)._jdf.queryExecution().executedPlan().toString()
     scans = [line for line in plan.splitlines() if "FileScan" in line and "/log]" in line]
-    assert scans and all("> 6)" in scan.split("PartitionFilters")[1] for scan in scans)
+    assert scans and all("part" in scan.split("PartitionFilters")[1] and "GreaterThan(version,6)" in scan for scan in scans)
 
 
 def test_stream_jobs_go_on_where_they_stopped(spark, odd, tmp_path):
