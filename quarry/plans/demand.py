@@ -10,7 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import series as S
+from quarry.operators.regression import fit_linear_by_group
 from quarry.plans.trips import trips
+from quarry.session import scratch_path
 
 SERIES_START, SERIES_END = dt.date(2024, 1, 1), dt.date(2024, 3, 31)
 
@@ -50,6 +52,32 @@ def zip_fare_scoring(spark: SparkSession, root: str) -> DataFrame:
                     (F.col("intercept") + F.col("coef_distance") * F.col("trip_distance")).alias("prediction"))
 
 
+#: A fare is odd if it is further from its zip's model than so many times the model's mean error.
+ODD = 3
+#: Residuals below this share of a fare are rounding errors of a perfect fit.
+ROUNDING = 1e-9
+
+
+def odd_fares(df: DataFrame, models: str) -> DataFrame:
+    """Trips whose fare doesn't fit their distance and duration, judged by a linear model of their own zip.
+
+    The models, with their number of trips and squared error, are written to the folder ``models`` and read back. Negative
+    durations count as they are. Zips whose trips allow more than one model have none.
+    """
+    minutes = F.expr("timestampdiff(microsecond, tpep_pickup_datetime, tpep_dropoff_datetime)") / 60e6
+    rows = df.select("trip_id", "pickup_zip", "trip_distance", "fare_amount", minutes.alias("minutes")).dropna()
+    fit_linear_by_group(rows, "pickup_zip", ["trip_distance", "minutes"], "fare_amount").write.mode("overwrite").parquet(models)
+    fitted = rows.join(df.sparkSession.read.parquet(models), "pickup_zip")
+    expected = F.col("intercept") + F.col("coefficients")[0] * F.col("trip_distance") + F.col("coefficients")[1] * F.col("minutes")
+    off = F.col("fare_amount") - F.col("expected_fare")
+    odd = (F.abs(off) > ODD * F.sqrt("mse")) & (F.abs(off) > ROUNDING * F.abs("fare_amount")) & (F.col("mse") > 0)
+    return fitted.withColumn("expected_fare", expected).where(odd).select("trip_id", "pickup_zip", "fare_amount", "expected_fare", (off / F.sqrt("mse")).alias("deviation"))
+
+
+def fare_audit(spark: SparkSession, root: str, models: str | None = None) -> DataFrame:
+    return odd_fares(trips(spark, root), models or scratch_path(spark, "zip-fare-models"))
+
+
 def demand_series(spark: SparkSession, root: str) -> DataFrame:
     return S.daily_counts(trips(spark, root), "pickup_zip", "tpep_pickup_datetime", "trip_id",
                           SERIES_START, SERIES_END)
@@ -151,3 +179,18 @@ t as (select distinct on (trip_id) trip_id, pickup_zip, trip_distance from trips
 select t.trip_id, t.pickup_zip, t.trip_distance, m.intercept + m.coef_distance * t.trip_distance as prediction
 from t left join m using (pickup_zip)
 """
+
+FARE_AUDIT_SQL = """
+with t as (select distinct on (trip_id) trip_id, pickup_zip, trip_distance as x, fare_amount as y,
+             (epoch_us(tpep_dropoff_datetime) - epoch_us(tpep_pickup_datetime)) / 60e6 as z from trips),
+r as (select * from t where pickup_zip is not null and x is not null and y is not null and z is not null),
+m as (select pickup_zip, avg(x) as mx, avg(y) as my, avg(z) as mz from r group by all),
+c as (select r.*, mx, my, mz, x - mx as dx, y - my as dy, z - mz as dz from r join m using (pickup_zip)),
+s as (select pickup_zip, sum(dx * dx) as xx, sum(dz * dz) as zz, sum(dx * dz) as xz, sum(dx * dy) as xy, sum(dz * dy) as zy from c group by all),
+k as (select pickup_zip, (xy * zz - zy * xz) / (xx * zz - xz * xz) as b, (zy * xx - xy * xz) / (xx * zz - xz * xz) as c
+      from s where xx * zz - xz * xz > 1e-9 * xx * zz),
+e as (select trip_id, pickup_zip, y as fare_amount, my + b * dx + k.c * dz as expected_fare from c join k using (pickup_zip)),
+q as (select pickup_zip, sqrt(avg((fare_amount - expected_fare) ** 2)) as s from e group by all)
+select trip_id, pickup_zip, fare_amount, expected_fare, (fare_amount - expected_fare) / s as deviation
+from e join q using (pickup_zip) where abs(fare_amount - expected_fare) > 3 * s and s > 1e-7
+"""

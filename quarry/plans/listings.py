@@ -22,8 +22,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.numbers import parse_amount
+from quarry.operators.forest import read_forest
 from quarry.operators.metrics import regression_metrics
 from quarry.operators import stats
+from quarry.operators.scoring import score_partitions
 from quarry.operators.tables import upsert
 from quarry.session import checkpoint_root, path_exists, scratch_path
 from quarry.sources.tables import read_table, stream_path
@@ -139,6 +141,13 @@ def _predictions(model: PipelineModel, test: DataFrame, log: bool = False) -> Da
     return p.select("listing_id", "snapshot_date", "price", pred.alias("prediction"))
 
 
+
+def model_path(spark: SparkSession, root: str, name: str) -> str:
+    """Where the models of this application and table folder are saved."""
+    key = hashlib.sha1(f"{spark.sparkContext.applicationId}|{root.rstrip('/')}".encode()).hexdigest()[:16]
+    return f"{checkpoint_root(spark)}/models/listing-{name}-{key}"
+
+
 def _fit_predict(spark, root, learner, one_hot: bool, log: bool = False, name: str = "model"):
     clean = _clean(spark, root)
     train, test = clean.where(~is_test()), clean.where(is_test())
@@ -147,16 +156,16 @@ def _fit_predict(spark, root, learner, one_hot: bool, log: bool = False, name: s
     if log:
         train = train.withColumn("log_price", F.log("price"))
     model = price_pipeline(learner, one_hot, "log_price" if log else "price").fit(train)
-    path = f"{checkpoint_root(spark)}/models/listing-{name}-{spark.sparkContext.applicationId}"
+    path = model_path(spark, root, name)
     model.write().overwrite().save(path)
+    spark.createDataFrame([(name,)], "model string").write.parquet(f"{path}/complete")
     return model, _predictions(PipelineModel.load(path), test, log), path
 
 
 def linear_model(spark: SparkSession, root: str) -> tuple[PipelineModel, str, dict]:
     """The linear price model with its encoders, saved under the checkpoint folder together
     with the cleaning medians; reused by later jobs of the same application."""
-    key = hashlib.sha1(f"{spark.sparkContext.applicationId}|{root.rstrip('/')}".encode()).hexdigest()[:16]
-    path = f"{checkpoint_root(spark)}/models/listing-linear-{key}"
+    path = model_path(spark, root, "linear")
     if not path_exists(spark, f"{path}/meta"):
         clean, medians = cleanse(listings(spark, root))
         model = price_pipeline(LinearRegression(regParam=0.1, elasticNetParam=0.0), True).fit(clean.where(~is_test()))
@@ -221,6 +230,37 @@ def listing_price_forest(spark: SparkSession, root: str) -> DataFrame:
                         name="forest")[1]
 
 
+def explain_forest(model: PipelineModel, path: str, df: DataFrame, keys: list[str]) -> DataFrame:
+    """(*keys, feature, contribution, base_value, prediction): Shapley values of each prediction of the forest saved at ``path``.
+
+    Text columns come under their own names. Rows with equal features get equal values.
+    """
+    inputs = model.stages[-2].getInputCols()
+    stage = f"{len(model.stages) - 1}_{model.stages[-1].uid}"
+    forest = read_forest(df.sparkSession, f"{path}/stages/{stage}")
+    names, base = [c.removesuffix("_idx") for c in inputs], forest.base_value()
+
+    def explained(f, rows):
+        x = rows[inputs].to_numpy(dtype=float)
+        out = rows[keys].loc[rows.index.repeat(len(names))].reset_index(drop=True)
+        return out.assign(feature=names * len(rows), contribution=f.explain(x).ravel(), base_value=base,
+                          prediction=f.predict(x).repeat(len(names)))
+
+    for indexer in model.stages[:-2]:
+        df = indexer.transform(df)
+    kinds = ", ".join(f"`{k}` {df.schema[k].dataType.simpleString()}" for k in keys)
+    return score_partitions(df.select(*keys, *inputs), lambda: forest, explained,
+                            f"{kinds}, feature string, contribution double, base_value double, prediction double")
+
+
+def listing_price_explanations(spark: SparkSession, root: str) -> DataFrame:
+    """What each feature adds to the saved forest's price of each test listing. The forest is fitted only if none is saved yet."""
+    path = model_path(spark, root, "forest")
+    if not path_exists(spark, f"{path}/complete"):
+        listing_price_forest(spark, root)
+    return explain_forest(PipelineModel.load(path), path, _clean(spark, root).where(is_test()), ["listing_id", "snapshot_date"])
+
+
 def listing_price_boosted(spark: SparkSession, root: str) -> DataFrame:
     return _fit_predict(spark, root, GBTRegressor(maxIter=30, maxDepth=5, seed=42), False,
                         name="boosted")[1]

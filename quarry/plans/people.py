@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.dates import elapsed_years
@@ -67,6 +67,79 @@ def employee_name_match(spark: SparkSession, root: str) -> DataFrame:
     return match_owners(read_table(spark, root, "deals"), read_table(spark, root, "payroll"), empty)
 
 
+
+def turnover(payroll: DataFrame) -> DataFrame:
+    """Headcount, joiners, leavers and turnover rate of each company and month of ``payroll``, also of months without any.
+
+    Whoever has no hire date, or left before it, doesn't count. Days are counted per company and month first; headcounts are
+    running sums over these counts.
+    """
+    months = payroll.agg(F.trunc(F.min("month_end"), "month").alias("first"), F.trunc(F.max("month_end"), "month").alias("last"))
+    staff = workforce(payroll, OPEN_END).where("hire_date <= end_date")
+    day = lambda c, joined, left: staff.select("company", F.trunc(c, "month").alias("month"), F.lit(joined).alias("joiners"), F.lit(left).alias("leavers"))
+    grid = (payroll.select("company").distinct().join(F.broadcast(months))  # one row
+            .select("company", F.explode(F.expr("sequence(first, last, interval 1 month)")).alias("month"), F.lit(0).alias("joiners"), F.lit(0).alias("leavers")))
+    counts = (day("hire_date", 1, 0).unionByName(day("end_date", 0, 1)).unionByName(grid)
+              .groupBy("company", "month").agg(F.sum("joiners").alias("joiners"), F.sum("leavers").alias("leavers")))
+    so_far = Window.partitionBy("company").orderBy("month")
+    end = F.sum(F.col("joiners") - F.col("leavers")).over(so_far)
+    rows = counts.withColumn("headcount_end", end).join(F.broadcast(months)).where("month between first and last")
+    start = F.col("headcount_end") - F.col("joiners") + F.col("leavers")
+    mean = (start + F.col("headcount_end")) / 2
+    return rows.select("company", "month", start.alias("headcount_start"), "joiners", "leavers", "headcount_end",
+                       F.when(mean != 0, F.col("leavers") / mean).alias("turnover_rate"))
+
+
+def staff_turnover(spark: SparkSession, root: str) -> DataFrame:
+    return turnover(read_table(spark, root, "payroll"))
+
+
+def assignments(timesheets: DataFrame) -> DataFrame:
+    """Unbroken runs of months in which a person booked hours on a project, with the share of all hours booked in these months."""
+    rows = timesheets.distinct().where(F.col("project").isNotNull() & (F.col("hours") > 0))
+    booked = (rows.groupBy("company", name_key("employee").alias("employee"), "project", F.trunc("month_end", "month").alias("month"))
+              .agg(F.sum("hours").alias("hours")))
+    booked = booked.withColumn("all_hours", F.sum("hours").over(Window.partitionBy("company", "employee", "month")))
+    place = F.row_number().over(Window.partitionBy("company", "employee", "project").orderBy("month"))
+    run = F.year("month") * 12 + F.month("month") - place  # equal for months that follow each other
+    runs = booked.withColumn("run", run).groupBy("company", "employee", "project", "run").agg(
+        F.min("month").alias("start_date"), F.last_day(F.max("month")).alias("end_date"),
+        F.sum("hours").cast("decimal(18,2)").alias("hours"), F.sum("all_hours").alias("all_hours"))
+    return runs.select("company", "employee", "project", "start_date", "end_date", "hours",
+                       (F.col("hours").cast("double") / F.col("all_hours").cast("double")).alias("share"))
+
+
+def staff_assignments(spark: SparkSession, root: str) -> DataFrame:
+    return assignments(read_table(spark, root, "timesheets"))
+
+
+STAFF_TURNOVER_SQL = """
+with p as (select company, employee, max(hire_date) as h, coalesce(max(exit_date), date '9999-12-31') as e from payroll group by all),
+s as (select * from p where h <= e),
+m as (select cast(unnest(generate_series(date_trunc('month', min(month_end)), date_trunc('month', max(month_end)), interval 1 month)) as date) as month from payroll),
+g as (select company, month, cast(month + interval 1 month as date) as next from (select distinct company from payroll), m),
+c as (select g.company, month, count(*) filter (h < month and e >= month) as headcount_start,
+             count(*) filter (h >= month and h < next) as joiners, count(*) filter (e >= month and e < next) as leavers,
+             count(*) filter (h < next and e >= next) as headcount_end
+      from g left join s on s.company is not distinct from g.company group by all)
+select *, case when headcount_start + headcount_end > 0 then leavers / ((headcount_start + headcount_end) / 2) end as turnover_rate from c
+"""
+
+STAFF_ASSIGNMENTS_SQL = """
+with t as (select company, project, hours, date_trunc('month', month_end) as month,
+             trim(regexp_replace(regexp_replace(strip_accents(lower(trim(employee))), '[^a-z0-9 ]', '', 'g'), ' {2,}', ' ', 'g')) as employee
+           from (select distinct * from timesheets) where project is not null and hours > 0),
+a as (select company, employee, month, sum(hours) as all_hours from t group by all),
+b as (select company, employee, project, month, sum(hours) as hours from t group by all),
+s as (select *, case when lag(month) over w = month - interval 1 month then 0 else 1 end as fresh from b
+      window w as (partition by company, employee, project order by month)),
+r as (select *, sum(fresh) over (partition by company, employee, project order by month) as run from s)
+select r.company, r.employee, project, cast(min(r.month) as date) as start_date, last_day(max(r.month)) as end_date,
+  cast(sum(hours) as decimal(18,2)) as hours, cast(sum(hours) as double) / cast(sum(all_hours) as double) as share
+from r join a on a.company is not distinct from r.company and a.employee is not distinct from r.employee and a.month = r.month
+group by r.company, r.employee, project, run
+"""
+
 WORKFORCE_MART_SQL = """
 with p as (select company, employee, max(birth_date) as birth_date, max(hire_date) as hire_date,
                   max(exit_date) as exit_date, max(exit_reason) as exit_reason

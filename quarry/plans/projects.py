@@ -12,6 +12,7 @@ from quarry.operators.history import snapshot_on_month_end
 from quarry.operators.hierarchy import ancestors, flatten_levels, with_descendants
 from quarry.operators.ledger import profit_and_loss
 from quarry.operators.reshape import explode_members
+from quarry.operators.settlement import settle
 from quarry.operators.tables import star_join, with_own_key
 from quarry.session import scratch_path
 from quarry.sources.tables import read_table
@@ -99,6 +100,17 @@ def project_hours_fact(spark: SparkSession, root: str, target: str | None = None
     return spark.read.parquet(path)
 
 
+def rebilled_hours(timesheets: DataFrame) -> DataFrame:
+    """Hours booked on each project, and those that rest there after all rebilled hours have been passed on."""
+    rows = timesheets.distinct().where(F.col("project").isNotNull() & (F.col("hours") > 0))
+    flows = rows.select(F.col("project").alias("source"), F.coalesce("rebill_project", "project").alias("target"), F.col("hours").alias("amount"))
+    return settle(flows).toDF("project", "booked_hours", "settled_hours")
+
+
+def rebilled_hours_settlement(spark: SparkSession, root: str) -> DataFrame:
+    return rebilled_hours(read_table(spark, root, "timesheets"))
+
+
 def margins(df: DataFrame, results: DataFrame, timesheets: DataFrame) -> DataFrame:
     """Ebitda and hours of each project, alone and with all projects below it.
 
