@@ -27,6 +27,8 @@ COVERED = 50
 TRIE_PHRASES = 1_500_000
 #: Rows that a task gathers before it merges equal ones.
 HELD = 500_000
+#: Bytes of text worked on at once; a position takes some 60 bytes while it is.
+SLICE = 1 << 18
 #: Frequent pairs are marked in 2**27 bits, whatever their number.
 FILTER_BITS = 27
 
@@ -80,7 +82,7 @@ def _sightings(length: int, marked: np.ndarray | None):
             symbols, n = _merged(np.concatenate([s for s, _ in held], axis=1), np.concatenate([k for _, k in held]))
             return [(symbols, np.minimum(n, LEAST))]
 
-        for batch in (piece for whole in batches for piece in slices(whole)):
+        for batch in (piece for whole in batches for piece in slices(whole, size=SLICE)):
             p = Positions(batch)
             ok = p.follows[:max(0, len(p.symbols) - length + 1)].copy()
             for k in range(1, length - 1):
@@ -229,7 +231,7 @@ def _counter(trie: PhraseTrie, totals: bool):
         single = np.flatnonzero(trie.lengths == 1)
         number[trie.accepting[single]] = single
         names = []
-        for batch in (piece for whole in batches for piece in slices(whole)):
+        for batch in (piece for whole in batches for piece in slices(whole, size=SLICE)):
             p = Positions(batch)
             lang = batch.column("lang")
             for name, n in zip(lang.to_pylist(), np.diff(p.words.first).tolist()):

@@ -11,6 +11,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 SLICE_BYTES = 1 << 20
 _BASE = 0x9E3779B97F4A7C15
@@ -81,7 +82,7 @@ def slices(batch: pa.RecordBatch, text: str = "text", size: int = SLICE_BYTES) -
     """Cut a batch so that each piece holds about ``size`` bytes of text, or one longer text."""
     if not batch.num_rows:
         return
-    _, offsets = text_bytes(batch.column(text))
+    offsets = np.concatenate([[0], np.cumsum(pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy(), dtype=np.int64)])
     at = 0
     while at < batch.num_rows:
         end = max(at + 1, int(np.searchsorted(offsets, offsets[at] + size, "right")) - 1)
