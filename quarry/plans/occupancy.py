@@ -20,6 +20,7 @@ from quarry.operators.reports import (
     write_report_csv,
 )
 from quarry.session import scratch_path
+from quarry.sources.files import read_delimited
 from quarry.sources.tables import read_table
 
 CELL_KEY = ("yyyymm", "tourist_point", "category", "residence")
@@ -48,6 +49,15 @@ def monthly_report(spark: SparkSession, root: str, start: int = 202201, end: int
     return result
 
 
+def exported_report(spark: SparkSession, root: str) -> DataFrame:
+    """The monthly report as its readers get it: loaded from the exported files, with numbers as numbers again."""
+    target = scratch_path(spark, "occupancy-report-csv")
+    report = monthly_report(spark, root, export_to=target)
+    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in report.schema)
+    loaded = read_delimited(spark, target, schema, sep=";", encoding="ISO-8859-1", decimal_comma=True)
+    return loaded.select(*report.columns)
+
+
 def monthly_report_zero(spark: SparkSession, root: str, start: int = 202301, end: int | None = None,
                         category: str = WILDCARD, residence: str = "Non-resident") -> DataFrame:
     """Monthly travellers, nights and mean stay per category; an all-NULL sum is 0."""

@@ -6,29 +6,55 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType, StructType
+
+from quarry.sources.landing import parse_json_lines
 
 SUPPORTED = ("json", "csv")
 
 
-def read_delimited(spark: SparkSession, path: str, sep: str = ",", encoding: str = "UTF-8",
-                   schema: str | None = None, header: bool = True, **opts) -> DataFrame:
-    """Delimited text with quoted fields that may hold separators, quotes and line feeds; the
-    file name of each row is kept. Without a schema every column is text (no inference pass)."""
-    reader = (spark.read.option("sep", sep).option("encoding", encoding).option("header", header)
-              .option("multiLine", True).option("escape", '"').option("mode", "PERMISSIVE"))
-    for k, v in opts.items():
-        reader = reader.option(k, v)
-    if schema:
-        reader = reader.schema(schema)
-    return reader.csv(path).withColumn("file_name", F.input_file_name())
-
-
-def read_json_records(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
-    """JSON lines; with a schema, values that do not fit go to ``_rescued_data`` as text."""
-    reader = spark.read.option("mode", "PERMISSIVE")
-    if schema:
-        reader = reader.schema(schema + ", _rescued_data string").option("columnNameOfCorruptRecord", "_rescued_data")
-    return reader.json(path).withColumn("file_name", F.input_file_name())
+def read_delimited(spark: SparkSession, path: str, schema: str | None = None, sep: str = ",", encoding: str = "UTF-8",
+                   decimal_comma: bool = False) -> DataFrame:
+    """Delimited text with a header, whose quoted fields may hold separators, line feeds and doubled quotes.
+
+    Without a ``schema`` every column is text. With one, each value gets its type by itself: a value that doesn't fit is NULL and
+    goes to ``_rescued_data``, a JSON object of texts by column, as do values of columns that the schema lacks. Columns that the
+    file lacks are NULL. Empty fields are NULL. ``file_name`` says where a row comes from. All files must have the same header.
+    A file is read by one task, since only its beginning tells whether a line feed is quoted.
+    """
+    text = (spark.read.option("sep", sep).option("encoding", encoding).option("header", True).option("multiLine", True)
+            .option("escape", '"').csv(path))
+    source = F.col("_metadata.file_path").alias("file_name")
+    if schema is None:
+        return text.select("*", source)
+    values, misfits, fields = [], [], StructType.fromDDL(schema)
+    for field in fields:
+        if field.name not in text.columns:
+            values.append(F.lit(None).cast(field.dataType).alias(field.name))
+            continue
+        raw = text[_quoted(field.name)]
+        number = decimal_comma and isinstance(field.dataType, NumericType)
+        value = (F.translate(raw, ",", ".") if number else raw).try_cast(field.dataType)
+        values.append(value.alias(field.name))
+        misfits.append((field.name, F.when(value.isNull(), raw)))
+    misfits += [(c, text[_quoted(c)]) for c in text.columns if c not in fields.names]
+    rescued = F.struct(*[v.alias(c) for c, v in misfits]) if misfits else None
+    any_misfit = F.coalesce(*[v for _, v in misfits]).isNotNull() if misfits else F.lit(False)
+    return text.select(*values, F.when(any_misfit, F.to_json(rescued) if misfits else F.lit(None)).cast("string").alias("_rescued_data"), source)
+
+
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def read_json_records(spark: SparkSession, path: str, types: dict[str, str]) -> tuple[DataFrame, DataFrame]:
+    """JSON lines as (records, unreadable lines). ``types`` gives each field's type: bigint, double or string.
+
+    A value of another type is NULL and goes to ``_rescued_data`` as it stood; the other values of its record stay.
+    """
+    lines = spark.read.text(path).select(F.col("_metadata.file_path").alias("file_path"), F.lit(None).cast("int").alias("line_no"), F.col("value").alias("line"))
+    records, unreadable = parse_json_lines(lines, list(types), types)
+    return records.drop("line_no"), unreadable.drop("line_no")
 
 
 def collect_files(spark: SparkSession, root: str, extensions: tuple = SUPPORTED, on_unsupported: str = "txt") -> DataFrame:
