@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators.changes import change_feed, current_state, latest_rows_with_ties
+from quarry.operators.dimension import merge_history
 from quarry.operators.versions import write_versions
 from quarry.session import scratch_path
 from quarry.sources.tables import read_table, stream_path
@@ -63,6 +64,11 @@ def cdc_change_feed(spark: SparkSession, root: str, start: dt.datetime = dt.date
     return change_feed(state_before(df, start), state_before(df, end), KEY, VALUES)
 
 
+def user_history_dimension(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Every user's dated versions. ``store`` holds the history; given again, the changes are merged into it."""
+    return merge_history(changes(spark, root), store or scratch_path(spark, "user-history"), KEY, *ORDER, VALUES)
+
+
 def strip_quotes(c):
     return F.regexp_replace(c, '"', "")
 
@@ -128,3 +134,15 @@ union all
 select a.id, a.name, a.address, a.email, 'update_postimage' from b join a using (id)
   where b.name is distinct from a.name or b.address is distinct from a.address or b.email is distinct from a.email
 """
+
+USER_HISTORY_DIMENSION_SQL = """
+with c as (select distinct on (id, operation_date) id, operation_date as t, coalesce(operation = 'DELETE', false) as gone, name, address, email
+           from user_changes where id is not null and operation_date is not null order by id, operation_date, change_seq desc nulls last),
+p as (select *, lag(gone, 1, true) over w as was_gone, lag(name) over w as n, lag(address) over w as a, lag(email) over w as e from c
+      window w as (partition by id order by t)),
+s as (select * from p where gone <> was_gone or (not gone and (name is distinct from n or address is distinct from a or email is distinct from e))),
+v as (select *, lead(t) over (partition by id order by t) as until from s)
+select id, row_number() over (partition by id order by t) as version_number, name, address, email, t as valid_from, until as valid_to,
+  case when until is null then 'Y' else 'N' end as is_current
+from v where not gone
+"""
