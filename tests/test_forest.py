@@ -9,6 +9,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 
 from quarry.operators.forest import read_forest
+from quarry.plans import listings
 
 COLUMNS = ["a", "b", "c", "d"]
 
@@ -57,3 +58,12 @@ def test_explanations_equal_all_sets(spark, rows, tmp_path):
             others = [o for o in range(4) if o != f]
             sets = [s for k in range(4) for s in combinations(others, k)]
             assert effects[f] == pytest.approx(sum(factorial(len(s)) * factorial(3 - len(s)) / 24 * (value(row, {*s, f}) - value(row, {*s})) for s in sets))
+
+
+def test_listing_explanations_add_up(spark, small):
+    prices = listings.listing_price_forest(spark, small).toPandas().set_index(["listing_id", "snapshot_date"])["prediction"]
+    told = listings.listing_price_explanations(spark, small).toPandas()
+    by_row = told.groupby(["listing_id", "snapshot_date"])
+    assert told["base_value"].nunique() == 1 and len(by_row) == len(prices) > 0
+    assert np.allclose(by_row["contribution"].sum() + told["base_value"][0], prices.sort_index(), atol=1e-6)
+    assert np.allclose(by_row["prediction"].first(), prices.sort_index(), atol=1e-6)
