@@ -233,3 +233,19 @@ def test_resource_rules_match_sql(spark, small):
     assert got == sorted((t, r, s, n) for t, r, s, n in want)
     rules = {r.rule for r in audit.audit_resource_rules(spark, small).select("rule").distinct().collect()}
     assert rules == {r.rule for r in audit.RESOURCE_RULES}
+
+
+def _token_inventory(spark, root):
+    # Made up for the test: tokens that live for 90 and 91 days, one that never expires and one of unknown age.
+    day, born = 86_400_000, 1_727_740_800_000
+    tokens = [f'{{"token_id": "t{k}", "creation_time": {born}, "expiry_time": {end}}}' for k, end in enumerate([born + 90 * day, born + 91 * day, -1])]
+    rows = [("a", 1, dt.datetime(2024, 10, 1), True, "token", t) for t in [*tokens, '{"token_id": "t3"}']]
+    schema = "tenant string, run_id long, check_time timestamp_ntz, run_completed boolean, kind string, payload string"
+    spark.createDataFrame(rows, schema).write.parquet(f"{root}/inventory.parquet")
+
+
+def test_tokens_that_live_longer_than_ninety_days(spark, tmp_path):
+    from quarry.plans import audit
+    _token_inventory(spark, tmp_path)
+    found = audit.audit_resource_rules(spark, str(tmp_path)).where("rule = 'tokens_long_lived'").first()
+    assert (found.score, found.details) == (1, {"count": "1", "offenders": "t1"})
