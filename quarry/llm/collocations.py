@@ -1,14 +1,16 @@
 """Find phrases of two and three words that occur together far more often than their parts suggest.
 
 A phrase can be frequent only if its parts are. Frequent pairs are found first, then triples made of two such pairs.
-All of them go into double-array tries, which count every phrase and word: numpy moves the states of all text positions
-at once, word by word, and the counts of all tasks are added up.
+All of them go into double-array tries, each with its share of the phrases. The texts are then read once: every position
+goes to the trie that may hold the phrases beginning there, and numpy moves the states of many positions at once, word by word.
+So there are as many scans of the texts for a large corpus as for a small one.
 """
 
 from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -21,15 +23,17 @@ from quarry.sources.tables import read_table
 
 #: Occurrences that make a phrase a candidate, and phrases reported for each language.
 LEAST, REPORTED = 10, 2000
+#: Groups in which the phrases of a language are ranked before the best of each are ranked together.
+HEATS = 64
 #: A shorter phrase goes when a longer one around it has this percentage of its occurrences.
 COVERED = 50
-#: Phrases in one trie, which takes about 40 bytes for each. More phrases take more tries, and one more scan for each.
-TRIE_PHRASES = 1_500_000
+#: Phrases in one trie, which takes about 40 bytes for each. More phrases take more tries, each of which has a task.
+TRIE_PHRASES = 1 << 15
 #: Rows that a task gathers before it merges equal ones.
 HELD = 500_000
 #: Bytes of text worked on at once; a position takes some 60 bytes while it is.
 SLICE = 1 << 18
-#: Frequent pairs are marked in 2**27 bits, whatever their number.
+#: Frequent phrases are marked in 2**27 bits, whatever their number.
 FILTER_BITS = 27
 
 _BREAKS = b".,;:!?\n\x0b\x0c\r"
@@ -63,52 +67,72 @@ def _pair_hash(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return mix(a * np.uint64(3) + b)
 
 
-def _merged(symbols: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Equal columns of ``symbols`` once, with the sum of their ``n``."""
+def _hashes(symbols: np.ndarray) -> np.ndarray:
+    """One hash for each column of ``symbols``; a single word is its own."""
     key = symbols[0]
     for s in symbols[1:]:
         key = _pair_hash(key, s)
+    return key
+
+
+def _merged(symbols: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Equal columns of ``symbols`` once, with the sum of their ``n``."""
+    key = _hashes(symbols)
     order = np.argsort(key)
     first = np.flatnonzero(np.concatenate([[True], key[order][1:] != key[order][:-1]])) if len(order) else order
     return symbols[:, order[first]], np.add.reduceat(n[order], first) if len(first) else n
 
 
+class Held:
+    """Phrases met in a task with their numbers, equal ones merged as far as HELD rows reach."""
+
+    def __init__(self):
+        self.parts, self.size = [], 0
+
+    def add(self, symbols: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Hold one column for each phrase met. Yields what is no longer held."""
+        self.parts.append(_merged(symbols, np.ones(symbols.shape[1], np.int64)))
+        self.size += len(self.parts[-1][1])
+        if self.size > HELD:
+            self.parts = [*self.rest()]
+            self.size = len(self.parts[0][1])
+            if self.size > HELD // 2:
+                yield from self.parts
+                self.parts, self.size = [], 0
+
+    def rest(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        if self.parts:
+            yield _merged(np.concatenate([s for s, _ in self.parts], axis=1), np.concatenate([n for _, n in self.parts]))
+
+
+def _is_marked(marked: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    bit = hashes >> np.uint64(64 - FILTER_BITS)
+    return (marked[bit >> np.uint64(6)] >> (bit & np.uint64(63))) & np.uint64(1) == 1
+
+
 def _sightings(length: int, marked: np.ndarray | None):
     """Phrases of a number of words seen in a task. With ``marked``, every pair inside must be among those marked."""
     def see(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = [], 0
-
-        def merged():
-            symbols, n = _merged(np.concatenate([s for s, _ in held], axis=1), np.concatenate([k for _, k in held]))
-            return [(symbols, np.minimum(n, LEAST))]
-
+        held = Held()
         for batch in (piece for whole in batches for piece in slices(whole, size=SLICE)):
             p = Positions(batch)
             ok = p.follows[:max(0, len(p.symbols) - length + 1)].copy()
             for k in range(1, length - 1):
                 ok &= p.follows[k:k + len(ok)]
             if marked is not None:
-                bit = _pair_hash(p.symbols[:-1], p.symbols[1:]) >> np.uint64(64 - FILTER_BITS)
-                known = (marked[bit >> np.uint64(6)] >> (bit & np.uint64(63))) & np.uint64(1) == 1
+                known = _is_marked(marked, _pair_hash(p.symbols[:-1], p.symbols[1:]))
                 for k in range(length - 1):
                     ok &= known[k:k + len(ok)]
             at = np.flatnonzero(ok)
-            held.append(_merged(np.stack([p.symbols[at + k] for k in range(length)]), np.ones(len(at), np.int64)))
-            size += len(held[-1][1])
-            if size > HELD:
-                held = merged()
-                size = len(held[0][1])
-                if size > HELD // 2:
-                    yield from _rows(held)
-                    held, size = [], 0
-        if held:
-            yield from _rows(merged())
+            yield from _rows(held.add(np.stack([p.symbols[at + k] for k in range(length)])))
+        yield from _rows(held.rest())
 
-    def _rows(held):
-        for symbols, n in held:
+    def _rows(met):
+        for symbols, n in met:
+            n = np.minimum(n, LEAST).astype(np.int32)
             for a in range(0, len(n), 1 << 16):
                 part = slice(a, a + (1 << 16))
-                yield pa.RecordBatch.from_pydict({f"w{k + 1}": s[part].view(np.int64) for k, s in enumerate(symbols)} | {"n": n[part].astype(np.int32)})
+                yield pa.RecordBatch.from_pydict({f"w{k + 1}": s[part].view(np.int64) for k, s in enumerate(symbols)} | {"n": n[part]})
 
     return see
 
@@ -120,14 +144,21 @@ def _frequent(docs: DataFrame, length: int, marked: np.ndarray | None = None) ->
     return stored(seen.groupBy(*words).agg(F.sum("n").alias("n")).where(F.col("n") >= LEAST).drop("n"), f"phrases-{length}")
 
 
-def _marks(pairs: DataFrame) -> np.ndarray:
-    """One bit for each frequent pair; 16 MB at most, whatever the number of pairs."""
+def _phrases(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """Symbols of the phrases (w1, w2, w3) of a batch, one row for each, and how many of them count."""
+    words = [batch.column(w) for w in ("w1", "w2", "w3")]
+    return np.stack([w.fill_null(0).to_numpy().view(np.uint64) for w in words], axis=1), sum(w.is_valid().to_numpy(zero_copy_only=False).astype(np.int64) for w in words)
+
+
+def _marks(phrases: DataFrame) -> np.ndarray:
+    """One bit for each of the phrases (w1, w2, w3); 16 MB at most, whatever their number."""
     def bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            bit = _pair_hash(*(b.column(w).to_numpy().view(np.uint64) for w in ("w1", "w2"))) >> np.uint64(64 - FILTER_BITS)
+            symbols, lengths = _phrases(b)
+            bit = np.concatenate([_hashes(symbols[lengths == k, :k].T) for k in (1, 2, 3)]) >> np.uint64(64 - FILTER_BITS)
             yield pa.RecordBatch.from_pydict({"cell": (bit >> np.uint64(6)).astype(np.int64), "bits": (np.uint64(1) << (bit & np.uint64(63))).view(np.int64)})
 
-    cells = pairs.mapInArrow(bits, "cell long, bits long").groupBy("cell").agg(F.bit_or("bits").alias("bits")).toArrow()
+    cells = phrases.mapInArrow(bits, "cell long, bits long").groupBy("cell").agg(F.bit_or("bits").alias("bits")).toArrow()
     marked = np.zeros(1 << (FILTER_BITS - 6), np.uint64)
     marked[cells["cell"].to_numpy()] = cells["bits"].to_numpy().view(np.uint64)
     return marked
@@ -201,98 +232,149 @@ class PhraseTrie:
             states, alive = reached[on], alive[on]
         return states, alive
 
-    def visits(self, p: Positions) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For one word, then two and so on: the states reached and the positions where they began."""
-        ids = self.number(p.symbols)
-        at = np.flatnonzero(ids >= 0)
-        states = np.zeros(len(at), np.int64)
+    def visits(self, phrases: np.ndarray, lengths: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For one word, then two and so on: the states reached and the rows of ``phrases`` that reach them."""
+        at, states = np.arange(len(phrases)), np.zeros(len(phrases), np.int64)
         for k in range(self.longest):
-            if k:
-                on = p.follows[at + k - 1]
-                at, states = at[on], states[on]
-                on = ids[at + k] >= 0
-                at, states = at[on], states[on]
-            states, on = self.next(states, ids[at + k])
+            ids = self.number(phrases[at, k])
+            on = np.flatnonzero((lengths[at] > k) & (ids >= 0))
+            at = at[on]
+            states, on = self.next(states[on], ids[on])
             at = at[on]
             yield states, at
 
 
-#: A task hands on its counts in so many blocks, each of which is added up over all tasks.
-BLOCKS = 64
-_BLOCK = "block int, counts binary, places array<int>, langs array<string>, words array<string>"
 _COUNTS = "w1 long, w2 long, w3 long, n long, lang string, word string"
+_SCHEMA = pa.schema([(c.split()[0], pa.int64() if c.endswith("long") else pa.string()) for c in _COUNTS.split(", ")])
+
+
+def _count_rows(**columns) -> pa.Table:
+    """Rows of _COUNTS; columns not given are NULL."""
+    return pa.table([columns.get(f.name, pa.nulls(len(columns["n"]), f.type)) for f in _SCHEMA], schema=_SCHEMA)
+
+
+def _dealt(rows: pa.Table, tries: int, met: bool) -> Iterator[pa.RecordBatch]:
+    """Rows of _COUNTS in one block for each trie. A pair and all triples that begin with it share a trie, so the phrases of
+    a frequent word are spread over many. Rows of equal words follow each other, which makes blocks small once compressed."""
+    first, second = (rows.column(w).fill_null(0).to_numpy().view(np.uint64) for w in ("w1", "w2"))
+    trie = (mix(_pair_hash(first, second)) % np.uint64(tries)).astype(np.int64)
+    order = np.lexsort((second, first, trie))
+    trie, rows = trie[order], rows.take(pa.array(order)).combine_chunks()
+    for a, b in pairwise([0, *(np.flatnonzero(trie[1:] != trie[:-1]) + 1).tolist(), len(trie)]):
+        if a < b:
+            # A copy, as a slice would be written with the whole table's texts.
+            block = pa.concat_tables([rows.slice(a, b - a)]).combine_chunks().to_batches()[0].serialize().to_pybytes()
+            yield pa.RecordBatch.from_pydict({"turn": pa.array([2 * trie[a] + met], pa.int64()), "block": pa.array([block], pa.binary())})
+
+
+def _dealt_phrases(tries: int):
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = []
+        for batch in batches:
+            held.append(_count_rows(n=pa.array(np.zeros(batch.num_rows, np.int64)), **{w: batch.column(w) for w in ("w1", "w2", "w3")}))
+            if sum(map(len, held)) > HELD:
+                yield from _dealt(pa.concat_tables(held), tries, False)
+                held = []
+        if held:
+            yield from _dealt(pa.concat_tables(held), tries, False)
+
+    return deal
 
 
-def _counter(trie: PhraseTrie, totals: bool):
-    """Occurrences of the trie's phrases in a task, in blocks, with the texts of its single words. Block -1 counts all words by language, if asked."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts, all_words = np.zeros(len(trie.base), np.int32), Counter()
-        number = np.full(len(trie.base), -1, np.int32)  # of phrases of one word not met yet
-        single = np.flatnonzero(trie.lengths == 1)
-        number[trie.accepting[single]] = single
-        names = []
+def _occurrences(marked: np.ndarray, tries: int):
+    """The longest marked phrase at each position of a task's texts, if it has two words at least, and apart from these
+    the marked words with their texts, and all words by language. Some phrases are marked by chance."""
+    def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, words, all_words = Held(), [], Counter()
         for batch in (piece for whole in batches for piece in slices(whole, size=SLICE)):
             p = Positions(batch)
             lang = batch.column("lang")
             for name, n in zip(lang.to_pylist(), np.diff(p.words.first).tolist()):
                 all_words[name] += n
-            for k, (states, at) in enumerate(trie.visits(p)):
-                reached, first, times = np.unique(states, return_index=True, return_counts=True)
-                counts[reached] += times.astype(np.int32)
-                if k == 0:
-                    new = number[reached] >= 0
-                    at = at[first[new]]
-                    names.append(pa.table({"place": number[reached[new]], "lang": lang.take(pa.array(p.text[at])), "word": p.strings(at)}))
-                    number[reached[new]] = -1
-        if not names:
-            return
-        names = pa.concat_tables(names).sort_by("place")
-        counts, size = counts[trie.accepting].astype(np.int64), -(-len(trie.lengths) // BLOCKS)
-        cuts = np.searchsorted(names["place"].to_numpy(), np.arange(BLOCKS + 1) * size)
-        rows = [(k, counts[k * size:(k + 1) * size].tobytes(), *(names.slice(a, b - a)[c].to_pylist() for c in names.column_names))
-                for k, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])) if counts[k * size:(k + 1) * size].any()]
-        if totals:
-            rows.append((-1, np.array([*all_words.values()], np.int64).tobytes(), [], [*all_words], []))
-        for row in rows:
-            yield pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(row, (pa.int32(), pa.binary(), pa.list_(pa.int32()), pa.list_(pa.string()), pa.list_(pa.string())))],
-                                             ["block", "counts", "places", "langs", "words"])
-
-    return count
-
-
-def _adder(phrases: np.ndarray, lengths: np.ndarray):
-    """The sums of equal blocks, which follow each other, as one row a phrase or language."""
-    size = -(-len(phrases) // BLOCKS)
-
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last, sums, names, all_words = None, None, {}, Counter()
-        for row in (row for batch in batches for piece in range(batch.num_rows) for row in batch.slice(piece, 1).to_pylist()):
-            counts = np.frombuffer(row["counts"], np.int64)
-            if row["block"] == -1:
-                all_words.update(dict(zip(row["langs"], counts.tolist())))
+            pair = _pair_hash(p.symbols[:-1], p.symbols[1:])
+            two = p.follows[:-1] & _is_marked(marked, pair)
+            three = np.zeros(len(two), bool)
+            three[:-1] = two[:-1] & two[1:] & _is_marked(marked, _pair_hash(pair[:-1], p.symbols[2:]))
+            at = np.flatnonzero(two)
+            third = np.zeros(len(at), np.uint64)
+            third[three[at]] = p.symbols[at[three[at]] + 2]
+            yield from rows(held.add(np.stack([p.symbols[at], p.symbols[at + 1], third])))
+
+            symbols, at, n = np.unique(p.symbols, return_index=True, return_counts=True)
+            known = _is_marked(marked, symbols)
+            at = at[known]
+            words.append(_count_rows(w1=pa.array(symbols[known].view(np.int64)), n=pa.array(n[known]), lang=lang.take(pa.array(p.text[at])), word=p.strings(at)))
+            if sum(map(len, words)) > HELD // 4:
+                words = [merged(words)]
+                if len(words[0]) > HELD // 8:
+                    yield from _dealt(words[0], tries, True)
+                    words = []
+        yield from rows(held.rest())
+        if words:
+            yield from _dealt(merged(words), tries, True)
+        yield from _dealt(_count_rows(n=pa.array(all_words.values(), pa.int64()), lang=pa.array(all_words, pa.string())), tries, True)
+
+    def rows(met):
+        for (w1, w2, w3), n in met:
+            yield from _dealt(_count_rows(w1=pa.array(w1.view(np.int64)), w2=pa.array(w2.view(np.int64)), w3=pa.array(w3.view(np.int64), mask=w3 == 0), n=pa.array(n)), tries, True)
+
+    def merged(words):
+        found = pa.concat_tables(words).group_by("w1", use_threads=False).aggregate([("n", "sum"), ("lang", "first"), ("word", "first")])
+        return _count_rows(**{c.split("_")[0]: found.column(c) for c in found.column_names})
+
+    return meet
+
+
+class Tally:
+    """Occurrences of the phrases of one trie."""
+
+    def __init__(self, phrases: list[pa.RecordBatch]):
+        parts = [_phrases(b) for b in phrases] or [(np.zeros((0, 3), np.uint64), np.zeros(0, np.int64))]
+        self.phrases, self.lengths = (np.concatenate(p) for p in zip(*parts))
+        self.trie = PhraseTrie(self.phrases, self.lengths)
+        self.counts = np.zeros(len(self.trie.base), np.int64)
+        self.unnamed = np.zeros(len(self.trie.base), bool)  # single words whose text has not come yet
+        self.unnamed[self.trie.accepting[self.lengths == 1]] = True
+        self.names, self.all_words = {}, Counter()
+
+    def add(self, met: pa.RecordBatch) -> None:
+        symbols, lengths = _phrases(met)
+        n = met.column("n").to_numpy()
+        for row in np.flatnonzero(lengths == 0).tolist():
+            self.all_words[met.column("lang")[row].as_py()] += int(n[row])
+        for k, (states, at) in enumerate(self.trie.visits(symbols, lengths)):
+            if k == 0:  # words are counted apart from the phrases that they begin
+                alone = lengths[at] == 1
+                states, at = states[alone], at[alone]
+                new = self.unnamed[states]
+                self.names.update(zip(states[new].tolist(), zip(*(met.column(c).take(pa.array(at[new])).to_pylist() for c in ("lang", "word")))))
+                self.unnamed[states] = False
+            np.add.at(self.counts, states, n[at])
+
+    def rows(self) -> Iterator[pa.Table]:
+        n = self.counts[self.trie.accepting]
+        met = np.flatnonzero(n)
+        words = {f"w{k + 1}": pa.array(self.phrases[met, k].view(np.int64), mask=self.lengths[met] <= k) for k in range(3)}
+        names = [self.names.get(state, (None, None)) for state in self.trie.accepting[met].tolist()]
+        yield _count_rows(n=pa.array(n[met]), lang=pa.array([v[0] for v in names], pa.string()), word=pa.array([v[1] for v in names], pa.string()), **words)
+        yield _count_rows(n=pa.array(self.all_words.values(), pa.int64()), lang=pa.array(self.all_words, pa.string()))
+
+
+def _tallied(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Counts of phrases. Of each trie, its phrases come first (even ``turn``), then what was met in the texts (odd)."""
+    blocks = (row for batch in batches for row in zip(batch.column("turn").to_pylist(), batch.column("block")))
+    for _, of_trie in groupby(blocks, key=lambda row: row[0] // 2):
+        phrases, tally = [], None
+        for turn, block in of_trie:
+            rows = pa.ipc.read_record_batch(block.as_buffer(), _SCHEMA)
+            if turn % 2 == 0:
+                phrases.append(rows)
                 continue
-            if row["block"] != last:
-                if sums is not None:
-                    yield from rows(last, sums, names)
-                last, sums, names = row["block"], np.zeros(len(counts), np.int64), {}
-            sums += counts
-            names.update(zip(row["places"], zip(row["langs"], row["words"])))
-        if sums is not None:
-            yield from rows(last, sums, names)
-        if all_words:
-            none = pa.nulls(len(all_words), pa.int64())
-            yield pa.RecordBatch.from_arrays([none, none, none, pa.array(all_words.values(), pa.int64()), pa.array(all_words, pa.string()), none.cast(pa.string())], columns)
-
-    columns = [c.split()[0] for c in _COUNTS.split(", ")]
-
-    def rows(block, sums, names):
-        at = np.flatnonzero(sums)
-        phrase = at + block * size
-        symbols = [pa.array(phrases[phrase, k].view(np.int64), mask=lengths[phrase] <= k) for k in range(3)]
-        known = [names.get(k, (None, None)) for k in phrase.tolist()]
-        yield pa.RecordBatch.from_arrays([*symbols, pa.array(sums[at]), *(pa.array([v[k] for v in known], pa.string()) for k in (0, 1))], columns)
-
-    return add
+            tally = tally or Tally(phrases)
+            tally.add(rows)
+        if tally:
+            for table in tally.rows():
+                yield from table.to_batches(1 << 16)
 
 
 def count_phrases(docs: DataFrame) -> DataFrame:
@@ -303,24 +385,16 @@ def count_phrases(docs: DataFrame) -> DataFrame:
     """
     lang = F.coalesce(F.col("lang").cast("string"), F.lit("und"))
     docs = docs.select("text", lang.alias("lang"), F.xxhash64(lang).alias("lang_key"))
-    pairs = _frequent(docs, 2)
-    triples = _frequent(docs, 3, _marks(pairs))
     none = F.lit(None).cast("long")
+    pairs = _frequent(docs, 2).withColumn("w3", none)
+    triples = _frequent(docs, 3, _marks(pairs))
     single = pairs.select(F.explode(F.array("w1", "w2")).alias("w1")).distinct()
-    phrases = single.select("w1", none.alias("w2"), none.alias("w3")).unionByName(pairs.withColumn("w3", none)).unionByName(triples)
-    phrases = stored(phrases, "phrases")
-    parts = -(-phrases.count() // TRIE_PHRASES) or 1
-    counts = None
-    for part in range(parts):
-        own = phrases.where(F.pmod(F.xxhash64("w1"), F.lit(parts)) == part).toArrow()
-        symbols = np.stack([own[w].fill_null(0).to_numpy().view(np.uint64) for w in ("w1", "w2", "w3")], axis=1)
-        lengths = 1 + sum(own[w].is_valid().to_numpy().astype(np.int64) for w in ("w2", "w3"))
-        trie = PhraseTrie(symbols, lengths)
-        blocks = docs.mapInArrow(_counter(trie, part == 0), _BLOCK).repartition("block").sortWithinPartitions("block")
-        found = blocks.mapInArrow(_adder(symbols, lengths), _COUNTS)
-        found = stored(found, "phrase-counts")  # one trie at a time in a task
-        counts = found if counts is None else counts.unionByName(found)
-    return counts
+    phrases = stored(single.select("w1", none.alias("w2"), none.alias("w3")).unionByName(pairs).unionByName(triples), "phrases")
+    tries = -(-phrases.count() // TRIE_PHRASES) or 1
+    known = phrases.mapInArrow(_dealt_phrases(tries), "turn long, block binary")
+    met = docs.mapInArrow(_occurrences(_marks(phrases), tries), "turn long, block binary")
+    dealt = known.unionByName(met).repartitionById(tries, F.expr("cast(turn div 2 as int)")).sortWithinPartitions("turn")
+    return stored(dealt.mapInArrow(_tallied, _COUNTS), "phrase-counts")
 
 
 def _score(left: str, right: str) -> Column:
@@ -353,7 +427,9 @@ def mine_phrases(docs: DataFrame, reported: int = REPORTED) -> DataFrame:
     cuts = [F.struct(_score(left, right).alias("score"), F.lit(k).alias("k"), F.col(left).alias("l"), F.col(right).alias("r")) for k, left, right in ((1, "n1", "n23"), (2, "n12", "n3"))]
     three = three.select("lang", F.concat_ws(" ", "t1", "t2", "t3").alias("phrase"), "a", F.least(*cuts).alias("cut"))
     best = two.unionByName(three).select("lang", "phrase", "a", "cut.l", "cut.r", "cut.score")
-    best = best.withColumn("rank", F.expr("row_number() over (partition by lang order by score desc, a desc, phrase)")).where(F.col("rank") <= reported)
+    # Few languages have most phrases, so these are first ranked in groups, each of which keeps as many as are reported.
+    for group in (f"lang, pmod(xxhash64(phrase), {HEATS})", "lang"):
+        best = best.withColumn("rank", F.expr(f"row_number() over (partition by {group} order by score desc, a desc, phrase)")).where(F.col("rank") <= reported)
     return best.join(totals, "lang").select("lang", F.col("rank").cast("long"), "phrase", "a", "l", "r", F.col("all_words").alias("n"), F.col("score").cast("long"))
 
 

@@ -73,3 +73,12 @@ def test_trie_finds_its_phrases_and_no_others():
     _, on = trie.next(one, trie.number(others[first, 1]))
     known = set(map(tuple, phrases.tolist()))
     assert first[on].tolist() == [i for i, p in enumerate(others.tolist()) if tuple(p) in known]
+
+
+def test_texts_are_read_as_often_for_many_tries_as_for_one(spark, rows, monkeypatch):
+    docs = spark.createDataFrame([(None, t, lang, None, None, None) for t, lang in rows], SCHEMA)
+    tables, stored = [], collocations.stored
+    monkeypatch.setattr(collocations, "TRIE_PHRASES", 40)
+    monkeypatch.setattr(collocations, "stored", lambda df, name: tables.append(name) or stored(df, name))
+    collocations.count_phrases(docs)
+    assert sorted(tables) == ["phrase-counts", "phrases", "phrases-2", "phrases-3"]
