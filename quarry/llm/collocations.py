@@ -253,6 +253,15 @@ def _count_rows(**columns) -> pa.Table:
     return pa.table([columns.get(f.name, pa.nulls(len(columns["n"]), f.type)) for f in _SCHEMA], schema=_SCHEMA)
 
 
+def _packed(block: pa.Buffer) -> bytes:
+    """A block compressed as a whole. Its words recur at distances that Spark's own compression, in pieces of 32 KB, doesn't see."""
+    return pa.Codec("zstd", 3).compress(block, asbytes=True)
+
+
+def _unpacked(block: pa.Buffer) -> pa.Buffer:
+    return pa.py_buffer(pa.input_stream(block, compression="zstd").read())
+
+
 def _dealt(rows: pa.Table, tries: int, met: bool) -> Iterator[pa.RecordBatch]:
     """Rows of _COUNTS in one block for each trie. A pair and all triples that begin with it share a trie, so the phrases of
     a frequent word are spread over many. Rows of equal words follow each other, which makes blocks small once compressed."""
@@ -263,8 +272,8 @@ def _dealt(rows: pa.Table, tries: int, met: bool) -> Iterator[pa.RecordBatch]:
     for a, b in pairwise([0, *(np.flatnonzero(trie[1:] != trie[:-1]) + 1).tolist(), len(trie)]):
         if a < b:
             # A copy, as a slice would be written with the whole table's texts.
-            block = pa.concat_tables([rows.slice(a, b - a)]).combine_chunks().to_batches()[0].serialize().to_pybytes()
-            yield pa.RecordBatch.from_pydict({"turn": pa.array([2 * trie[a] + met], pa.int64()), "block": pa.array([block], pa.binary())})
+            block = pa.concat_tables([rows.slice(a, b - a)]).combine_chunks().to_batches()[0].serialize()
+            yield pa.RecordBatch.from_pydict({"turn": pa.array([2 * trie[a] + met], pa.int64()), "block": pa.array([_packed(block)], pa.binary())})
 
 
 def _dealt_phrases(tries: int):
@@ -366,7 +375,7 @@ def _tallied(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for _, of_trie in groupby(blocks, key=lambda row: row[0] // 2):
         phrases, tally = [], None
         for turn, block in of_trie:
-            rows = pa.ipc.read_record_batch(block.as_buffer(), _SCHEMA)
+            rows = pa.ipc.read_record_batch(_unpacked(block.as_buffer()), _SCHEMA)
             if turn % 2 == 0:
                 phrases.append(rows)
                 continue

@@ -4,6 +4,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from quarry.llm import collocations
@@ -82,3 +83,14 @@ def test_texts_are_read_as_often_for_many_tries_as_for_one(spark, rows, monkeypa
     monkeypatch.setattr(collocations, "stored", lambda df, name: tables.append(name) or stored(df, name))
     collocations.count_phrases(docs)
     assert sorted(tables) == ["phrase-counts", "phrases", "phrases-2", "phrases-3"]
+
+
+def test_phrases_are_sent_in_small_blocks():
+    # Made up for the test: 20,000 phrases of 2,000 words.
+    words = np.random.default_rng(3).integers(1, 1 << 63, 2000)
+    w1, w2, w3 = (pa.array(w) for w in np.random.default_rng(5).choice(words, (3, 20_000)))
+    rows = collocations._count_rows(w1=w1, w2=w2, w3=w3, n=pa.array(np.ones(20_000, np.int64)))
+    blocks = [b.column("block")[0].as_buffer() for b in collocations._dealt(rows, 1, True)]
+    read = [pa.ipc.read_record_batch(collocations._unpacked(b), rows.schema) for b in blocks]
+    assert sorted(map(str, pa.Table.from_batches(read).to_pylist())) == sorted(map(str, rows.to_pylist()))
+    assert sum(b.size for b in blocks) < 12 * 20_000
