@@ -30,7 +30,11 @@ def test_a_read_takes_only_the_log_after_the_snapshot(spark, tmp_path):
     rows = [(k % 3, f"n{k}", "UPSERT", k, f"file{k}") for k in range(10)]
     write_versions(spark.createDataFrame(rows, "id long, name string, operation string, seq long, file string"), f"{tmp_path}/v", "id", ["seq"], ["name"], "file")
     assert len(list((tmp_path / "v" / "snapshots").iterdir())) > 2
-    plan = read_version(spark, f"{tmp_path}/v", "id", 8)._jdf.queryExecution().executedPlan().toString()
+    spark.conf.set("spark.sql.maxMetadataStringLength", 10_000)  # else plans cut long paths short
+    try:
+        plan = read_version(spark, f"{tmp_path}/v", "id", 8)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.maxMetadataStringLength")
     scans = [line for line in plan.splitlines() if "FileScan" in line and "/log]" in line]
     assert scans and all("part" in scan.split("PartitionFilters")[1] and "GreaterThan(version,6)" in scan for scan in scans)
 
